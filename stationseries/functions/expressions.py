@@ -76,6 +76,17 @@ def flag(c: Column, value: str) -> Column:
     return F.coalesce((c == F.lit(value)).cast("int"), F.lit(0))
 
 
+def exact_avg(c: Column | str) -> Column:
+    """Mean summed exactly in decimal, then rounded once to a double.
+
+    A double sum depends on the order of the rows, so on partitioning; a mean
+    that is later rounded to two places could then flip at a tie. An exact sum
+    gives the same double whatever the plan.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.avg(c.cast("decimal(38,18)")).cast("double")
+
+
 def round2(c: Column) -> Column:
     """Round to two decimals, halves to even on the binary double."""
     return F.rint(c * 100) / 100

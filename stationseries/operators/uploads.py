@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.expressions import fahrenheit, month_key, parse_ymd, round2
+from ..functions.expressions import exact_avg, fahrenheit, month_key, parse_ymd, round2
 from ..functions.vocab import (CANONICAL_MEASURES, ENCODED_MEASURES, ENCODED_TO_CANONICAL,
                                FAHRENHEIT, SERIES_TARGETS, TEMPERATURES)
 from .common import number_rows, unpivot_columns, with_group_stats
@@ -66,16 +66,20 @@ def null_profile(uploads: DataFrame) -> DataFrame:
                     (F.col("nulls") * 100.0 / F.col("rows")).alias("percent")))
 
 
-def canonical(uploads: DataFrame) -> DataFrame:
+def canonical(uploads: DataFrame, fill: bool = True) -> DataFrame:
     """ENCODED rows to the CANONICAL table.
 
     Names become English, dates are parsed (a bad date is kept as null), each
     missing measure takes the mean of its column over the station's rows, and
-    Fahrenheit columns are added from the filled Celsius values.
+    Fahrenheit columns are added from the filled Celsius values. Rows encoded
+    from RAW text hold no nulls, so callers may pass ``fill=False`` to leave
+    the station means (an aggregate and a join) out of the plan.
     """
     renamed = with_dates(uploads).select(
         "station", "file_name", "date",
         *[F.col(e).cast("double").alias(c) for e, c in ENCODED_TO_CANONICAL.items()])
+    if not fill:
+        return renamed.withColumns({f: fahrenheit(F.col(c)) for c, f in zip(TEMPERATURES, FAHRENHEIT)})
     means = [F.avg(c).alias(f"_mean_{c}") for c in CANONICAL_MEASURES]
     filled = with_group_stats(renamed, ["station"], means)
     out = filled.select(
@@ -88,7 +92,7 @@ def monthly_averages(canon: DataFrame) -> DataFrame:
     """Mean of every temperature column per station and YYYY-MM, to 2 places."""
     return (canon.where(F.col("date").isNotNull())
             .groupBy("station", month_key(F.col("date")).alias("month"))
-            .agg(*[round2(F.avg(c)).alias(c) for c in ALL_TEMPERATURES]))
+            .agg(*[round2(exact_avg(c)).alias(c) for c in ALL_TEMPERATURES]))
 
 
 def filter_observations(canon: DataFrame, min_day: float | None = None,

@@ -147,7 +147,7 @@ _ALL_T = TEMPERATURES + FAHRENHEIT
 MONTHLY_AVERAGES_SQL = f"""
 WITH canon AS ({CANONICAL_SQL})
 SELECT station, strftime(date, '%Y-%m') AS month,
-  {", ".join(f"round_even(avg({c}) * 100, 0) / 100 AS {c}" for c in _ALL_T)}
+  {", ".join(f"round_even(favg({c}) * 100, 0) / 100 AS {c}" for c in _ALL_T)}
 FROM canon WHERE date IS NOT NULL
 GROUP BY 1, 2
 """

@@ -1,0 +1,65 @@
+"""A current table kept as committed versions under one folder.
+
+Each upsert reads the newest committed version, merges the new rows into it,
+and writes the result as the next version; nothing is rewritten in place, so
+a failed write leaves the previous version current and can simply be re-run.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import re
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from .sinks import new_run_id, shared_root
+
+_VERSION = re.compile(r"^v(\d{6})-")
+
+
+def table_dir(spark: SparkSession, name: str, source: str) -> str | None:
+    """Stable folder of a current table fed from ``source``, under the shared folder."""
+    root = shared_root(spark)
+    if root is None:
+        return None
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{root}/stationseries/tables/{name}/{tag}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_versions(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """(number, path) of versions whose write finished, oldest first."""
+    path, fs = _fs(spark, folder)
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        m = _VERSION.match(name)
+        if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            found.append((int(m.group(1)), f"{folder}/{name}"))
+    return sorted(found)
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    versions = committed_versions(spark, folder)
+    return versions[-1][1] if versions else None
+
+
+def upsert(spark: SparkSession, folder: str, updates: DataFrame,
+           merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge ``updates`` into the current version and commit the next one."""
+    versions = committed_versions(spark, folder)
+    number = versions[-1][0] + 1 if versions else 1
+    combined = updates
+    if versions:
+        combined = spark.read.parquet(versions[-1][1]).unionByName(updates)
+    target = f"{folder}/v{number:06d}-{new_run_id()}"
+    merge(combined).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
