@@ -55,9 +55,9 @@ def filter_observations(spark: SparkSession, data_dir: str, min_day: float | Non
                                    date_from, date_to)
 
 
-def _latest_date(canon: DataFrame) -> DataFrame:
-    """One row holding the latest date present: the default probe."""
-    return canon.agg(F.max("date").alias("_probe"))
+def _latest_date(canon: DataFrame):
+    """The latest date present, as a scalar subquery: the default probe."""
+    return canon.agg(F.max("date")).scalar()
 
 
 def month_stats(spark: SparkSession, data_dir: str, year: int | None = None,
@@ -70,10 +70,7 @@ def month_stats(spark: SparkSession, data_dir: str, year: int | None = None,
     if year is not None and month is not None:
         return ops.month_stats(canon, year, month)
     probe = _latest_date(canon)
-    joined = canon.crossJoin(F.broadcast(probe))
-    res = ops.month_stats(joined.withColumn("_y", F.year("_probe")).withColumn("_m", F.month("_probe")),
-                          F.col("_y"), F.col("_m"))
-    return res
+    return ops.month_stats(canon, F.year(probe), F.month(probe))
 
 
 def lookup_date(spark: SparkSession, data_dir: str, probe: str | None = None) -> DataFrame:
@@ -81,8 +78,7 @@ def lookup_date(spark: SparkSession, data_dir: str, probe: str | None = None) ->
     canon = canonical_table(spark, data_dir)
     if probe is not None:
         return ops.lookup_date(canon, F.lit(probe).cast("date"))
-    one = _latest_date(canon)
-    return ops.lookup_date(canon.crossJoin(F.broadcast(one)), F.col("_probe")).drop("_probe")
+    return ops.lookup_date(canon, _latest_date(canon))
 
 
 def describe_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
