@@ -68,7 +68,9 @@ def latest_extraction(extracted: DataFrame) -> DataFrame:
     w = Window.partitionBy(*PAGE_KEY)
     latest = extracted.withColumn("_last", F.max("fetched_at").over(w)).where(
         F.col("fetched_at") == F.col("_last"))
-    return latest.dropDuplicates([*PAGE_KEY, "row_no"]).drop("_last")
+    once = Window.partitionBy(*PAGE_KEY, "row_no").orderBy("fetched_at")
+    return latest.withColumn("_copy", F.row_number().over(once)).where(F.col("_copy") == 1) \
+        .drop("_last", "_copy")
 
 
 def page_raw_rows(extracted_latest: DataFrame) -> DataFrame:
