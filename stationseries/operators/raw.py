@@ -23,12 +23,14 @@ def dated_raw(raw: DataFrame) -> DataFrame:
 
 def pick_latest(rows: DataFrame) -> DataFrame:
     """The winning row per station and date: largest ``loaded_at``, then
-    ``run_id``, then the least RAW text in header order.
+    ``run_id``, then the least RAW text in header order (a missing cell
+    after any text).
 
     One partial aggregate keyed by station and date, so repeated deliveries
     collapse on the map side before the shuffle.
     """
-    order = F.struct(-F.unix_micros("loaded_at"), -F.col("run_id"), *[F.col(c) for c in RAW_COLUMNS])
+    text = [x for c in RAW_COLUMNS for x in (F.col(c).isNull(), F.col(c))]
+    order = F.struct(-F.unix_micros("loaded_at"), -F.col("run_id"), *text)
     row = F.struct("run_id", "loaded_at", *RAW_COLUMNS)
     picked = rows.groupBy("station", "date").agg(F.min_by(row, order).alias("r"))
     return picked.select("station", "date", "r.run_id", "r.loaded_at",
