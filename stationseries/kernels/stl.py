@@ -94,14 +94,54 @@ def loess(y: np.ndarray, span: int, degree: int = 1, rw: np.ndarray | None = Non
         vals, ok = _fit(y, rw, idx.astype(float), nleft, span, n, span, degree)
         return np.where(ok, vals, y)
     out = np.empty(n)
-    edge = np.concatenate([np.arange(half - 1), np.arange(n - half + 1, n)])
-    if len(edge):
-        vals, ok = _fit(y, rw, idx[edge].astype(float), nleft[edge], span, n, span, degree)
-        out[edge] = np.where(ok[0], vals[0], y[0, edge])
-    out[half - 1: n - half + 1] = _centred(y[0], None if rw is None else rw[0], span, n, degree)
+    w = None if rw is None else rw[0]
+    if half > 1:
+        out[: half - 1] = _edge(y[0, :span], None if w is None else w[:span], span, n, degree)
+        tail = _edge(y[0, n - span:][::-1], None if w is None else w[n - span:][::-1], span, n, degree)
+        out[n - half + 1:] = tail[::-1]
+    out[half - 1: n - half + 1] = _centred(y[0], w, span, n, degree)
     return out[None, :]
 
 
+_EDGE_KERNELS: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+
+
+def _edge_kernel(span: int, n: int):
+    """Tricube weights of the first window [1, span] for the points 1..half-1
+    that sit left of its centre (cached: they depend on sizes only)."""
+    key = (span, n)
+    if key not in _EDGE_KERNELS:
+        half = (span + 1) // 2
+        xs = np.arange(1, half, dtype=float)
+        pos = np.arange(1, span + 1, dtype=float)
+        h = np.maximum(xs - 1, span - xs)
+        if span > n:
+            h = h + (span - n) // 2
+        kern = _tricube(np.abs(pos[None, :] - xs[:, None]), h[:, None])
+        _EDGE_KERNELS[key] = (kern, xs, pos)
+    return _EDGE_KERNELS[key]
+
+
+def _edge(y: np.ndarray, rw: np.ndarray | None, span: int, n: int, degree: int) -> np.ndarray:
+    """LOESS at the points left of the first window's centre; every one of
+    them uses the same window, so each weighted sum is a matrix product."""
+    kern, xs, pos = _edge_kernel(span, n)
+    w = kern if rw is None else kern * rw[None, :]
+    s0 = w.sum(axis=1)
+    ok = s0 > 0
+    safe = np.where(ok, s0, 1.0)
+    t0 = w @ y
+    value = t0 / safe
+    if degree > 0:
+        s1, s2, t1 = w @ pos, w @ (pos * pos), w @ (pos * y)
+        a = s1 / safe
+        c = s2 / safe - a * a
+        adjust = np.sqrt(np.maximum(c, 0.0)) > 0.001 * (n - 1)
+        b = np.where(adjust, (xs - a) / np.where(c > 0, c, 1.0), 0.0)
+        value = (t0 + b * (t1 - a * t0)) / safe
+    return np.where(ok, value, y[: len(xs)])
+
+
 def _centred(y: np.ndarray, rw: np.ndarray | None, span: int, n: int, degree: int) -> np.ndarray:
     """LOESS at the points whose window is centred (odd span): there the
     tricube kernel is the same for every point, so each weighted sum of the

@@ -51,11 +51,15 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """Every readable fetch (status 200, html present) parsed into RAW rows.
 
     Each page gives one marker row (``row_no`` null) telling whether it holds a
-    diary table, then one row per kept day row, numbered from 1.
+    diary table, then one row per kept day row, numbered from 1. Parsing is
+    CPU-bound, so pages are spread over all tasks by page key first: a stored
+    row group can hold thousands of pages, and moving the HTML costs far less
+    than parsing it in one task.
     """
     readable = (pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
                 .select("station", "run_id", "year", "month", "fetched_at", "html"))
-    return readable.mapInPandas(_extract_batches, EXTRACTED_SCHEMA)
+    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return readable.repartition(n, *PAGE_KEY).mapInPandas(_extract_batches, EXTRACTED_SCHEMA)
 
 
 def latest_extraction(extracted: DataFrame) -> DataFrame:

@@ -24,8 +24,10 @@ from .diagnostics import linear_trend, per_station
 def gap_filled(dense: DataFrame, value_col: str = "value") -> DataFrame:
     """Interpolated in time, then filled forward and backward: the input of
     the decompositions."""
-    return (ser.fill_forward_backward(ser.interpolate_time(dense, [value_col]), [value_col])
-            .select("station", "date", value_col))
+    # After interpolation only leading gaps remain, and a backward fill
+    # closes them; both come from the same pair of running windows.
+    filled = F.coalesce(ser.interpolate_time_expr(value_col), ser.next_known(value_col))
+    return dense.select("station", "date", filled.alias(value_col))
 
 
 STL_SCHEMA = T.StructType([T.StructField("station", T.StringType()), T.StructField("date", T.DateType()),

@@ -23,11 +23,27 @@ def by_date():
 
 
 def before():
+    """Running frame up to the day: the last known value so far."""
     return by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def after():
-    return by_date().rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    """Running frame over the days in reverse: the next known value.
+
+    A frame from the current row to the end would make Spark recompute the
+    aggregate for every row (quadratic in the series length); the running
+    frame of the reversed order is linear.
+    """
+    return (Window.partitionBy("station").orderBy(F.col("date").desc())
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def prev_known(c: Column | str) -> Column:
+    return F.last(c, True).over(before())
+
+
+def next_known(c: Column | str) -> Column:
+    return F.last(c, True).over(after())
 
 
 def calendar(series: DataFrame) -> DataFrame:
@@ -50,7 +66,7 @@ def densify_daily(series: DataFrame, value_cols: Sequence[str] = ("value",),
 
 def ffill_bfill(c: str) -> Column:
     """Last known value on or before the day, else the first known after it."""
-    return F.coalesce(F.last(c, True).over(before()), F.first(c, True).over(after()))
+    return F.coalesce(prev_known(c), next_known(c))
 
 
 def fill_forward_backward(dense: DataFrame, value_cols: Sequence[str] = ("value",)) -> DataFrame:
@@ -61,10 +77,8 @@ def interpolate_time_expr(c: str) -> Column:
     """Linear interpolation in elapsed days between the neighbouring known
     values; leading nulls stay null, trailing nulls take the last value."""
     known_day = F.when(F.col(c).isNotNull(), F.col("date"))
-    prev_d = F.last(known_day, True).over(before())
-    prev_v = F.last(c, True).over(before())
-    next_d = F.first(known_day, True).over(after())
-    next_v = F.first(c, True).over(after())
+    prev_d, prev_v = prev_known(known_day), prev_known(c)
+    next_d, next_v = next_known(known_day), next_known(c)
     span = F.datediff(next_d, prev_d)
     interior = prev_v + (next_v - prev_v) * F.datediff(F.col("date"), prev_d) / span
     return (F.when(F.col(c).isNotNull(), F.col(c))

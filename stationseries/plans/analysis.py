@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from ..operators import decompose as dec
 from ..operators import diagnostics as diag
-from ..session import ship_package
+from ..session import materialize, ship_package
 from .series import daily, dense
 
 
@@ -62,7 +62,7 @@ def suggest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested seasonal ARIMA orders per station."""
     ship_package(spark)
     s = daily(spark, data_dir)
-    acf_rows = diag.acf(s)
+    acf_rows = materialize(diag.acf(s))
     sig = diag.significant_lags(acf_rows, diag.pacf(s))
     periods = diag.seasonal_periods(diag.acf(s, extra=1))
     return diag.suggest_orders(acf_rows, sig, dec.adf_test(dense(spark, data_dir)), periods)
@@ -102,10 +102,10 @@ def analyze_series(spark: SparkSession, data_dir: str) -> DataFrame:
     s = daily(spark, data_dir)
     d = dense(spark, data_dir)
     moments = diag.series_moments(s)
-    acf_rows = diag.acf(s)
-    sig = diag.significant_lags(acf_rows, diag.pacf(s))
-    periods = diag.seasonal_periods(diag.acf(s, extra=1))
-    adf = dec.adf_test(d)
+    acf_rows = materialize(diag.acf(s))
+    sig = materialize(diag.significant_lags(acf_rows, diag.pacf(s)))
+    periods = materialize(diag.seasonal_periods(diag.acf(s, extra=1)))
+    adf = materialize(dec.adf_test(d))
     orders = diag.suggest_orders(acf_rows, sig, adf, periods)
     filled = dec.gap_filled(d)
     wanted = (acf_rows.select("station").distinct()

@@ -12,7 +12,7 @@ from ..operators import evaluate as ev
 from ..operators import forecast as fc
 from ..operators import prepare as prep
 from ..operators import series as ser
-from ..session import ship_package
+from ..session import materialize, ship_package
 from ..sources.sinks import job_dir, write_parquet
 from .series import daily, dense, dense_rows
 
@@ -88,7 +88,7 @@ def tune_holdout(spark: SparkSession, data_dir: str, test_size: float = 0.2) ->
     test = split.where(F.col("split") == "test").select("station", "date", F.col("value").alias("actual"))
     n_test = test.groupBy("station").agg(F.count(F.lit(1)).alias("n_test"))
     decomposed = fc.decompose(dec.gap_filled(ser.densify_daily(train, present=False)))
-    table = fc.fit_models(decomposed, fc.HOLDOUT_CANDIDATES).join(n_test, "station", "left")
+    table = materialize(fc.fit_models(decomposed, fc.HOLDOUT_CANDIDATES).join(n_test, "station", "left"))
     predicted = fc.forecast(table.withColumn("n_test", F.coalesce("n_test", F.lit(0))), "n_test")
     errors = predicted.join(test, ["station", "date"]).where(F.col("actual").isNotNull())
     rmse = errors.groupBy("station", "candidate").agg(
@@ -122,9 +122,9 @@ def backtest_tables(spark: SparkSession, data_dir: str, target: str = "temp_day"
                                          F.count_if(F.col("split") == "test").cast("int").alias("n_test"))
     cleaned = prep.clean_target(train)
     decomposed = fc.decompose(dec.gap_filled(cleaned))
-    table = fc.fit_models(decomposed, [order]).join(sizes, "station")
+    table = materialize(fc.fit_models(decomposed, [order]).join(sizes, "station"))
     predicted = fc.forecast(table, "n_test")
-    days = test.join(predicted.select("station", "date", "predicted"), ["station", "date"], "left")
+    days = materialize(test.join(predicted.select("station", "date", "predicted"), ["station", "date"], "left"))
     metrics = ev.forecast_metrics(days).join(ev.error_extremes(days).drop("error_std"), "station", "left")
     metrics = metrics.join(ev.trend_comparison(days).drop("difference"), "station", "left")
     report = (table.select("station", "status", "n_train", "n_test").join(metrics, "station", "left"))

@@ -63,3 +63,16 @@ def ship_package(spark: SparkSession) -> None:
                                   os.path.dirname(pkg), os.path.basename(pkg))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def materialize(df):
+    """Cut the lineage of an expensive intermediate result that several
+    branches read, so that its kernels run once.
+
+    With a checkpoint folder (the cluster's shared ``spark.checkpoint.dir``)
+    the rows are written there, so a lost executor does not force the
+    kernels to run again; without one they are persisted.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
