@@ -22,7 +22,8 @@ PAGE_KEY = ["run_id", "station", "year", "month"]
 EXTRACTED_SCHEMA = T.StructType(
     [T.StructField("station", T.StringType()), T.StructField("run_id", T.LongType()),
      T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
-     T.StructField("fetched_at", T.TimestampType()), T.StructField("has_table", T.BooleanType()),
+     T.StructField("fetched_at", T.TimestampType()), T.StructField("http_status", T.IntegerType()),
+     T.StructField("has_table", T.BooleanType()),
      T.StructField("row_no", T.IntegerType())]
     + [T.StructField(c, T.StringType()) for c in RAW_COLUMNS])
 
@@ -35,35 +36,35 @@ def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = [f.name for f in EXTRACTED_SCHEMA]
     for batch in batches:
         out = []
-        for st, run, year, month, fetched, html in zip(
+        for st, run, year, month, fetched, status, html in zip(
                 batch["station"], batch["run_id"], batch["year"], batch["month"],
-                batch["fetched_at"], batch["html"]):
-            has_table, rows = extract_rows(html, int(year), int(month))
-            out.append((st, run, year, month, fetched, has_table, None) + (None,) * len(RAW_COLUMNS))
+                batch["fetched_at"], batch["http_status"], batch["html"]):
+            readable = status == 200 and isinstance(html, str)
+            has_table, rows = extract_rows(html, int(year), int(month)) if readable else (False, [])
+            out.append((st, run, year, month, fetched, status, has_table, None) + (None,) * len(RAW_COLUMNS))
             for i, r in enumerate(rows, start=1):
-                out.append((st, run, year, month, fetched, True, i) + r)
+                out.append((st, run, year, month, fetched, status, True, i) + r)
         frame = pd.DataFrame(out, columns=cols)
         frame["row_no"] = frame["row_no"].astype("Int32")
         yield frame
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
-    """Every readable fetch (status 200, html present) parsed into RAW rows.
-
-    Each page gives one marker row (``row_no`` null) telling whether it holds a
-    diary table, then one row per kept day row, numbered from 1. Parsing is
+    """Every fetch as a marker row (``row_no`` null) with its status code and
+    whether it holds a diary table; readable fetches (status 200, html present)
+    add one row per kept day row, numbered from 1. Parsing is
     CPU-bound, so pages are spread over all tasks by page key first: a stored
     row group can hold thousands of pages, and moving the HTML costs far less
     than parsing it in one task.
     """
-    readable = (pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
-                .select("station", "run_id", "year", "month", "fetched_at", "html"))
+    fetches = pages.select("station", "run_id", "year", "month", "fetched_at", "http_status", "html")
     n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return readable.repartition(n, *PAGE_KEY).mapInPandas(_extract_batches, EXTRACTED_SCHEMA)
+    return fetches.repartition(n, *PAGE_KEY).mapInPandas(_extract_batches, EXTRACTED_SCHEMA)
 
 
 def latest_extraction(extracted: DataFrame) -> DataFrame:
-    """Keep the rows of each page key's latest fetch, each once.
+    """Keep the rows of each page key's latest fetch (whatever its status, so
+    a failed latest fetch gives no rows), each once.
 
     The window and the de-duplication share one hash partitioning on the page
     key (one month of one run, at most 31 rows per fetch), so there is one
@@ -98,27 +99,16 @@ def month_manifest(runs: DataFrame) -> DataFrame:
         F.date_format("_m", "MM.yyyy").alias("month_label"), "status")
 
 
-def latest_fetch_status(pages: DataFrame) -> DataFrame:
-    """Status code and time of the latest fetch per page key (no HTML read)."""
-    return (pages.select(*PAGE_KEY, "fetched_at", "http_status")
-            .groupBy(*PAGE_KEY)
-            .agg(F.max("fetched_at").alias("fetched_at"),
-                 F.max_by("http_status", "fetched_at").alias("http_status")))
-
-
 def ingest_coverage(runs: DataFrame, pages: DataFrame, extracted: DataFrame) -> DataFrame:
     """Per valid run with stored pages and requested month: missing, http_error,
     no_table, empty or ok, with the count of RAW rows extracted."""
     manifest = month_manifest(runs).where(F.col("status") == "ok")
-    with_pages = pages.select("run_id").distinct()
-    manifest = manifest.join(with_pages, "run_id", "left_semi")
-    latest = latest_fetch_status(pages)
-    parsed = (latest_extraction(extracted)
-              .groupBy(*PAGE_KEY, "fetched_at")
-              .agg(F.max("has_table").alias("has_table"), F.count("row_no").alias("n_rows")))
-    fetch = latest.join(parsed, [*PAGE_KEY, "fetched_at"], "left")
+    manifest = manifest.join(pages.select("run_id").distinct(), "run_id", "left_semi")
+    fetch = latest_extraction(extracted).groupBy(*PAGE_KEY).agg(
+        F.max("http_status").alias("http_status"), F.max("has_table").alias("has_table"),
+        F.count("row_no").alias("n_rows"), F.lit(True).alias("_stored"))
     joined = manifest.join(fetch, ["run_id", "station", "year", "month"], "left")
-    status = (F.when(F.col("fetched_at").isNull(), "missing")
+    status = (F.when(F.col("_stored").isNull(), "missing")
               .when(F.col("http_status") != 200, "http_error")
               .when(~F.coalesce(F.col("has_table"), F.lit(False)), "no_table")
               .when(F.col("n_rows") == 0, "empty")

@@ -92,7 +92,17 @@ def test_latest_fetch_wins_and_copies_count_once(spark):
     t0, t1 = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 5)
     pages = spark.createDataFrame(
         [("A", 7, 2014, 1, t0, 200, early), ("A", 7, 2014, 1, t1, 200, late),
-         ("A", 7, 2014, 1, t1, 200, late), ("A", 7, 2014, 2, t0, 503, None)],
+         ("A", 7, 2014, 1, t1, 200, late), ("A", 7, 2014, 2, t0, 503, None),
+         ("A", 7, 2014, 3, t0, 200, early), ("A", 7, 2014, 3, t1, 503, None),
+         ("A", 7, 2014, 4, t0, 200, "<html>no table</html>"), ("A", 7, 2014, 5, t0, 200, None),
+         ("A", 7, 2014, 6, t0, 200, '<table align="center" valign="top" border="0"><tr></tr></table>')],
         "station string, run_id bigint, year int, month int, fetched_at timestamp, http_status int, html string")
-    rows = col_ops.page_raw_rows(col_ops.latest_extraction(col_ops.extract_pages(pages))).collect()
+    extracted = col_ops.extract_pages(pages)
+    rows = col_ops.page_raw_rows(col_ops.latest_extraction(extracted)).collect()
     assert [(r.month, r.row_no) for r in rows] == [(1, 1)]
+    runs = spark.createDataFrame([(7, "A", "01.2014", "07.2014", t0, t1)],
+                                 "run_id bigint, station string, start_month string, end_month string, "
+                                 "started_at timestamp, finished_at timestamp")
+    cov = {r.month: (r.status, r.rows) for r in col_ops.ingest_coverage(runs, pages, extracted).collect()}
+    assert cov == {1: ("ok", 1), 2: ("http_error", 0), 3: ("http_error", 0), 4: ("no_table", 0),
+                   5: ("no_table", 0), 6: ("empty", 0), 7: ("missing", 0)}
