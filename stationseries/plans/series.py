@@ -390,3 +390,97 @@ SELECT g.station, g.bin, lo + (g.bin - 1) * width AS lower, lo + g.bin * width A
     AS normal_density
 FROM g LEFT JOIN c ON g.station = c.station AND g.bin = c.bin
 """
+
+_KNOWN = f"""
+k AS (
+  SELECT station, date, value, row_number() OVER ({_W}) - 1 AS i, count(*) OVER (PARTITION BY station) AS n,
+    avg(value) OVER (PARTITION BY station) AS m
+  FROM s WHERE value IS NOT NULL
+),
+den AS (SELECT station, sum((value - m) * (value - m)) AS d, max(n) AS n FROM k GROUP BY station)"""
+
+
+def _acf_sql(source: str, max_lag: str) -> str:
+    return f"""
+WITH s AS ({source}),{_KNOWN},
+lags AS (SELECT station, CAST(unnest(range(0, {max_lag} + 1)) AS INTEGER) AS lag FROM den),
+num AS (
+  SELECT l.station, l.lag, sum((a.value - a.m) * (b.value - b.m)) AS sx
+  FROM lags l JOIN k a ON a.station = l.station JOIN k b ON b.station = a.station AND b.i = a.i + l.lag
+  GROUP BY l.station, l.lag
+)
+SELECT l.station, l.lag, CASE WHEN den.d > 0 THEN coalesce(num.sx, 0) / den.d END AS acf, den.n
+FROM lags l JOIN den USING (station) LEFT JOIN num USING (station, lag)
+"""
+
+
+ACF_SQL = _acf_sql(DAILY_SERIES_SQL, "least(n - 1, 365)")
+
+SEASONAL_PERIODS_SQL = f"""
+WITH a AS ({_acf_sql(DAILY_SERIES_SQL, "least(n - 1, 366)")}),
+p AS (SELECT *, lag(acf) OVER (PARTITION BY station ORDER BY lag) AS prev,
+        lead(acf) OVER (PARTITION BY station ORDER BY lag) AS nxt FROM a)
+SELECT station, lag AS period, acf FROM p
+WHERE acf > prev AND acf > nxt AND acf >= 1.96 / sqrt(n) AND lag IN (7, 14, 30, 90, 180, 365)
+"""
+
+ERROR_ACF_SQL = f"""
+WITH a AS ({_acf_sql(f"SELECT station, date, error AS value FROM ({PREDICTIONS_SQL}) e", "n")})
+SELECT station, lag, acf, 1.959964 / sqrt(n) AS bound_95, 2.575829 / sqrt(n) AS bound_99
+FROM a WHERE lag >= 1
+"""
+
+SPLIT_AT_MONTH_SQL = f"""
+WITH d AS ({DENSE_SQL}),
+r AS (SELECT *, row_number() OVER ({_W}) AS rn, count(*) OVER (PARTITION BY station) AS n,
+        min(date) OVER (PARTITION BY station) AS lo, max(date) OVER (PARTITION BY station) AS hi FROM d),
+c AS (SELECT station, CAST(date_trunc('month', date) + INTERVAL 1 MONTH AS DATE) AS m FROM r
+      WHERE rn = floor(n * CAST(0.8 AS DOUBLE)) + 1),
+st AS (SELECT r.station, arg_min(r.date, (abs(datediff('day', c.m, r.date)), -datediff('day', c.m, r.date))) AS s0
+       FROM r JOIN c USING (station) GROUP BY r.station),
+x AS (SELECT r.*, CASE WHEN st.s0 IS NOT NULL AND r.date >= st.s0 THEN 'test' ELSE 'train' END AS split
+      FROM r LEFT JOIN st USING (station))
+SELECT station, date, value, split, datediff('day', lo, hi) < 730 AS warn_short,
+  abs(count_if(split = 'test') OVER (PARTITION BY station) / n - 0.2) > 0.05 AS warn_share
+FROM x
+"""
+
+
+def _daily_rows_sql() -> str:
+    from ..functions.vocab import ENCODED_MEASURES, ENCODED_TO_CANONICAL
+    from .uploads import PARSED_DATE_SQL
+
+    cols = ", ".join(f"r.{e} AS {ENCODED_TO_CANONICAL[e]}" for e in ENCODED_MEASURES)
+    row = ", ".join(ENCODED_MEASURES)
+    return f"""
+SELECT station, date, {cols} FROM (
+  SELECT station, date, arg_max(struct_pack({row}), (file_name, temp_day IS NOT NULL, -temp_day)) AS r
+  FROM (SELECT *, {PARSED_DATE_SQL} AS date FROM weekly_uploads) u
+  WHERE date IS NOT NULL GROUP BY station, date
+)"""
+
+
+def _mode_fill_sql(flags: list[str], by_month: bool) -> str:
+    keys = "station, month(date)" if by_month else "station"
+    span = f"""
+WITH s AS ({_daily_rows_sql()}),
+span AS (SELECT station, min(date) AS lo, max(date) AS hi FROM s GROUP BY station),
+cal AS (SELECT station, CAST(unnest(range(lo, hi + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS date FROM span),
+d AS (SELECT cal.station, cal.date, {", ".join(f"s.{f}" for f in flags)}
+      FROM cal LEFT JOIN s ON cal.station = s.station AND cal.date = s.date)"""
+    modes = []
+    for f in flags:
+        modes.append(f"""
+m_{f} AS (
+  SELECT {keys.replace("month(date)", "moy")}, arg_max({f}, (c, -{f})) AS mode_{f}
+  FROM (SELECT {keys.replace("month(date)", "month(date) AS moy")}, {f}, count(*) AS c FROM d
+        WHERE {f} IS NOT NULL GROUP BY ALL) GROUP BY ALL
+)""")
+    join_keys = "d.station = m_{f}.station" + (" AND month(d.date) = m_{f}.moy" if by_month else "")
+    joins = " ".join(f"LEFT JOIN m_{f} ON {join_keys.format(f=f)}" for f in flags)
+    cols = ", ".join(f"CAST(coalesce(d.{f}, m_{f}.mode_{f}, 0) AS INTEGER) AS {f}" for f in flags)
+    return f"{span},{','.join(modes)}\nSELECT d.station, d.date, {cols} FROM d {joins}"
+
+
+FILL_MODE_SQL = _mode_fill_sql(DIRECTION_FLAGS, False)
+FILL_MONTHLY_MODE_SQL = _mode_fill_sql(CLOUD_FLAGS + DIRECTION_FLAGS, True)

@@ -205,3 +205,27 @@ SELECT station, CAST(row_number() OVER (PARTITION BY station ORDER BY date) AS I
   strftime(max(date) OVER (PARTITION BY station), '%Y-%m') AS last_month
 FROM canon WHERE date IS NOT NULL
 """
+
+_LOOKUP_PAIRS = "\n  UNION ALL ".join(
+    ["SELECT station, row_no, 'file_name' AS parameter, file_name AS value FROM hits",
+     "SELECT station, row_no, 'date', strftime(date, '%Y-%m-%d') FROM hits"]
+    + [f"SELECT station, row_no, '{c}', CAST({c} AS VARCHAR) FROM hits" for c in CANONICAL_MEASURES + FAHRENHEIT])
+
+LOOKUP_DATE_SQL = f"""
+WITH canon AS ({CANONICAL_SQL}),
+probe AS (SELECT max(date) AS p FROM canon),
+b AS (SELECT station, min(date) AS first_date, max(date) AS last_date FROM canon GROUP BY station),
+hits AS (SELECT c.*, CAST(row_number() OVER (PARTITION BY station ORDER BY file_name) AS INTEGER) AS row_no
+         FROM canon c, probe WHERE c.date = probe.p),
+st AS (
+  SELECT b.*, CASE WHEN NOT coalesce(probe.p BETWEEN first_date AND last_date, false) THEN 'out_of_range'
+                   WHEN b.station NOT IN (SELECT station FROM hits) THEN 'absent'
+                   ELSE 'found' END AS status
+  FROM b, probe
+),
+kv AS (
+  {_LOOKUP_PAIRS}
+)
+SELECT st.station, st.status, st.first_date, st.last_date, kv.row_no, kv.parameter, kv.value
+FROM st LEFT JOIN kv ON st.station = kv.station AND st.status = 'found'
+"""

@@ -39,6 +39,12 @@ SQL_CASES = [
     ("trend_comparison", plans.TREND_COMPARISON_SQL),
     ("forecast_band", plans.FORECAST_BAND_SQL),
     ("error_histogram", plans.ERROR_HISTOGRAM_SQL),
+    ("acf", plans.ACF_SQL),
+    ("seasonal_periods", plans.SEASONAL_PERIODS_SQL),
+    ("error_acf", plans.ERROR_ACF_SQL),
+    ("split_at_month", plans.SPLIT_AT_MONTH_SQL),
+    ("fill_mode", plans.FILL_MODE_SQL),
+    ("fill_monthly_mode", plans.FILL_MONTHLY_MODE_SQL),
 ]
 
 

@@ -97,3 +97,23 @@ def test_page_rows_seek_equals_sort(spark):
         want = (canon.orderBy("station", F.col("date").asc_nulls_last(), "file_name")
                 .select("station", "date", "file_name").collect()[offset:offset + 10])
         assert got == want
+
+
+def test_lookup_date_match_sql(spark, sf001, duck):
+    assert_same(plans.lookup_date(spark, sf001), duck, plans.LOOKUP_DATE_SQL)
+
+
+def test_lookup_date_statuses(spark):
+    df = _uploads(spark, [("A", "a_1.csv", "2014-01-01", 1.0), ("A", "a_1.csv", "2014-01-03", 3.0),
+                          ("B", "b_1.csv", "2014-01-02", 2.0)])
+    canon = ops.canonical(df)
+    got = {}
+    for probe in ("2013-12-31", "2014-01-02"):
+        for r in ops.lookup_date(canon, F.lit(probe).cast("date")).collect():
+            got.setdefault((probe, r.station), set()).add(r.status)
+    assert got[("2013-12-31", "A")] == {"out_of_range"}
+    assert got[("2014-01-02", "A")] == {"absent"}
+    assert got[("2014-01-02", "B")] == {"found"}
+    found = ops.lookup_date(canon, F.lit("2014-01-02").cast("date")).where("station = 'B'").collect()
+    params = {r.parameter: r.value for r in found}
+    assert len(found) == 34 and params["date"] == "2014-01-02" and params["temperature_day"] == "2.0"
