@@ -100,3 +100,48 @@ def test_two_stage_statuses():
     status, parts = stl.two_stage(y)
     assert status == "ok"
     assert np.allclose(parts["trend"] + parts["yearly"] + parts["weekly"] + parts["resid"], y)
+
+
+def test_sarima_recovers_seeded_coefficients():
+    from stationseries.kernels import sarima
+
+    rng = np.random.default_rng(7)
+    n = 3000
+    e = rng.normal(size=n + 20)
+    x = np.zeros(n + 20)
+    for t in range(8, n + 20):
+        x[t] = x[t - 1] + x[t - 7] - x[t - 8] + e[t] - 0.4 * e[t - 1] - 0.7 * e[t - 7] + 0.28 * e[t - 8]
+    order = sarima.Order(0, 1, 1, 0, 1, 1, 7)
+    res = sarima.fit(x[20:], order)
+    assert res.status == "ok"
+    assert abs(res.params[0] + 0.4) < 0.05 and abs(res.params[1] + 0.7) < 0.05
+    assert abs(res.sigma2 - 1.0) < 0.1
+
+
+def test_sarima_forecast_of_pure_differencing_repeats_the_season():
+    from stationseries.kernels import sarima
+
+    x = np.tile([1.0, 5.0, 2.0, 8.0, 3.0, 0.0, 4.0], 20)
+    order = sarima.Order(0, 0, 0, 0, 1, 0, 7)
+    res = sarima.fit(x, order)
+    out = sarima.forecast(order, res.params, res.x_tail, res.w_tail, res.e_tail, 14)
+    assert np.allclose(out, np.tile([1.0, 5.0, 2.0, 8.0, 3.0, 0.0, 4.0], 2))
+
+
+def test_sarima_statuses():
+    from stationseries.kernels import sarima
+
+    assert sarima.fit(np.arange(50.0), sarima.Order(4, 1, 1, 0, 0, 0, 7)).status == "bad_order"
+    assert sarima.fit(np.arange(5.0), sarima.Order(1, 1, 1, 1, 1, 1, 7)).status == "too_short"
+
+
+def test_one_step_predictions_equal_values_minus_innovations():
+    from stationseries.kernels import sarima
+
+    rng = np.random.default_rng(9)
+    x = np.cumsum(rng.normal(size=300))
+    order = sarima.Order(1, 1, 1, 0, 0, 0, 7)
+    res = sarima.fit(x, order)
+    pred = sarima.one_step(x, order, res.params)
+    assert np.isnan(pred[0]) and np.all(np.isfinite(pred[2:]))
+    assert np.sqrt(np.nanmean((x - pred) ** 2)) < 1.2
