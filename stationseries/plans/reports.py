@@ -77,3 +77,35 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.coalesce("errors", F.lit(0)).cast("long").alias("log_errors"),
                       F.coalesce("warnings", F.lit(0)).cast("long").alias("log_warnings"))
 
+
+
+def export_page_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: on days held both by the current export rows and by stored
+    pages (the latest fetch of the day across runs), how many days agree on
+    every encoded reading, and how many disagree on each kind of reading.
+    Runs may write the same reading in different text forms, so the readings
+    are compared after encoding."""
+    from ..functions.vocab import ENCODED_MEASURES
+    from ..operators import raw as raw_ops
+
+    ship_package(spark)
+    exports = raw_ops.latest_observations(read_table(spark, data_dir, "raw_observations"))
+    exports = raw_ops.encode_raw(exports.withColumn("obs_date", F.date_format("date", "yyyy-MM-dd")),
+                                 keys=("station", "date"))
+    fetched = col.latest_extraction(col.extract_pages(read_table(spark, data_dir, "diary_pages")))
+    rows = (fetched.where(F.col("row_no").isNotNull())
+            .withColumn("date", parse_ymd("obs_date")).where(F.col("date").isNotNull()))
+    latest = rows.groupBy("station", "date").agg(
+        F.max_by(F.struct(*[F.col(c) for c in ("obs_date", *raw_ops.RAW_READINGS)]),
+                 F.struct("fetched_at", "run_id")).alias("r"))
+    pages = raw_ops.encode_raw(latest.select("station", "date", "r.*"), keys=("station", "date"))
+    both = exports.alias("e").join(pages.alias("p"), ["station", "date"])
+    groups = {"temperature": ["temp_day", "temp_evening"], "pressure": ["pressure_day", "pressure_evening"],
+              "cloud": [c for c in ENCODED_MEASURES if c.startswith("cloud_")],
+              "wind": [c for c in ENCODED_MEASURES if c.startswith("wind_")]}
+    differs = {g: F.greatest(*[(F.col(f"e.{c}") != F.col(f"p.{c}")).cast("int") for c in cols]) == 1
+               for g, cols in groups.items()}
+    any_diff = differs["temperature"] | differs["pressure"] | differs["cloud"] | differs["wind"]
+    return both.groupBy("station").agg(
+        F.count(F.lit(1)).alias("days_compared"), F.count_if(~any_diff).alias("days_agreeing"),
+        *[F.count_if(d).alias(f"{g}_differs") for g, d in differs.items()])

@@ -34,3 +34,12 @@ def test_run_report_counts(spark, sf001, duck):
         assert row.months_ok <= row.months_requested
         if row.state == "stopped":
             assert run_id in stopped
+
+
+def test_export_page_agreement_bounds(spark, sf001):
+    coverage = {r.station: r for r in reports.station_coverage(spark, sf001).collect()}
+    for r in reports.export_page_agreement(spark, sf001).collect():
+        assert 0 <= r.days_agreeing <= r.days_compared
+        assert r.days_compared <= min(coverage[r.station].export_days, coverage[r.station].page_days)
+        assert r.days_compared - r.days_agreeing <= (r.temperature_differs + r.pressure_differs
+                                                     + r.cloud_differs + r.wind_differs)
