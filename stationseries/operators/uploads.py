@@ -40,9 +40,12 @@ def daily_series(uploads: DataFrame, target: str = "temp_day") -> DataFrame:
 
 def daily_rows(uploads: DataFrame) -> DataFrame:
     """One whole upload row per station and date (rule of ``daily_series`` on
-    temperature), with CANONICAL names: the input of the cleaning jobs."""
+    temperature), with CANONICAL names: the input of the cleaning jobs. Rows
+    still tied after that rule are told apart by their readings in column
+    order, the least winning and a missing reading last."""
     t = F.col("temp_day")
-    rank = F.struct(F.col("file_name"), t.isNotNull(), -t)
+    rest = [x for c in ENCODED_MEASURES[1:] for x in (F.col(c).isNotNull(), -F.col(c))]
+    rank = F.struct(F.col("file_name"), t.isNotNull(), -t, *rest)
     row = F.struct(*[F.col(c) for c in ENCODED_MEASURES])
     picked = (with_dates(uploads).where(F.col("date").isNotNull())
               .groupBy("station", "date").agg(F.max_by(row, rank).alias("r")))

@@ -452,9 +452,10 @@ def _daily_rows_sql() -> str:
 
     cols = ", ".join(f"r.{e} AS {ENCODED_TO_CANONICAL[e]}" for e in ENCODED_MEASURES)
     row = ", ".join(ENCODED_MEASURES)
+    rest = ", ".join(f"{c} IS NOT NULL, -{c}" for c in ENCODED_MEASURES[1:])
     return f"""
 SELECT station, date, {cols} FROM (
-  SELECT station, date, arg_max(struct_pack({row}), (file_name, temp_day IS NOT NULL, -temp_day)) AS r
+  SELECT station, date, arg_max(struct_pack({row}), (file_name, temp_day IS NOT NULL, -temp_day, {rest})) AS r
   FROM (SELECT *, {PARSED_DATE_SQL} AS date FROM weekly_uploads) u
   WHERE date IS NOT NULL GROUP BY station, date
 )"""
