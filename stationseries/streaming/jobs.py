@@ -87,5 +87,6 @@ def stream_latest_observations(spark: SparkSession, data_dir: str, available_now
     _run(writer, available_now)
     version = current_version(spark, table)
     if version is None:
-        return raw_ops.latest_observations(spark.read.parquet(table_path(data_dir, "raw_observations")).limit(0))
+        schema = raw_ops.latest_observations(spark.read.parquet(table_path(data_dir, "raw_observations"))).schema
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(version).select(*raw_ops.CURRENT_COLUMNS)
