@@ -8,6 +8,8 @@ read from that tree. This runs inside Spark tasks, one page at a time.
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from html.parser import HTMLParser
 
 from ..functions.vocab import CLOUD_ICONS, NO_DATA, UNKNOWN
@@ -82,13 +84,66 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(data)
 
 
-def parse(html: str) -> Element:
+def parse_standard(html: str) -> Element:
+    """Element tree built by the standard library's ``html.parser``."""
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
     return builder.root
 
 
+_DOCTYPE = re.compile(r"\A\s*<!doctype[^>]*>", re.I)
+_TOKEN = re.compile(
+    r"<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:\s+[a-zA-Z_:][-a-zA-Z0-9_:.]*"
+    r"(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'=<>`]+))?)*)\s*(/?)>|([^<]+)|(<)")
+_ATTR = re.compile(r"([a-zA-Z_:][-a-zA-Z0-9_:.]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'=<>`]+)))?")
+# Constructs the fast path leaves to html.parser: comments and declarations,
+# raw-text elements, a title or text area whose text holds markup, and an
+# angle bracket inside a tag.
+_SPECIAL = re.compile(r"<!|<\?|<script|<style|<(title|textarea)[^>]*>[^<]*<(?!/\1)|</?[a-zA-Z][^>]*<", re.I)
+
+
+def parse_fast(html: str) -> Element | None:
+    """The same element tree from one regular-expression pass over plain
+    markup; None when the page holds anything else (comments, scripts,
+    declarations, stray angle brackets), which then goes to ``parse_standard``."""
+    body = _DOCTYPE.sub("", html, count=1)
+    if _SPECIAL.search(body):
+        return None
+    root = Element("[document]", {})
+    stack = [root]
+    for m in _TOKEN.finditer(body):
+        close, tag, attrs, selfclose, text, stray = m.groups()
+        if stray is not None:
+            return None
+        if text is not None:
+            stack[-1].children.append(unescape(text) if "&" in text else text)
+            continue
+        tag = tag.lower()
+        if close:
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i].tag == tag:
+                    del stack[i:]
+                    break
+            continue
+        values = {}
+        for a in _ATTR.finditer(attrs):
+            raw = a.group(2) if a.group(2) is not None else a.group(3) if a.group(3) is not None else a.group(4)
+            values[a.group(1).lower()] = "" if raw is None else (unescape(raw) if "&" in raw else raw)
+        node = Element(tag, values)
+        stack[-1].children.append(node)
+        if not selfclose and tag not in VOID_TAGS:
+            stack.append(node)
+    return root
+
+
+def parse(html: str) -> Element:
+    """Element tree of a page: start tags open an element, an end tag closes
+    the most recent open element of its name, void elements never open."""
+    root = parse_fast(html)
+    return root if root is not None else parse_standard(html)
+
+
 def has_class(node: Element, name: str) -> bool:
     value = node.attrs.get("class")
     return value is not None and (value == name or name in value.split())

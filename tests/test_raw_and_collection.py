@@ -106,3 +106,42 @@ def test_latest_fetch_wins_and_copies_count_once(spark):
     cov = {r.month: (r.status, r.rows) for r in col_ops.ingest_coverage(runs, pages, extracted).collect()}
     assert cov == {1: ("ok", 1), 2: ("http_error", 0), 3: ("http_error", 0), 4: ("no_table", 0),
                    5: ("no_table", 0), 6: ("empty", 0), 7: ("missing", 0)}
+
+
+def _rows_with(parse_fn, html, year, month):
+    from stationseries.sources import diary_html
+
+    original = diary_html.parse
+    diary_html.parse = parse_fn
+    try:
+        return diary_html.extract_rows(html, year, month)
+    finally:
+        diary_html.parse = original
+
+
+def test_fast_tokenizer_matches_html_parser_on_stored_pages(sf001):
+    import os
+
+    import pandas as pd
+
+    from stationseries.sources import diary_html
+
+    for folder in (sf001, os.path.join(os.path.dirname(sf001), "odd")):
+        pages = pd.read_parquet(os.path.join(folder, "diary_pages.parquet"), columns=["year", "month", "html"])
+        for html, year, month in zip(pages["html"], pages["year"], pages["month"]):
+            if html is None:
+                continue
+            assert (_rows_with(diary_html.parse_standard, html, int(year), int(month))
+                    == _rows_with(diary_html.parse, html, int(year), int(month)))
+
+
+def test_unusual_markup_goes_to_html_parser():
+    from stationseries.sources import diary_html
+
+    # Made-up markup: a commented-out decoy table and a script holding a tag.
+    page = ('<!-- <table align="center" valign="top" border="0"> --><script>var t = "<td>";</script>'
+            '<table align="center" valign="top" border="0"><tr></tr><tr></tr>' + _cell_row(9) + "</table>")
+    assert diary_html.parse_fast(page) is None
+    has_table, rows = extract_rows(page, 2015, 3)
+    assert has_table and rows[0][0] == "2015-03-9"
+    assert diary_html.parse_fast("<p>a < b</p>") is None
