@@ -27,7 +27,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(DEFAULT_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    settings["spark.driver.memory"] = os.environ.get("STATIONSERIES_DRIVER_MEMORY", "8g")
+    settings["spark.driver.memory"] = "8g"
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)

@@ -1,9 +1,12 @@
 """Extraction of daily rows from a stored diary page.
 
-A page is parsed with the standard library's ``html.parser`` into a small
-element tree (start tags open an element, an end tag closes the most recent
-open element of its name, void elements never open), and the diary table is
-read from that tree. This runs inside Spark tasks, one page at a time.
+A page is parsed into a small element tree (start tags open an element, an
+end tag closes the most recent open element of its name, void elements never
+open), and the diary table is read from that tree. Plain markup is tokenized
+by one regular-expression pass; a page with comments, declarations, raw-text
+elements or stray angle brackets goes to the standard library's
+``html.parser``, which builds the same tree. This runs inside Spark tasks,
+one page at a time.
 """
 
 from __future__ import annotations
