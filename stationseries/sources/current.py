@@ -1,8 +1,12 @@
-"""A current table kept as committed versions under one folder.
-
-Each upsert reads the newest committed version, merges the new rows into it,
-and writes the result as the next version; nothing is rewritten in place, so
-a failed write leaves the previous version current and can simply be re-run.
+"""A current table kept as committed, partitioned versions under one folder.
+
+Rows are partitioned by a key such as the month of their date. Each upsert
+writes a new version holding only the partitions its rows touch: the newest
+committed rows of those partitions merged with the new rows. The current table
+is, for every partition, the copy in the newest version that holds it. Nothing
+is rewritten in place, so a failed write (a version without its success
+marker) leaves the previous state current and the upsert can simply run again,
+and the cost of an upsert follows the partitions it touches, not the table.
 """
 
 from __future__ import annotations
@@ -11,11 +15,13 @@ import hashlib
 import re
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .sinks import new_run_id, shared_root
 
 _VERSION = re.compile(r"^v(\d{6})-")
+PART = "_part"
 
 
 def table_dir(spark: SparkSession, name: str, source: str) -> str | None:
@@ -47,19 +53,50 @@ def committed_versions(spark: SparkSession, folder: str) -> list[tuple[int, str]
     return sorted(found)
 
 
-def current_version(spark: SparkSession, folder: str) -> str | None:
-    versions = committed_versions(spark, folder)
-    return versions[-1][1] if versions else None
+def current_partitions(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Partition value -> folder of its newest committed copy."""
+    newest: dict[str, str] = {}
+    for _, version in committed_versions(spark, folder):
+        path, fs = _fs(spark, version)
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{PART}="):
+                newest[name.split("=", 1)[1]] = f"{version}/{name}"
+    return newest
+
+
+def read_current(spark: SparkSession, folder: str, parts: list[str] | None = None) -> DataFrame | None:
+    """The current rows (of the given partitions, or of all); None if empty."""
+    newest = current_partitions(spark, folder)
+    paths = [p for k, p in sorted(newest.items()) if parts is None or k in parts]
+    if not paths:
+        return None
+    return spark.read.parquet(*paths)
 
 
 def upsert(spark: SparkSession, folder: str, updates: DataFrame,
-           merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Merge ``updates`` into the current version and commit the next one."""
+           merge: Callable[[DataFrame], DataFrame], partition: Column) -> DataFrame | None:
+    """Merge ``updates`` into the partitions they touch and commit them as the
+    next version; returns the whole current table after the commit.
+
+    Only the list of touched partition values (a handful of months) comes to
+    the driver.
+    """
+    keyed = updates.withColumn(PART, partition)
+    touched = [r[0] for r in keyed.select(PART).distinct().collect() if r[0] is not None]
+    if not touched:
+        return read_current(spark, folder)
     versions = committed_versions(spark, folder)
     number = versions[-1][0] + 1 if versions else 1
-    combined = updates
-    if versions:
-        combined = spark.read.parquet(versions[-1][1]).unionByName(updates)
+    combined = keyed.drop(PART)
+    existing = read_current(spark, folder, touched)
+    if existing is not None:
+        combined = existing.unionByName(combined)
     target = f"{folder}/v{number:06d}-{new_run_id()}"
-    merge(combined).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    merged = merge(combined).withColumn(PART, partition)
+    merged.write.mode("errorifexists").partitionBy(PART).parquet(target)
+    return read_current(spark, folder)
+
+
+def month_of(date_col: str = "date") -> Column:
+    return F.date_format(date_col, "yyyy-MM")

@@ -10,7 +10,8 @@ stopped query resumes where it left off:
   extraction of each page is resolved when the table is read, so a late fetch
   replaces an earlier one however late it arrives;
 - current observations are upserted batch by batch into the versioned current
-  table; the merge is idempotent, so a replayed batch changes nothing.
+  table, rewriting only the months a batch touches; the merge is idempotent,
+  so a replayed batch changes nothing.
 
 ``trigger(availableNow=True)`` processes what has arrived and stops; without
 it the same queries run continuously.
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import collection as col
 from ..operators import raw as raw_ops
 from ..session import ship_package
-from ..sources.current import current_version, upsert
+from ..sources.current import month_of, read_current, upsert
 from ..sources.sinks import shared_root
 from ..sources.tables import table_path
 
@@ -80,13 +81,15 @@ def stream_latest_observations(spark: SparkSession, data_dir: str, available_now
     table = f"{base}/current"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, table, raw_ops.dated_raw(batch), raw_ops.pick_latest)
+        rows = raw_ops.dated_raw(batch).persist()
+        upsert(batch.sparkSession, table, rows, raw_ops.pick_latest, month_of("date"))
+        rows.unpersist()
 
     writer = (read_stream(spark, data_dir, "raw_observations").writeStream
               .option("checkpointLocation", f"{base}/checkpoint").foreachBatch(merge_batch))
     _run(writer, available_now)
-    version = current_version(spark, table)
-    if version is None:
+    current = read_current(spark, table)
+    if current is None:
         schema = raw_ops.latest_observations(spark.read.parquet(table_path(data_dir, "raw_observations"))).schema
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(version).select(*raw_ops.CURRENT_COLUMNS)
+    return current.select(*raw_ops.CURRENT_COLUMNS)

@@ -145,3 +145,27 @@ def test_unusual_markup_goes_to_html_parser():
     has_table, rows = extract_rows(page, 2015, 3)
     assert has_table and rows[0][0] == "2015-03-9"
     assert diary_html.parse_fast("<p>a < b</p>") is None
+
+
+def test_current_table_rewrites_only_touched_months(spark, tmp_path):
+    from stationseries.sources import current
+
+    folder = str(tmp_path / "current")
+    schema = "station string, date date, run_id bigint, loaded_at timestamp, obs_date string, " + ", ".join(
+        f"{c} string" for c in ["temp_day", "pressure_day", "cloud_day", "wind_day", "temp_evening",
+                                "pressure_evening", "cloud_evening", "wind_evening"])
+
+    def rows(day, run, text):
+        return ("A", day, run, dt.datetime(2025, 1, run), day.isoformat(), text, "750", "Ясно", "С 1м/с",
+                text, "750", "Ясно", "С 1м/с")
+
+    jan, feb = dt.date(2014, 1, 5), dt.date(2014, 2, 5)
+    first = spark.createDataFrame([rows(jan, 1, "+1"), rows(feb, 1, "+2")], schema)
+    current.upsert(spark, folder, first, raw_ops.pick_latest, current.month_of())
+    second = spark.createDataFrame([rows(feb, 2, "+9"), rows(feb, 1, "+5")], schema)
+    out = current.upsert(spark, folder, second, raw_ops.pick_latest, current.month_of())
+    got = {(r.date, r.temp_day) for r in out.collect()}
+    assert got == {(jan, "+1"), (feb, "+9")}
+    parts = current.current_partitions(spark, folder)
+    assert parts["2014-01"].split("/")[-2].startswith("v000001")
+    assert parts["2014-02"].split("/")[-2].startswith("v000002")
