@@ -485,3 +485,37 @@ m_{f} AS (
 
 FILL_MODE_SQL = _mode_fill_sql(DIRECTION_FLAGS, False)
 FILL_MONTHLY_MODE_SQL = _mode_fill_sql(CLOUD_FLAGS + DIRECTION_FLAGS, True)
+
+
+def _horner_sql(coefs: list[float], x: str) -> str:
+    acc = repr(coefs[0])
+    for c in coefs[1:]:
+        acc = f"({acc}) * ({x}) + {c!r}"
+    return acc
+
+
+def _normal_quantile_sql(p: str) -> str:
+    from ..functions import normal as nq
+
+    q = f"({p} - 0.5)"
+    rc = f"(0.180625 - {q} * {q})"
+    r = f"sqrt(-ln(least({p}, 1 - {p})))"
+    central = f"{q} * ({_horner_sql(nq.CENTRAL_NUM, rc)}) / ({_horner_sql(nq.CENTRAL_DEN, rc)})"
+    near = f"({_horner_sql(nq.NEAR_NUM, f'{r} - 1.6')}) / ({_horner_sql(nq.NEAR_DEN, f'{r} - 1.6')})"
+    far = f"({_horner_sql(nq.FAR_NUM, f'{r} - 5.0')}) / ({_horner_sql(nq.FAR_DEN, f'{r} - 5.0')})"
+    tail = f"(CASE WHEN {r} <= 5.0 THEN {near} ELSE {far} END)"
+    return (f"CASE WHEN abs({q}) <= 0.425 THEN {central} "
+            f"WHEN {q} < 0 THEN -{tail} ELSE {tail} END")
+
+
+ERROR_QQ_SQL = f"""
+WITH p AS ({PREDICTIONS_SQL}),
+o AS (SELECT station, error AS ordered, row_number() OVER (PARTITION BY station ORDER BY error) AS i,
+        count(*) OVER (PARTITION BY station) AS n FROM p),
+m AS (SELECT *, CASE WHEN i = n THEN power(0.5, 1.0 / n) WHEN i = 1 THEN 1 - power(0.5, 1.0 / n)
+                     ELSE (i - 0.3175) / (n + 0.365) END AS mi FROM o),
+q AS (SELECT *, {_normal_quantile_sql("mi")} AS theoretical FROM m),
+f AS (SELECT station, regr_slope(ordered, theoretical) AS slope, regr_intercept(ordered, theoretical) AS intercept,
+        corr(ordered, theoretical) AS r FROM q GROUP BY station)
+SELECT q.station, CAST(i AS INTEGER) AS i, theoretical, ordered, slope, intercept, r FROM q JOIN f USING (station)
+"""

@@ -45,6 +45,7 @@ SQL_CASES = [
     ("split_at_month", plans.SPLIT_AT_MONTH_SQL),
     ("fill_mode", plans.FILL_MODE_SQL),
     ("fill_monthly_mode", plans.FILL_MONTHLY_MODE_SQL),
+    ("error_qq", plans.ERROR_QQ_SQL),
 ]
 
 
