@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ..functions.vocab import CANONICAL_MEASURES, ENCODED_MEASURES, FAHRENHEIT, TEMPERATURES
 from ..operators import uploads as ops
 from ..sources.sinks import job_dir, write_parquet
-from ..sources.tables import read_uploads
+from ..sources.tables import read_observations as read_csv_observations
+from ..sources.tables import read_uploads, write_observations
 
 
 def canonical_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +107,18 @@ def page_rows(spark: SparkSession, data_dir: str, offset: int = 100000) -> DataF
     return ops.page_rows(canonical_table(spark, data_dir), offset)
 
 
+def read_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the uploaded rows as headed CSV files, one per uploaded file, and
+    read them back with the declared ENCODED schema: the exchange format of
+    the uploads, checked by an exact round trip."""
+    uploads = read_uploads(spark, data_dir)
+    out = job_dir(spark, "read_observations", output_dir)
+    if out is None:
+        raise RuntimeError("read_observations needs a folder to write (spark.checkpoint.dir)")
+    write_observations(uploads, out)
+    return read_csv_observations(spark, out)
+
+
 def daily_series(spark: SparkSession, data_dir: str, target: str = "temp_day") -> DataFrame:
     """One value per upload station and date present."""
     return ops.daily_series(read_uploads(spark, data_dir), target)
@@ -229,3 +242,7 @@ kv AS (
 SELECT st.station, st.status, st.first_date, st.last_date, kv.row_no, kv.parameter, kv.value
 FROM st LEFT JOIN kv ON st.station = kv.station AND st.status = 'found'
 """
+
+READ_OBSERVATIONS_SQL = f"""
+SELECT station, file_name, obs_date, {", ".join(ENCODED_MEASURES)} FROM weekly_uploads
+"""

@@ -57,3 +57,24 @@ def read_encoded_csv(spark: SparkSession, path: str, station: str | None = None)
     name = F.regexp_extract(F.col("_metadata.file_name"), r"([^/]+)$", 1)
     st = F.lit(station) if station else F.upper(F.regexp_extract(name, r"^(.*)_[0-9]+\.csv$", 1))
     return df.select(st.alias("station"), name.alias("file_name"), *df.columns)
+
+
+def write_observations(df: DataFrame, path: str) -> None:
+    """Write ENCODED rows as headed UTF-8 CSV, one folder per station and
+    uploaded file; empty text is written quoted, missing readings as empty."""
+    cols = ["station", "file_name", "obs_date", *ENCODED_MEASURES]
+    (df.select(*cols).repartition("station", "file_name")
+     .write.mode("errorifexists").option("header", True).option("encoding", "UTF-8")
+     .partitionBy("station", "file_name").csv(path))
+
+
+def read_observations(spark: SparkSession, path: str) -> DataFrame:
+    """Headed ENCODED CSV files written by ``write_observations``, read with
+    the declared schema (never inferred); station and file name come from the
+    folder names."""
+    schema = encoded_schema(with_keys=False)
+    for key in ("station", "file_name"):
+        schema = schema.add(key, T.StringType())
+    df = (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8")
+          .option("enforceSchema", True).option("basePath", path).csv(path))
+    return df.select("station", "file_name", *encoded_schema(with_keys=False).names)

@@ -117,3 +117,8 @@ def test_lookup_date_statuses(spark):
     found = ops.lookup_date(canon, F.lit("2014-01-02").cast("date")).where("station = 'B'").collect()
     params = {r.parameter: r.value for r in found}
     assert len(found) == 34 and params["date"] == "2014-01-02" and params["temperature_day"] == "2.0"
+
+
+def test_csv_round_trip_is_exact(spark, sf001, duck, tmp_path):
+    got = plans.read_observations(spark, sf001, output_dir=str(tmp_path))
+    assert_same(got, duck, plans.READ_OBSERVATIONS_SQL)
