@@ -86,3 +86,11 @@ def test_annotations_round_trip(spark, sf001, tmp_path):
     files = os.listdir(os.path.join(path, one))
     assert len(files) == notes.select("station", "file_name").distinct().where(
         F.col("station") == one.split("=", 1)[1]).count()
+
+
+def test_profile_distinct_counts_match_sql(spark, sf001, duck):
+    got = {(r.station, r.column_name): r.distinct_values for r in plans.column_profile(spark, sf001).collect()}
+    for column in ["file_name", "obs_date", "temp_day", "cloud_day_clear", "wind_evening_ms"]:
+        want = dict(duck.execute(f"SELECT station, count(DISTINCT {column}) FROM weekly_uploads GROUP BY 1").fetchall())
+        for station, n in want.items():
+            assert got[(station, column)] == n

@@ -169,3 +169,11 @@ def test_current_table_rewrites_only_touched_months(spark, tmp_path):
     parts = current.current_partitions(spark, folder)
     assert parts["2014-01"].split("/")[-2].startswith("v000001")
     assert parts["2014-02"].split("/")[-2].startswith("v000002")
+
+
+def test_append_keeps_every_row(spark, sf001):
+    both = collection.append_batches(spark, sf001)
+    exports = spark.read.parquet(f"{sf001}/raw_observations.parquet").count()
+    pages = collection.page_raw_table(spark, sf001).count()
+    counts = {r.source: r["count"] for r in both.groupBy("source").count().collect()}
+    assert counts == {"export": exports, "page": pages}

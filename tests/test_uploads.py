@@ -122,3 +122,34 @@ def test_lookup_date_statuses(spark):
 def test_csv_round_trip_is_exact(spark, sf001, duck, tmp_path):
     got = plans.read_observations(spark, sf001, output_dir=str(tmp_path))
     assert_same(got, duck, plans.READ_OBSERVATIONS_SQL)
+
+
+def test_approx_quartiles_are_values_within_rank_tolerance(spark, sf001):
+    import numpy as np
+
+    canon = plans.canonical_table(spark, sf001).toPandas()
+    approx = plans.approx_describe_temperatures(spark, sf001).collect()
+    exact = {(r.station, r.column_name): r for r in plans.describe_temperatures(spark, sf001).collect()}
+    for r in approx:
+        values = np.sort(canon.loc[canon.station == r.station, r.column_name].dropna().to_numpy())
+        n = len(values)
+        e = exact[(r.station, r.column_name)]
+        assert (r["count"], r.mean, r["min"], r["max"]) == (e["count"], e.mean, e["min"], e["max"])
+        for p, q in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            assert q in values
+            lo, hi = np.searchsorted(values, q, "left"), np.searchsorted(values, q, "right")
+            slack = max(1.0, 0.001 * n)
+            assert lo - slack <= p * n <= hi + slack
+
+
+def test_ordered_series_numbers_rows_in_date_order(spark, sf001, duck):
+    rows = plans.ordered_series(spark, sf001).collect()
+    by_station = {}
+    for r in rows:
+        by_station.setdefault(r.station, []).append(r)
+    for station, items in by_station.items():
+        items.sort(key=lambda r: r.row_no)
+        assert [r.row_no for r in items] == list(range(1, len(items) + 1))
+        assert all(a.date <= b.date for a, b in zip(items, items[1:]))
+    want = duck.execute(f"SELECT count(*) FROM ({plans.CANONICAL_SQL}) c WHERE date IS NOT NULL").fetchall()[0][0]
+    assert len(rows) == want
