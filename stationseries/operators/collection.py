@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ..functions.expressions import parse_month_label
 from ..functions.vocab import RAW_COLUMNS
+from ..session import task_count
 
 PAGE_KEY = ["run_id", "station", "year", "month"]
 
@@ -58,7 +59,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     than parsing it in one task.
     """
     fetches = pages.select("station", "run_id", "year", "month", "fetched_at", "http_status", "html")
-    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = task_count(pages.sparkSession)
     return fetches.repartition(n, *PAGE_KEY).mapInPandas(_extract_batches, EXTRACTED_SCHEMA)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import task_count
 from .common import with_group_stats
 
 
@@ -34,7 +35,7 @@ def per_station(df: DataFrame, func, schema) -> DataFrame:
     execution cannot fold small but CPU-heavy input into one task, and the
     grouping reuses that partitioning without a second shuffle.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = task_count(df.sparkSession)
     return df.repartition(n, "station").groupBy("station").applyInPandas(func, schema)
 
 

@@ -76,3 +76,13 @@ def materialize(df):
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df.persist()
+
+
+def task_count(spark: SparkSession) -> int:
+    """Tasks to spread per-group kernels over: the shuffle partition setting,
+    or the default parallelism when that setting is not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return max(int(value), 1)
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism
