@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from ..operators import decompose as dec
 from ..operators import diagnostics as diag
-from ..session import materialize, ship_package, task_count
+from ..session import materialize, ship_package
 from .series import daily, dense
 
 
@@ -112,9 +112,7 @@ def analyze_series(spark: SparkSession, data_dir: str) -> DataFrame:
               .join(periods.select("station", "period"), "station", "left")
               .select("station", F.coalesce("period", F.lit(7)).cast("int").alias("period")))
     series_periods = filled.join(wanted, "station")
-    n = task_count(spark)
-    strengths = (series_periods.repartition(n, "station", "period").groupBy("station", "period")
-                 .applyInPandas(_strength_kernel, STRENGTH_SCHEMA))
+    strengths = diag.per_group(series_periods, ["station", "period"], _strength_kernel, STRENGTH_SCHEMA)
     strength_list = strengths.groupBy("station").agg(
         F.sort_array(F.collect_list(F.struct("period", "strength_trend", "strength_seasonal",
                                              "resid_mean", "resid_std"))).alias("decompositions"))
