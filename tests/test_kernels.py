@@ -145,3 +145,15 @@ def test_one_step_predictions_equal_values_minus_innovations():
     pred = sarima.one_step(x, order, res.params)
     assert np.isnan(pred[0]) and np.all(np.isfinite(pred[2:]))
     assert np.sqrt(np.nanmean((x - pred) ** 2)) < 1.2
+
+
+def test_factored_inverse_equals_direct_recursion():
+    from stationseries.kernels import sarima
+
+    rng = np.random.default_rng(11)
+    w = rng.normal(size=1500)
+    for o in [(1, 1, 1, 1, 1, 1, 7), (2, 1, 2, 1, 1, 1, 90), (3, 1, 3, 1, 1, 2, 12), (0, 1, 1, 0, 1, 1, 7)]:
+        order = sarima.Order(*o)
+        params = rng.uniform(-0.5, 0.5, size=order.n_params)
+        ar, ma = sarima.polynomials(params, order)
+        assert np.allclose(sarima.innovations(w, ar, ma), sarima._css_residuals(params, w, order))
