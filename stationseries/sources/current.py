@@ -93,7 +93,10 @@ def upsert(spark: SparkSession, folder: str, updates: DataFrame,
     if existing is not None:
         combined = existing.unionByName(combined)
     target = f"{folder}/v{number:06d}-{new_run_id()}"
-    merged = merge(combined).withColumn(PART, partition)
+    # Rebalancing by the partition column lets adaptive execution write few
+    # files for small months and split large ones, instead of one file per
+    # month per task.
+    merged = merge(combined).withColumn(PART, partition).hint("rebalance", PART)
     merged.write.mode("errorifexists").partitionBy(PART).parquet(target)
     return read_current(spark, folder)
 
