@@ -45,11 +45,3 @@ def number_rows(df: DataFrame, keys: Sequence[str], order_col: str, tie_cols: Se
     inner = Window.partitionBy(*cols).orderBy(*([F.col(c) for c in tie_cols] or [F.lit(1)]))
     return (joined.withColumn(name, (F.col("_start") + F.row_number().over(inner)).cast("int"))
             .drop("_start"))
-
-
-def unpivot_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str],
-                    name_col: str = "column_name", value_col: str = "value") -> DataFrame:
-    """Long form of ``columns``, with an ordinal from 1 in the given order."""
-    pairs = [F.struct(F.lit(i + 1).alias("ordinal"), F.lit(c).alias(name_col),
-                      F.col(c).alias(value_col)) for i, c in enumerate(columns)]
-    return df.select(*ids, F.inline(F.array(*pairs)))

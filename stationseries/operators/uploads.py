@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import exact_avg, fahrenheit, month_key, parse_ymd, round2
 from ..functions.vocab import (CANONICAL_MEASURES, ENCODED_MEASURES, ENCODED_TO_CANONICAL,
                                FAHRENHEIT, SERIES_TARGETS, TEMPERATURES)
-from .common import number_rows, unpivot_columns, with_group_stats
+from .common import number_rows, with_group_stats
 
 CANONICAL_COLUMNS = ["station", "file_name", "date"] + CANONICAL_MEASURES + FAHRENHEIT
 ALL_TEMPERATURES = TEMPERATURES + FAHRENHEIT

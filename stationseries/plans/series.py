@@ -4,7 +4,6 @@ clamping, transforming, splitting, diagnostics and scoring."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.vocab import CLOUD_FLAGS, DIRECTION_FLAGS
 from ..operators import diagnostics as diag
