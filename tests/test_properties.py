@@ -3,6 +3,8 @@ row order, stations do not affect each other, and plans stay native."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,12 +66,20 @@ def test_plans_have_no_row_python_udf_or_global_window(spark, sf001, job):
     assert "BatchEvalPython" not in plan
     windows = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Window [")]
     for line in windows:
-        # A Window operator ends with its partition keys, then its ordering;
-        # an empty key list would put a whole table into one task.
-        assert "], [], [" not in line
+        # A partitioned Window operator ends with its partition keys, then its
+        # ordering; a global one (one task for the whole table) lacks the keys.
+        assert re.search(r"\], \[[^\[\]]+\], \[[^\[\]]*\]\s*$", line), line
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(uploads.available_years(spark, sf001))
     read = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "obs_date" in read and "temp_day" not in read
+
+
+def test_window_check_detects_a_global_window(spark):
+    from pyspark.sql import Window
+
+    df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    line = next(x for x in _plan(df).splitlines() if x.lstrip(" :+-").startswith("Window ["))
+    assert not re.search(r"\], \[[^\[\]]+\], \[[^\[\]]*\]\s*$", line)
