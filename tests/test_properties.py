@@ -3,7 +3,7 @@ row order, stations do not affect each other, and plans stay native."""
 
 from __future__ import annotations
 
-import re
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +56,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _global_windows(df) -> int:
+    """Window operators without partition keys (a whole table in one task)."""
+    nodes = json.loads(df._jdf.queryExecution().sparkPlan().toJSON())
+    return sum(1 for n in nodes if n["class"].endswith("WindowExec") and not n.get("partitionSpec"))
+
+
 @pytest.mark.parametrize("job", [
     uploads.monthly_averages, uploads.describe_temperatures, uploads.ordered_series, raw.raw_to_monthly_averages,
     collection.month_manifest, collection.log_level_summary, quality.validate_uploads, series.interpolate_time,
@@ -64,11 +70,7 @@ def _plan(df) -> str:
 def test_plans_have_no_row_python_udf_or_global_window(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert "BatchEvalPython" not in plan
-    windows = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Window [")]
-    for line in windows:
-        # A partitioned Window operator ends with its partition keys, then its
-        # ordering; a global one (one task for the whole table) lacks the keys.
-        assert re.search(r"\], \[[^\[\]]+\], \[[^\[\]]*\]\s*$", line), line
+    assert not _global_windows(job(spark, sf001))
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
@@ -81,5 +83,4 @@ def test_window_check_detects_a_global_window(spark):
     from pyspark.sql import Window
 
     df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
-    line = next(x for x in _plan(df).splitlines() if x.lstrip(" :+-").startswith("Window ["))
-    assert not re.search(r"\], \[[^\[\]]+\], \[[^\[\]]*\]\s*$", line)
+    assert _global_windows(df) == 1
