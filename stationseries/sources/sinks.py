@@ -19,8 +19,11 @@ def new_run_id() -> str:
 
 
 def shared_root(spark: SparkSession) -> str | None:
-    """The shared folder named by the session, or None when it is not set."""
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by the session: ``spark.checkpoint.dir`` (or
+    the context's checkpoint folder), else the SQL warehouse folder, which
+    every session defines and which clusters keep on shared storage."""
+    path = (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+            or spark.conf.get("spark.sql.warehouse.dir", None))
     return path.rstrip("/") if path else None
 
 
