@@ -52,3 +52,33 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
+
+
+def name_partition_files(spark: SparkSession, path: str, column: str, suffix: str = ".csv") -> int:
+    """Turn ``<dir>/<column>=<value>/part-*`` written by this run into
+    ``<dir>/<value><suffix>`` (each such folder must hold one data file), and
+    remove the emptied folders. Only file names change; returns the count."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    renamed = 0
+    pending = [root]
+    while pending:
+        folder = pending.pop()
+        for status in fs.listStatus(folder):
+            if not status.isDirectory():
+                continue
+            name = status.getPath().getName()
+            if not name.startswith(f"{column}="):
+                pending.append(status.getPath())
+                continue
+            parts = [f for f in fs.listStatus(status.getPath())
+                     if f.isFile() and f.getPath().getName().startswith("part-")]
+            if len(parts) != 1:
+                raise RuntimeError(f"{status.getPath()} holds {len(parts)} data files, expected one")
+            value = name.split("=", 1)[1]
+            fs.rename(parts[0].getPath(), jvm.org.apache.hadoop.fs.Path(folder, value + suffix))
+            fs.delete(status.getPath(), True)
+            renamed += 1
+    return renamed
