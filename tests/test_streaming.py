@@ -28,3 +28,31 @@ def test_stream_latest_equals_batch(spark, sf001):
 
 def test_stream_pages_equal_batch(spark, sf001):
     _same(jobs.stream_page_ingest(spark, sf001), collection.page_raw_table(spark, sf001))
+
+
+def _split_table(src: str, folder, table: str, sort_col: str):
+    """Write a stored table as two files in ``folder``: the earlier half under
+    the table's own name, the later half as a second file that arrives later."""
+    import pyarrow.parquet as pq
+
+    data = pq.read_table(f"{src}/{table}.parquet").sort_by(sort_col)
+    half = data.num_rows // 2
+    pq.write_table(data.slice(0, half), str(folder / f"{table}.parquet"))
+    return lambda: pq.write_table(data.slice(half), str(folder / f"{table}_late.parquet"))
+
+
+def test_streams_resume_without_losing_or_repeating(spark, sf001, tmp_path):
+    arrive_raw = _split_table(sf001, tmp_path, "raw_observations", "loaded_at")
+    arrive_pages = _split_table(sf001, tmp_path, "diary_pages", "fetched_at")
+    folder = str(tmp_path)
+    first_enc = jobs.stream_encode_raw(spark, folder).count()
+    jobs.stream_latest_observations(spark, folder)
+    jobs.stream_page_ingest(spark, folder)
+    arrive_raw()
+    arrive_pages()
+    whole_raw = spark.read.parquet(f"{sf001}/raw_observations.parquet")
+    encoded = jobs.stream_encode_raw(spark, folder)
+    assert first_enc < encoded.count()
+    _same(encoded, raw_ops.encode_raw(whole_raw))
+    _same(jobs.stream_latest_observations(spark, folder), raw_ops.latest_observations(whole_raw))
+    _same(jobs.stream_page_ingest(spark, folder), collection.page_raw_table(spark, sf001))
