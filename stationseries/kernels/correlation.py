@@ -29,25 +29,24 @@ def acf(x: np.ndarray, nlags: int) -> np.ndarray | None:
 
 
 def pacf_yule_walker(x: np.ndarray, nlags: int) -> np.ndarray | None:
-    """Partial autocorrelations 0..nlags from Yule-Walker equations on
-    autocovariances with n - k denominators (Durbin-Levinson recursion)."""
+    """Partial autocorrelations 0..nlags: for each order k, the last
+    coefficient of the AR(k) solving the Yule-Walker equations on the
+    autocovariances c(0)..c(k) with n - j denominators. Each order's Toeplitz
+    system is solved directly (LU with pivoting), which stays accurate where
+    those autocovariances are not positive definite and a recursion would
+    lose digits."""
     x = np.asarray(x, dtype=float)
     n = len(x)
     s = autocovariance_sums(x, nlags)
     if n == 0 or not s[0] > 0:
         return None
     c = s / (n - np.arange(nlags + 1))
-    rho = c / c[0]
     out = np.empty(nlags + 1)
     out[0] = 1.0
-    phi = np.zeros(0)
     for k in range(1, nlags + 1):
-        if phi.size:
-            num = rho[k] - phi @ rho[k - 1:0:-1]
-            den = 1.0 - phi @ rho[1:k]
-        else:
-            num, den = rho[k], 1.0
-        kk = num / den if den != 0 else np.nan
-        phi = np.concatenate([phi - kk * phi[::-1], [kk]])
-        out[k] = kk
+        idx = np.abs(np.arange(k)[:, None] - np.arange(k)[None, :])
+        try:
+            out[k] = np.linalg.solve(c[idx], c[1:k + 1])[-1]
+        except np.linalg.LinAlgError:
+            out[k] = np.nan
     return out

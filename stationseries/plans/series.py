@@ -518,3 +518,40 @@ f AS (SELECT station, regr_slope(ordered, theoretical) AS slope, regr_intercept(
         corr(ordered, theoretical) AS r FROM q GROUP BY station)
 SELECT q.station, CAST(i AS INTEGER) AS i, theoretical, ordered, slope, intercept, r FROM q JOIN f USING (station)
 """
+
+
+# Partial autocorrelation by the Durbin-Levinson recursion over lists; it
+# agrees with the kernel's direct solves to about seven significant digits,
+# less where the autocovariances are far from positive definite.
+PACF_SQL = f"""
+WITH RECURSIVE s AS ({DAILY_SERIES_SQL}),{_KNOWN},
+lim AS (SELECT station, n, greatest(least(n - 1, 365, n // 2 - 1), 0) AS nl FROM den),
+lags AS (SELECT station, CAST(unnest(range(0, nl + 1)) AS INTEGER) AS lag FROM lim),
+cov AS (
+  SELECT l.station, l.lag, sum((a.value - a.m) * (b.value - b.m)) / (max(lim.n) - l.lag) AS c
+  FROM lags l JOIN lim USING (station) JOIN k a ON a.station = l.station
+  JOIN k b ON b.station = a.station AND b.i = a.i + l.lag
+  GROUP BY l.station, l.lag
+),
+rho AS (
+  SELECT cov.station, list(cov.c / c0.c ORDER BY cov.lag) AS r, max(lim.nl) AS nl, max(c0.c) AS c0
+  FROM cov JOIN cov c0 ON c0.station = cov.station AND c0.lag = 0 JOIN lim ON lim.station = cov.station
+  GROUP BY cov.station
+),
+dl(station, k, phi, pk) AS (
+  SELECT station, 1, [r[2]], r[2] FROM rho WHERE nl >= 1 AND c0 > 0
+  UNION ALL
+  SELECT station, k + 1,
+    list_concat(list_transform(range(1, k + 1), lambda j: phi[j] - pk2 * phi[k + 1 - j]), [pk2]), pk2
+  FROM (
+    SELECT dl.station, dl.k, dl.phi,
+      (rho.r[dl.k + 2] - list_sum(list_transform(range(1, dl.k + 1), lambda j: dl.phi[j] * rho.r[dl.k + 2 - j])))
+      / (1 - list_sum(list_transform(range(1, dl.k + 1), lambda j: dl.phi[j] * rho.r[j + 1]))) AS pk2
+    FROM dl JOIN rho ON rho.station = dl.station
+    WHERE dl.k < rho.nl
+  )
+)
+SELECT l.station, l.lag,
+  CASE WHEN rho.c0 > 0 THEN CASE WHEN l.lag = 0 THEN 1.0 ELSE dl.pk END END AS pacf
+FROM lags l LEFT JOIN rho ON rho.station = l.station LEFT JOIN dl ON dl.station = l.station AND dl.k = l.lag
+"""

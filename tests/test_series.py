@@ -139,17 +139,31 @@ def test_acf_against_direct_sums():
     assert acf_np(np.ones(10), 5) is None
 
 
-def test_pacf_against_toeplitz_solve():
+def test_pacf_against_durbin_levinson():
     rng = np.random.default_rng(2)
     x = rng.normal(size=300).cumsum()
-    p = pacf_yule_walker(x, 10)
+    p = pacf_yule_walker(x, 20)
     d = x - x.mean()
     n = len(d)
-    c = np.array([np.sum(d[: n - k] * d[k:]) / (n - k) for k in range(11)])
-    for k in range(1, 11):
-        toe = np.array([[c[abs(i - j)] for j in range(k)] for i in range(k)])
-        phi = np.linalg.solve(toe, c[1: k + 1])
-        assert abs(phi[-1] - p[k]) < 1e-8
+    rho = np.array([np.sum(d[: n - k] * d[k:]) / (n - k) for k in range(21)])
+    rho = rho / rho[0]
+    phi = np.array([rho[1]])
+    assert abs(p[1] - rho[1]) < 1e-10
+    for k in range(2, 21):
+        kk = (rho[k] - phi @ rho[k - 1:0:-1]) / (1 - phi @ rho[1:k])
+        phi = np.concatenate([phi - kk * phi[::-1], [kk]])
+        assert abs(kk - p[k]) < 1e-8
+
+
+def test_pacf_matches_sql_within_relative_tolerance(spark, sf001, duck):
+    got = {(r.station, r.lag): r.pacf for r in plans.pacf(spark, sf001).collect()}
+    cur = duck.execute(plans.PACF_SQL)
+    want = {(r[0], r[1]): r[2] for r in cur.fetchall()}
+    assert got.keys() == want.keys()
+    for key, value in want.items():
+        assert (value is None) == (got[key] is None)
+        if value is not None:
+            assert abs(got[key] - value) <= 1e-5 * max(1.0, abs(value)), key
 
 
 def test_acf_job_is_per_station(spark):
