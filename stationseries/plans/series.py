@@ -4,6 +4,7 @@ clamping, transforming, splitting, diagnostics and scoring."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.vocab import CLOUD_FLAGS, DIRECTION_FLAGS
 from ..operators import diagnostics as diag
@@ -154,9 +155,18 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.forecast_metrics(predictions(spark, data_dir))
 
 
-def fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit metrics on the stand-in pairs (the trained models use fitted values)."""
-    return ev.fit_metrics(predictions(spark, data_dir))
+def fit_metrics(spark: SparkSession, data_dir: str, fitted: bool = False) -> DataFrame:
+    """Training-fit metrics per station. By default they score the stand-in
+    pairs (each day against the value a week earlier), which are exact and
+    solver-free; with ``fitted`` they score each station's seasonal ARIMA
+    in-sample predictions against the filled training values."""
+    if not fitted:
+        return ev.fit_metrics(predictions(spark, data_dir))
+    from . import forecasting
+
+    pairs = forecasting.fitted_values(spark, data_dir).select(
+        "station", "date", "actual", F.col("fitted").alias("predicted"))
+    return ev.fit_metrics(pairs)
 
 
 def error_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

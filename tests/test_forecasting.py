@@ -61,3 +61,10 @@ def test_candidates_fan_out_and_best_is_unique(spark):
     assert sum(r.best for r in rows) == 1
     best = min((r.rmse, r.candidate) for r in rows if r.rmse is not None)
     assert next(r for r in rows if r.best).candidate == best[1]
+
+
+def test_fit_metrics_on_fitted_values(spark, sf001):
+    from stationseries.plans import series
+
+    rows = series.fit_metrics(spark, sf001, fitted=True).collect()
+    assert rows and all(r.n > 0 and r.rmse >= 0 and r.max_abs_error >= r.min_abs_error for r in rows)
