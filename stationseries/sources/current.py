@@ -83,15 +83,18 @@ def upsert(spark: SparkSession, folder: str, updates: DataFrame,
     the driver.
     """
     keyed = updates.withColumn(PART, partition)
-    touched = [r[0] for r in keyed.select(PART).distinct().collect() if r[0] is not None]
-    if not touched:
-        return read_current(spark, folder)
     versions = committed_versions(spark, folder)
     number = versions[-1][0] + 1 if versions else 1
     combined = keyed.drop(PART)
-    existing = read_current(spark, folder, touched)
-    if existing is not None:
-        combined = existing.unionByName(combined)
+    if versions:
+        # Only partitions that hold current rows need merging; on a first load
+        # there are none, so the touched list is not even computed.
+        touched = [r[0] for r in keyed.select(PART).distinct().collect() if r[0] is not None]
+        if not touched:
+            return read_current(spark, folder)
+        existing = read_current(spark, folder, touched)
+        if existing is not None:
+            combined = existing.unionByName(combined)
     target = f"{folder}/v{number:06d}-{new_run_id()}"
     # Rebalancing by the partition column lets adaptive execution write few
     # files for small months and split large ones, instead of one file per
