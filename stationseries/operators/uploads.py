@@ -202,8 +202,9 @@ def available_years(uploads: DataFrame) -> DataFrame:
 def ordered_series(canon: DataFrame) -> DataFrame:
     """Date-ordered °C and °F rows of each station, numbered, with the first
     and last month of the station."""
-    rows = canon.where(F.col("date").isNotNull()).select("station", "date", *ALL_TEMPERATURES)
-    rows = number_rows(rows, ["station"], "date")
+    rows = canon.where(F.col("date").isNotNull()).select("station", "date", "file_name", *ALL_TEMPERATURES)
+    # Rows of one date are numbered by file name, then readings, so reruns agree.
+    rows = number_rows(rows, ["station"], "date", ["file_name", *ALL_TEMPERATURES])
     months = [month_key(F.min("date")).alias("first_month"),
               month_key(F.max("date")).alias("last_month")]
     return with_group_stats(rows, ["station"], months).select(

@@ -212,7 +212,9 @@ LIMIT 100 OFFSET 100000
 
 ORDERED_SERIES_SQL = f"""
 WITH canon AS ({CANONICAL_SQL})
-SELECT station, CAST(row_number() OVER (PARTITION BY station ORDER BY date) AS INTEGER) AS row_no, date,
+SELECT station, CAST(row_number() OVER (PARTITION BY station ORDER BY date, file_name NULLS FIRST,
+    temperature_day NULLS FIRST, temperature_evening NULLS FIRST, temperature_day_fahrenheit NULLS FIRST,
+    temperature_evening_fahrenheit NULLS FIRST) AS INTEGER) AS row_no, date,
   temperature_day, temperature_evening, temperature_day_fahrenheit, temperature_evening_fahrenheit,
   strftime(min(date) OVER (PARTITION BY station), '%Y-%m') AS first_month,
   strftime(max(date) OVER (PARTITION BY station), '%Y-%m') AS last_month

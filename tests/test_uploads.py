@@ -153,3 +153,7 @@ def test_ordered_series_numbers_rows_in_date_order(spark, sf001, duck):
         assert all(a.date <= b.date for a, b in zip(items, items[1:]))
     want = duck.execute(f"SELECT count(*) FROM ({plans.CANONICAL_SQL}) c WHERE date IS NOT NULL").fetchall()[0][0]
     assert len(rows) == want
+
+
+def test_ordered_series_match_sql(spark, sf001, duck):
+    assert_same(plans.ordered_series(spark, sf001), duck, plans.ORDERED_SERIES_SQL)
