@@ -236,7 +236,9 @@ def page_rows(canon: DataFrame, offset: int = 100000, size: int = 100) -> DataFr
              .select(F.col("station").alias("_st"), F.col("date").alias("_dt"), "_d0"))
     chosen = picked.join(F.broadcast(dates), (picked["station"] == dates["_st"])
                          & picked["date"].eqNullSafe(dates["_dt"]))
-    w = Window.partitionBy("station", "date").orderBy("file_name")
+    # Rows equal in the three keys are ordered by their readings, so a page
+    # boundary through them falls the same way on every run.
+    w = Window.partitionBy("station", "date").orderBy("file_name", *CANONICAL_MEASURES, *FAHRENHEIT)
     pos = F.col("_d0") + F.row_number().over(w)
     return (chosen.withColumn("_pos", pos).where((F.col("_pos") > lo) & (F.col("_pos") <= hi))
             .orderBy("_pos").select(*CANONICAL_COLUMNS))

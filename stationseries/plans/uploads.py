@@ -206,7 +206,7 @@ SELECT station, column_name, nulls, rows, 100.0 * nulls / rows AS percent FROM l
 
 PAGE_ROWS_SQL = f"""
 SELECT * FROM ({CANONICAL_SQL}) canon
-ORDER BY station, date NULLS LAST, file_name
+ORDER BY station, date NULLS LAST, file_name, {", ".join(f"{c} NULLS FIRST" for c in CANONICAL_MEASURES + FAHRENHEIT)}
 LIMIT 100 OFFSET 100000
 """
 
