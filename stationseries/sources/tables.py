@@ -59,13 +59,18 @@ def read_encoded_csv(spark: SparkSession, path: str, station: str | None = None)
     return df.select(st.alias("station"), name.alias("file_name"), *df.columns)
 
 
+# Marks a missing value in written CSV files, so that it stays apart from an
+# empty text (written as "").
+CSV_NULL = "\\N"
+
+
 def write_observations(df: DataFrame, path: str) -> None:
     """Write ENCODED rows as headed UTF-8 CSV, one folder per station and
-    uploaded file; empty text is written quoted, missing readings as empty."""
+    uploaded file; empty text is written quoted, missing values as \\N."""
     cols = ["station", "file_name", "obs_date", *ENCODED_MEASURES]
     (df.select(*cols).repartition("station", "file_name")
      .write.mode("errorifexists").option("header", True).option("encoding", "UTF-8")
-     .partitionBy("station", "file_name").csv(path))
+     .option("nullValue", CSV_NULL).partitionBy("station", "file_name").csv(path))
 
 
 def read_observations(spark: SparkSession, path: str) -> DataFrame:
@@ -76,5 +81,5 @@ def read_observations(spark: SparkSession, path: str) -> DataFrame:
     for key in ("station", "file_name"):
         schema = schema.add(key, T.StringType())
     df = (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8")
-          .option("enforceSchema", True).option("basePath", path).csv(path))
+          .option("enforceSchema", True).option("nullValue", CSV_NULL).option("basePath", path).csv(path))
     return df.select("station", "file_name", *encoded_schema(with_keys=False).names)
