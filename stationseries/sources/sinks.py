@@ -45,10 +45,13 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
-              quote_all: bool = False) -> None:
-    """Write headed UTF-8 CSV files."""
+              quote_all: bool = False, null_value: str | None = None) -> None:
+    """Write headed UTF-8 CSV files; ``null_value`` marks missing values so
+    that they stay apart from empty text."""
     writer = (df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8")
               .option("quoteAll", quote_all))
+    if null_value is not None:
+        writer = writer.option("nullValue", null_value)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

@@ -110,3 +110,12 @@ def test_week_files_are_named_by_label(spark, sf001):
     path = next(f for f in files if f.endswith(f"{one.label}.csv") and f"station={one.station}" in f)
     with open(path, encoding="utf-8") as handle:
         assert len(handle.read().strip().splitlines()) == one.rows + 1
+
+
+def test_annotation_keeps_empty_dates(spark, tmp_path):
+    df = _uploads(spark, [("A", "a_1.csv", "", 1.0, 1), ("A", "a_1.csv", "bad", 2.0, 0)])
+    notes = ops.annotations(df)
+    path = str(tmp_path / "notes")
+    plans.write_annotations(notes, path)
+    back = {r["Параметр"]: r["Значение"] for r in plans.read_annotations(spark, path).collect()}
+    assert back["Начальная дата"] == "" and back["Конечная дата"] == ""
