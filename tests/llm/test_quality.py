@@ -1,0 +1,46 @@
+"""The quality filter against a plain recount, on small rows made up for the tests."""
+
+from __future__ import annotations
+
+import re
+from collections import Counter
+
+from stationseries.llm import quality
+
+GOOD = " ".join(f"word{i} and thing{i * 7 % 83}." for i in range(60))
+TEXTS = [None, "", " \n\t ", "one", "a b c a b c", GOOD, GOOD, "the line\nthe line\n\nthe line", "x\x0by\fz  é  q",
+         " ".join(f"W{i}###" for i in range(90)), "la la la la " * 40, " ".join(f"tok{i % 997}" for i in range(30_000))]
+
+
+def recount(text):
+    text = text or ""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+    often = Counter(windows)
+    repeated = {i + k for i, w in enumerate(windows) if often[w] > 1 for k in range(3)}
+    lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+    return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)),
+            len(repeated))
+
+
+def table(spark, texts):
+    return spark.createDataFrame([(i, t, "kept as it is") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, n_words string")
+
+
+def test_measures_equal_a_recount(spark):
+    got = quality.measure(table(spark, TEXTS)).select("row.doc_id", *quality.MEASURES[:5]).collect()
+    assert {r[0]: tuple(r[1:]) for r in got} == {i: recount(t) for i, t in enumerate(TEXTS)}
+
+
+def test_symbol_soup_goes_and_prose_stays_with_its_columns(spark):
+    prose = [GOOD.replace("word", f"w{i}x") for i in range(40)]
+    soup = [" ".join(f"v{i}x{k}###" for k in range(80)) for i in range(4)]
+    docs = table(spark, [*prose, *soup, prose[0], None])
+    kept = quality.keep_good(docs)
+    assert kept.schema == docs.schema
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(40), 44]
+
+
+def test_empty_table(spark):
+    assert quality.keep_good(spark.createDataFrame([], "doc_id long, text string")).count() == 0
