@@ -9,14 +9,23 @@ column always holds whole documents.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..session import ship_package
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_SEED = 20_011
 
+# Rows of a slice at most, so that a row number fits in 16 bits.
+MOST_ROWS = 60_000
+
 # Separators of the two word classes: ASCII white space, and every ASCII
 # character that is not a letter or digit.
 SPACE = bytes([0x20, *range(0x09, 0x0E)])
@@ -66,7 +75,7 @@ def column_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
     return raw[at[0]:at[-1]], at - at[0]
 
 
-def slices(batch: pa.RecordBatch, text: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: str = "text", size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with about ``size`` bytes of text each and whole rows."""
     if batch.num_rows == 0:
         return
@@ -74,7 +83,7 @@ def slices(batch: pa.RecordBatch, text: str = "text", size: int = 4 << 20) -> It
     first = 0
     while first < batch.num_rows:
         last = int(np.searchsorted(at, at[first] + size, side="right")) - 1
-        last = min(max(last, first + 1), batch.num_rows)
+        last = min(max(last, first + 1), first + MOST_ROWS, batch.num_rows)
         yield batch.slice(first, last - first)
         first = last
 
@@ -143,3 +152,22 @@ def byte_windows(data: np.ndarray, size: int) -> np.ndarray:
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_byte_codes()[data] * powers(len(data)), out=total[1:])
     return mix((total[size:] - total[:count]) * powers(count, True))
+
+
+def annotate(docs: DataFrame, compute: Callable[[pa.Array], list[pa.Array]], schema: str,
+             text: str = "text", size: int = 1 << 20) -> DataFrame:
+    """``docs`` as a struct column ``row``, and the columns that ``compute``
+    returns for slices of about ``size`` bytes of the texts."""
+    fields = T.StructType.fromDDL(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column("row")
+            both = pa.RecordBatch.from_arrays([rows, pc.struct_field(rows, text)], ["row", "text"])
+            for part in slices(both, size=size):
+                yield pa.RecordBatch.from_arrays([part.column("row"), *compute(part.column("text"))],
+                                                 ["row", *fields.names])
+
+    ship_package(docs.sparkSession)
+    packed = docs.select(F.struct("*").alias("row"))
+    return packed.mapInArrow(run, T.StructType([*packed.schema.fields, *fields.fields]))

@@ -145,7 +145,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text passes, with their columns unchanged."""
-    measured = measure(docs)
+    """The rows of ``docs`` whose text passes, with their columns unchanged.
+
+    The measures pass through ``inline``, which the optimiser does not move
+    filters across; it would otherwise repeat each measure in every rule.
+    """
+    measured = measure(docs).select("row", F.inline(F.array(F.struct(*MEASURES))))
     model = learn(measured)
     return judge(measured, model).filter("kept").select("row.*")
