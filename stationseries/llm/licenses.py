@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .packed import PUNCTUATION, Words, annotate
+from .packed import PUNCTUATION, Words, annotate, tally
 from .storage import read_documents
 
 # Phrases that name a license by themselves, and their labels.
@@ -74,18 +74,12 @@ def _hashes(texts: list[str]) -> list[np.ndarray]:
 def count_words(docs: DataFrame, vocabulary: np.ndarray, text: str = "text") -> np.ndarray:
     """How many of all words are each word of the sorted ``vocabulary``."""
 
-    def count(column: pa.Array) -> list[pa.Array]:
+    def count(column: pa.Array) -> np.ndarray:
         words = Words(column, PUNCTUATION, lower=True)
         at = np.minimum(np.searchsorted(vocabulary, words.hashes), len(vocabulary) - 1)
-        total = np.bincount(at[vocabulary[at] == words.hashes], minlength=len(vocabulary))
-        return [pa.array([total] + [None] * (len(column) - 1), pa.list_(pa.int64()))]
-
-    found = annotate(docs.select(text), count, "counts array<long>", text)
-    rows = found.select(F.posexplode("counts").alias("word", "n")).groupBy("word").agg(F.sum("n").alias("n")).collect()
-    total = np.zeros(len(vocabulary), np.int64)
-    for row in rows:
-        total[row.word] = row.n
-    return total
+        return np.bincount(at[vocabulary[at] == words.hashes], minlength=len(vocabulary))
+
+    return tally(docs, count, len(vocabulary), text)
 
 
 def order_templates(docs: DataFrame, templates: dict[str, str], text: str = "text") -> Templates:

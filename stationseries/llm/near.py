@@ -4,13 +4,16 @@ A shingle is a run of five words (a shorter text is one shingle); its weight
 is how often the text holds it times its rarity in the corpus, scaled to 1 to
 2. Improved consistent weighted sampling draws shingles so that two texts
 draw the same one with a probability equal to their weighted Jaccard
-similarity. Texts that agree in all draws of some band are compared by their
-whole shingle sets, and links of similarity 0.8 or more form the groups.
+similarity. The draws are dealt to bands, and texts that agree in all draws of
+two bands are compared by their whole shingle sets; links of similarity 0.8 or
+more form the groups. Two texts of similarity 0.8 agree in two of the 14 bands
+with a probability of 0.999, texts that share a mere passage hardly ever.
 
-The members of a band are never compared all with all. They are compared with
-one of them, chosen by hash; those that match leave the band with it, and the
-rest go on among themselves, until few enough are left to pair up. A text
-that is found nowhere similar stays alone.
+The members of a pair of bands are not simply compared all with all. They are first
+compared with one of them, chosen by hash, what did not match with up to four
+others, and the rest with up to sixteen. The links so far give groups, and only members of different groups in
+one pair of bands are then compared with each other, which finds every missing link
+between groups. A text that is found nowhere similar stays alone.
 
 Equal texts are one group from the start. A null text is a group of its own;
 blank texts that are equal form a group. Repeated rows with one id get one
@@ -19,23 +22,24 @@ result row each.
 
 from __future__ import annotations
 
-from functools import reduce
+import functools
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import task_count
 from .components import components
-from .packed import PUNCTUATION, Words, annotate, mix, powers
+from .packed import PUNCTUATION, Words, annotate, mix, powers, tally
 from .storage import read_documents, save
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BANDS, DRAWS = 12, 3
+BANDS, DRAWS = 14, 3
+TURNS = 3
 CELLS = 1 << 16  # of the table of shingle frequencies
 POOL = 1 << 16   # of random draws
-FEW = 16
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,36 +62,36 @@ def rarity(docs: DataFrame, text: str = "text") -> np.ndarray:
     """A weight from 1 (in every text) to 2 (in none) for each hash cell of
     shingles. The table has a fixed size; shingles that share a cell share a weight."""
 
-    def count(column: pa.Array) -> list[pa.Array]:
+    def count(column: pa.Array) -> np.ndarray:
         doc, shingle, _ = shingles(column)
         cell = np.unique(doc * CELLS + (shingle & np.uint64(CELLS - 1)).astype(np.int64)) % CELLS
-        kinds, n = np.unique(cell, return_counts=True)
-        empty = [None] * (len(column) - 1)
-        return [pa.array([x, *empty], pa.list_(pa.int32())) for x in (kinds, n)]
-
-    found = annotate(docs.select(text), count, "cells array<int>, n array<int>", text, size=8 << 20)
-    rows = (found.select(F.inline(F.arrays_zip("cells", "n"))).groupBy("cells").agg(F.sum("n").alias("n")).toArrow())
-    total = np.zeros(CELLS)
-    total[rows.column("cells").to_numpy()] = rows.column("n").to_numpy()
+        return np.bincount(cell, minlength=CELLS)
+
     n = docs.count() + 1
-    return (2 - np.log(total + 1) / np.log(n + 1)).astype(np.float32)
+    return (2 - np.log(tally(docs, count, CELLS, text) + 1) / np.log(n + 1)).astype(np.float32)
+
+
+@functools.lru_cache(maxsize=64)
+def pool(draw: int) -> tuple[np.uint64, np.ndarray, np.ndarray, np.ndarray]:
+    """The random numbers of one draw: a hash factor, and for each of its
+    values the step, level and shift of the consistent sampling."""
+    rng = np.random.default_rng(draw)
+    return (np.uint64(rng.integers(1 << 62) * 2 + 1), rng.gamma(2, 1, POOL).astype(np.float32),
+            np.log(rng.gamma(2, 1, POOL)).astype(np.float32), rng.random(POOL, np.float32))
 
 
 def draws(column: pa.Array, weights: np.ndarray, bands: int = BANDS, size: int = DRAWS) -> list[pa.Array]:
     """One hash a band of the shingles drawn from each text; none for texts without words."""
-    rng = np.random.default_rng(11)
     doc, shingle, count = shingles(column)
     first = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]])) if len(doc) else doc
     which = np.cumsum(np.concatenate([[0], doc[1:] != doc[:-1]])) if len(doc) else doc
     weight = np.log(count * weights[(shingle & np.uint64(CELLS - 1)).astype(np.int64)]).astype(np.float32)
     out = np.zeros((len(first), bands), np.uint64)
     for k in range(bands * size):
-        step = rng.gamma(2, 1, POOL).astype(np.float32)
-        level = np.log(rng.gamma(2, 1, POOL)).astype(np.float32)
-        shift = rng.random(POOL, np.float32)
-        at = ((shingle * np.uint64(rng.integers(1 << 62) * 2 + 1)) >> np.uint64(48)).astype(np.int64)
         if not len(doc):
             break
+        factor, step, level, shift = pool(k)
+        at = ((shingle * factor) >> np.uint64(48)).astype(np.int64)
         step, shift = step[at], shift[at]
         height = np.floor(weight / step + shift)
         value = level[at] - step * (height - shift + 1)
@@ -100,16 +104,15 @@ def draws(column: pa.Array, weights: np.ndarray, bands: int = BANDS, size: int =
 
 
 def similarity(one: np.ndarray, other: np.ndarray, weights: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two sorted lists of shingles (repeats
-    count), or the plain one where it is higher: a large group of copies makes
-    its own shingles common, which must not drive it apart."""
-    (a, n), (b, m) = (np.unique(x, return_counts=True) for x in (one, other))
-    _, i, k = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    both, all_ = np.minimum(n[i], m[k]), np.ones(2)
-    wa, wb = weights[a & (CELLS - 1)], weights[b & (CELLS - 1)]
-    shared = np.array([both.sum(), (both * wa[i]).sum()])
-    all_ = np.array([n.sum() + m.sum(), (n * wa).sum() + (m * wb).sum()]) - shared
-    return float((shared / np.maximum(all_, 1e-9)).max())
+    """Weighted Jaccard similarity of two sets of shingles, or the plain one
+    where it is higher: a large group of copies makes its own shingles common,
+    which must not drive it apart."""
+    every = np.concatenate([one, other])
+    every.sort()
+    both = every[1:][every[1:] == every[:-1]]
+    weight = weights[both & (CELLS - 1)].sum()
+    return float(max(len(both) / max(1, len(every) - len(both)),
+                     weight / max(1e-9, weights[every & (CELLS - 1)].sum() - weight)))
 
 
 def compare(pairs: DataFrame, sets: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -126,32 +129,45 @@ def compare(pairs: DataFrame, sets: DataFrame, weights: np.ndarray) -> DataFrame
     def side(name: str, column: str) -> DataFrame:
         return sets.select(F.col("id").alias(name), F.col("shingles").alias(column))
 
-    return (pairs.join(side("a", "one"), "a").join(side("b", "other"), "b")
+    spread = task_count(pairs.sparkSession)
+    return (pairs.join(side("a", "one"), "a").join(side("b", "other"), "b").repartition(spread, "a", "b")
             .mapInArrow(run, "a long, b long, similarity double"))
 
 
 def linked(members: DataFrame, sets: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
-    """All links that hold the members (band, id) of each band together."""
-    links, rounds = [], 0
-    while True:
-        order = F.struct(F.xxhash64("id", "band", F.lit(rounds)).alias("order"), F.col("id"))
-        sizes = members.groupBy("band").agg(F.count("*").alias("n"), F.min(order)["id"].alias("lead"))
-        sizes = save(sizes.filter("n > 1"), "bands")
-        few = (members.join(sizes.filter(F.col("n") <= FEW), "band").groupBy("band")
-               .agg(F.sort_array(F.collect_list("id")).alias("ids"))
-               .select("ids", F.posexplode("ids").alias("k", "a"))
-               .select("a", F.explode(F.slice("ids", F.col("k") + 2, F.lit(FEW))).alias("b")))
-        many = members.join(sizes.filter(F.col("n") > FEW).select("band", "lead"), "band")
-        stars = many.filter("id != lead").select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b"))
-        found = save(compare(few.union(stars).distinct(), sets, weights).filter(F.col("similarity") >= least), "pairs")
-        links.append(found)
-        if sizes.filter(F.col("n") > FEW).isEmpty():
-            return reduce(DataFrame.union, links)
-        done = found.select("a", "b", F.lit(True).alias("done"))
-        members = save(many.filter("id != lead").withColumn("a", F.least("id", "lead"))
-                       .withColumn("b", F.greatest("id", "lead")).join(done, ["a", "b"], "left_anti")
-                       .select("band", "id"), "members")
-        rounds += 1
+    """Groups (node, root) of the members (band, id) that similar texts hold together."""
+
+    def check(pairs: DataFrame) -> DataFrame:
+        found = compare(pairs.distinct(), sets, weights).filter(F.col("similarity") >= least)
+        return save(found.select("a", "b"), "pairs")
+
+    def pairs(df: DataFrame, one: str, other: str) -> DataFrame:
+        return df.select("band", "id", F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+
+    links, left = [], members
+    for turn in range(TURNS):
+        hashed = F.xxhash64("id", F.lit(turn))
+        leads = (left.groupBy("band", F.pmod(hashed, F.lit(4 ** turn)).alias("part"))
+                 .agg(F.min(F.struct(hashed.alias("order"), "id"))["id"].alias("lead")))
+        stars = pairs(left.join(leads, "band").filter("id != lead"), "id", "lead")
+        links.append(check(stars.select("a", "b")))
+        done = save(stars.join(links[-1], ["a", "b"], "left_semi").select("band", "id").distinct(), "matched")
+        left = save(left.join(done, ["band", "id"], "left_anti"), "members")
+    links = functools.reduce(DataFrame.union, links)
+    roots = components(links)
+    grouped = members.join(roots, F.col("id") == F.col("node"), "left").select(
+        "band", "id", F.coalesce("root", "id").alias("root"))
+    counts = grouped.groupBy("band", "root").agg(F.count("*").alias("n"))
+    largest = counts.groupBy("band").agg(F.count("*").alias("groups"), F.max_by("root", F.struct("n", "root")).alias("main"))
+    mixed = save(grouped.join(largest.filter("groups > 1"), "band").select("band", "id", "root", "main"), "mixed")
+    others = mixed.filter("root != main").select("band", F.col("id").alias("other"), F.col("root").alias("its_root"))
+    across = mixed.join(others, "band").filter("root != its_root AND (root = main OR id < other)")
+    return components(links.union(check(pairs(across, "id", "other").select("a", "b"))))
+
+
+def shared(members: DataFrame) -> DataFrame:
+    """The members whose band holds another one."""
+    return members.join(members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band"), "band")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
@@ -167,20 +183,24 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
                  .agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "texts")
     members = texts.select("id", F.posexplode("bands").alias("k", "draw")).select(
         F.xxhash64("k", "draw").alias("band"), "id")
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
-    members = save(members.join(shared, "band"), "members")
+    agreed = (shared(members).groupBy("id").agg(F.sort_array(F.collect_set("band")).alias("bands"))
+              .select("id", "bands", F.posexplode("bands").alias("k", "one"))
+              .select("id", "one", F.explode(F.slice("bands", F.col("k") + 2, F.lit(BANDS))).alias("other")))
+    members = save(shared(agreed.select(F.xxhash64("one", "other").alias("band"), "id")), "members")
     wanted = members.select("id").distinct()
 
     def listed(column: pa.Array) -> list[pa.Array]:
         doc, shingle, count = shingles(column)
         cut = np.searchsorted(doc, np.arange(len(column) + 1))
-        low = shingle.astype(np.uint32)
-        return [pa.array([np.sort(np.repeat(low[a:b], count[a:b])).tobytes() for a, b in zip(cut[:-1], cut[1:])],
-                         pa.binary())]
+        # The second and later ones of a shingle count as shingles of their own.
+        again = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        low = (np.repeat(shingle, count) + (again << 16).astype(np.uint64)).astype(np.uint32)
+        cut = np.concatenate([[0], np.cumsum(count)])[cut]
+        return [pa.array([low[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:])], pa.binary())]
 
     sets = save(annotate(docs.join(wanted, "id", "left_semi"), listed, "shingles binary")
                 .select("row.id", "shingles").dropDuplicates(["id"]), "sets")
-    groups = components(linked(members, sets, weights, least).select("a", "b"))
+    groups = linked(members, sets, weights, least)
     roots = texts.join(groups, F.col("id") == F.col("node"), "left").select(
         "copy", F.coalesce("root", "id").alias("root"))
     return drawn.select("id", "copy").join(roots, "copy", "left").select(

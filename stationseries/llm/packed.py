@@ -75,7 +75,7 @@ def column_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
     return raw[at[0]:at[-1]], at - at[0]
 
 
-def slices(batch: pa.RecordBatch, text: str = "text", size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: str = "text", size: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with about ``size`` bytes of text each and whole rows."""
     if batch.num_rows == 0:
         return
@@ -155,7 +155,7 @@ def byte_windows(data: np.ndarray, size: int) -> np.ndarray:
 
 
 def annotate(docs: DataFrame, compute: Callable[[pa.Array], list[pa.Array]], schema: str,
-             text: str = "text", size: int = 1 << 20) -> DataFrame:
+             text: str = "text", size: int = 1 << 19) -> DataFrame:
     """``docs`` as a struct column ``row``, and the columns that ``compute``
     returns for slices of about ``size`` bytes of the texts."""
     fields = T.StructType.fromDDL(schema)
@@ -171,3 +171,23 @@ def annotate(docs: DataFrame, compute: Callable[[pa.Array], list[pa.Array]], sch
     ship_package(docs.sparkSession)
     packed = docs.select(F.struct("*").alias("row"))
     return packed.mapInArrow(run, T.StructType([*packed.schema.fields, *fields.fields]))
+
+
+def tally(docs: DataFrame, count: Callable[[pa.Array], np.ndarray], cells: int, text: str = "text") -> np.ndarray:
+    """The sum, over all texts, of the ``cells`` numbers that ``count`` returns
+    for a slice. Each task adds up its own first."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(cells, np.int64)
+        for batch in batches:
+            for part in slices(batch, text):
+                total += count(part.column(text))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["cell", "n"])
+
+    ship_package(docs.sparkSession)
+    rows = (docs.select(text).mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+            .toArrow())
+    total = np.zeros(cells, np.int64)
+    total[rows.column("cell").to_numpy()] = rows.column("n").to_numpy()
+    return total
