@@ -47,7 +47,7 @@ def count_words(train: DataFrame) -> DataFrame:
         return [pa.array([x, *empty], pa.list_(kind)) for x, kind in
                 ((word.view(np.int64), pa.int64()), (length[at], pa.int32()), (n, pa.int64()))]
 
-    found = annotate(train.select("text"), count, "word array<long>, length array<int>, n array<long>", size=16 << 20)
+    found = annotate(train.select("text"), count, "word array<long>, length array<int>, n array<long>", size=2 << 20)
     rows = found.select(F.inline(F.arrays_zip("word", "length", "n")))
     return save(rows.groupBy("word").agg(F.first("length").alias("length"), F.sum("n").alias("n")), "words")
 

@@ -66,8 +66,7 @@ def cut(batch_text: pa.Array, spans: list, copies: list) -> list[pa.Array]:
 def remove_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, n_words, n_removed, and the ``kept`` words joined by spaces."""
     firsts, docs = distinct_texts(docs, key, text)
-    unique = docs.join(firsts.filter("id != first_id").select("id"), "id", "left_anti")
-    paths = save(compact(repeated_places(unique, edges).filter("id > first_id")), "paths")
+    paths = save(compact(repeated_places(docs, edges).filter("id > first_id")), "paths")
     marked = (docs.join(firsts, "id", "left").join(spans_of(paths), "id", "left")
               .select("id", "text", "spans", (F.col("id") != F.col("first_id")).alias("copy")))
 

@@ -19,9 +19,32 @@ FLUSH = 1 << 20          # places that a task gathers before it sends them
 PLACE = "id long, place long, first_id long, first_place long"
 
 
+def pack(values: np.ndarray, width: int = 8) -> bytes:
+    """The low ``width`` bytes of each value, all first bytes first: bytes that
+    hardly change then stand together and compress well."""
+    return np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
+
+
+def unpack(parts: list[bytes], width: int = 8) -> np.ndarray:
+    out = np.zeros((sum(map(len, parts)) // width, 8), np.uint8)
+    at = 0
+    for part in parts:
+        count = len(part) // width
+        out[at:at + count, :width] = np.frombuffer(part, np.uint8).reshape(width, count).T
+        at += count
+    return out.view(np.uint64).ravel()
+
+
+def smallest_of_equal(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Only the row with the smallest id of those with equal texts."""
+    _, text = np.unique(batch.column("text").dictionary_encode().indices.to_numpy(), return_inverse=True)
+    order = np.lexsort([batch.column("id").to_numpy(), text])
+    return batch.take(pa.array(np.sort(order[np.unique(text[order], return_index=True)[1]])))
+
+
 def distinct_texts(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame]:
-    """``docs`` as (row_no, id, text, first_id), where ``first_id`` is the
-    smallest id with the same text; and one row (id, text) for each text."""
+    """(id, first_id), where ``first_id`` is the smallest id with the same text;
+    and ``docs`` as (id, text), with null texts empty."""
     docs = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     copies = save(docs.select("id", F.md5("text").alias("copy")), "copies")
     first = copies.groupBy("copy").agg(F.min("id").alias("first_id"))
@@ -35,6 +58,7 @@ def repeated_places(texts: DataFrame, places: Callable[[pa.Array], tuple[np.ndar
 
     ``places`` gives row, place and hash for a slice of texts. They travel as
     packed arrays, a few million to a bucket, and each bucket is sorted once.
+    Of equal texts that a task meets together, only the first sends its places.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(task_count(texts.sparkSession), size // BUCKET_BYTES + 1)
@@ -48,13 +72,13 @@ def repeated_places(texts: DataFrame, places: Callable[[pa.Array], tuple[np.ndar
             order = np.argsort(bucket, kind="stable")
             used, first = np.unique(bucket[order], return_index=True)
             cuts = [*first, len(order)]
-            columns = [[x[order[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-                       for x in (hashes, ids, at.astype(np.uint32))]
+            columns = [[pack(x[order[a:b]], width) for a, b in zip(cuts[:-1], cuts[1:])]
+                       for x, width in ((hashes // np.uint64(buckets), 7), (ids, 8), (at, 5))]
             yield pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(c, pa.binary()) for c in columns]],
                                              ["bucket", "hashes", "ids", "places"])
 
         for batch in batches:
-            for part in slices(batch, size=1 << 19):
+            for part in slices(smallest_of_equal(batch), size=1 << 19):
                 row, at, hashes = places(part.column("text"))
                 held.append((part.column("id").to_numpy()[row], at, hashes))
                 count += len(at)
@@ -65,8 +89,9 @@ def repeated_places(texts: DataFrame, places: Callable[[pa.Array], tuple[np.ndar
             yield from flush()
 
     def match(table: pa.Table) -> pa.Table:
-        hashes, ids, at = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
-                           for c, kind in (("hashes", np.uint64), ("ids", np.int64), ("places", np.uint32)))
+        hashes, ids, at = (unpack(table.column(c).to_pylist(), width) for c, width in
+                           (("hashes", 7), ("ids", 8), ("places", 5)))
+        ids = ids.view(np.int64)
         order = np.argsort(hashes, kind="stable")
         same = hashes[order][1:] == hashes[order][:-1]
         order = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]

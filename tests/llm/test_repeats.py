@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from stationseries.llm import passages
+from stationseries.llm import passages, suffixes
 
 
 def documents():
@@ -46,3 +46,30 @@ def test_repeated_passages(spark):
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in passages.remove_passages(table).collect()}
     assert got == want
     assert passages.remove_passages(table.limit(0)).count() == 0
+
+
+def test_repeated_bytes(spark):
+    rows = documents()
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    units = {i: (t or "").encode() for i, t in rows}
+    gone = covered(units, 50)
+    want = {i: (len(own), sum(gone[i]), sum(g and not before for g, before in zip(gone[i], [False, *gone[i]])),
+                bytes(b for b, g in zip(own, gone[i]) if not g)) for i, own in units.items()}
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in suffixes.remove_repeats(table).collect()}
+    assert got == want
+    assert suffixes.remove_repeats(table.limit(0)).count() == 0
+
+
+def test_merge_sorts_and_counts_shared_bytes():
+    rng = random.Random(6)
+    runs = [sorted(bytes(rng.choice(b"ab") for _ in range(rng.randrange(9))) for _ in range(rng.randrange(1, 30))) for _ in range(5)]
+    coded = []
+    for run in runs:
+        shared = [0, *[suffixes.shared_bytes(a, b) for a, b in zip(run[:-1], run[1:])]]
+        coded.append(iter([(n, x[n:]) for n, x in zip(shared, run)]))
+    at, got = [0] * 5, []
+    for run, known in suffixes.merge(coded):
+        got.append(runs[run][at[run]])
+        assert known == (suffixes.shared_bytes(*got[-2:]) if len(got) > 1 else 0)
+        at[run] += 1
+    assert got == sorted(x for run in runs for x in run)
