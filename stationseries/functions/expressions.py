@@ -46,6 +46,12 @@ def last_token(c: Column) -> Column:
     return F.regexp_extract(F.coalesce(c, F.lit("")), f"({NON_WS}+){WS}*$", 1)
 
 
+def plain_number(c: Column) -> Column:
+    """The number that a text spells in digits; null for any other text, such
+    as ``5d`` or ``NaN``, which a cast would take."""
+    return F.when(c.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), c.try_cast("double"))
+
+
 def parse_temperature(c: Column | str) -> Column:
     """RAW temperature text to °C: '+' dropped, U+2212 read as '-', the word
     for unknown read as 0; anything that is still not a number gives 0."""
@@ -53,20 +59,20 @@ def parse_temperature(c: Column | str) -> Column:
     text = F.replace(F.replace(F.replace(c, F.lit("+"), F.lit("")),
                                F.lit(UNICODE_MINUS), F.lit("-")),
                      F.lit(UNKNOWN), F.lit("0"))
-    return F.coalesce(text.try_cast("double"), F.lit(0.0))
+    return F.coalesce(plain_number(text), F.lit(0.0))
 
 
 def parse_pressure(c: Column | str) -> Column:
     """RAW pressure text to a number; anything unparsable gives 0."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(c.try_cast("double"), F.lit(0.0))
+    return F.coalesce(plain_number(c), F.lit(0.0))
 
 
 def parse_wind_speed(c: Column | str) -> Column:
     """Speed in m/s from RAW wind text such as 'СЗ 3м/с': the last token
     without the unit when the text holds the unit, else 0."""
     c = F.col(c) if isinstance(c, str) else c
-    value = F.replace(last_token(c), F.lit(WIND_UNIT), F.lit("")).try_cast("double")
+    value = plain_number(F.replace(last_token(c), F.lit(WIND_UNIT), F.lit("")))
     return F.when(F.coalesce(c, F.lit("")).contains(WIND_UNIT),
                   F.coalesce(value, F.lit(0.0))).otherwise(F.lit(0.0))
 

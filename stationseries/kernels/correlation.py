@@ -21,7 +21,7 @@ def autocovariance_sums(x: np.ndarray, nlags: int) -> np.ndarray:
 def acf(x: np.ndarray, nlags: int) -> np.ndarray | None:
     """r(k) for k = 0..nlags, or None for a constant series."""
     s = autocovariance_sums(np.asarray(x, dtype=float), nlags)
-    if len(x) == 0 or not s[0] > 0:
+    if len(x) == 0 or not np.ptp(x) > 0:
         return None
     r = s / s[0]
     r[0] = 1.0
@@ -38,7 +38,7 @@ def pacf_yule_walker(x: np.ndarray, nlags: int) -> np.ndarray | None:
     x = np.asarray(x, dtype=float)
     n = len(x)
     s = autocovariance_sums(x, nlags)
-    if n == 0 or not s[0] > 0:
+    if n == 0 or not np.ptp(x) > 0:
         return None
     c = s / (n - np.arange(nlags + 1))
     out = np.empty(nlags + 1)

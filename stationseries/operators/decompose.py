@@ -154,7 +154,8 @@ def adf_test(dense: DataFrame) -> DataFrame:
     values = ser.interpolate_time(dense.select("station", "date", "value")).where(F.col("value").isNotNull())
     tests = per_station(values, _adf_kernel, ADF_SCHEMA)
     slopes = linear_trend(values).select("station", "slope")
-    return tests.join(slopes, "station", "left")
+    slope = F.when(F.col("status") == "ok", F.col("slope")).alias("slope")
+    return tests.join(slopes, "station", "left").select(*tests.columns, slope)
 
 
 SPLINE_SCHEMA = T.StructType([T.StructField("station", T.StringType()), T.StructField("date", T.DateType()),

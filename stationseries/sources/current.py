@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from .sinks import new_run_id, shared_root
 
-_VERSION = re.compile(r"^v(\d{6})-")
+_VERSION = re.compile(r"^v(\d{6,})-")
 PART = "_part"
 
 

@@ -40,10 +40,11 @@ def _root(spark: SparkSession, name: str, data_dir: str) -> str:
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """A stored table as a file stream, with the schema of the stored files."""
+    """A stored table (one file or a folder of files) as a file stream, with the
+    schema of the stored files."""
     schema = spark.read.parquet(table_path(data_dir, table)).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(data_dir))
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+            .parquet(f"{data_dir.rstrip('/')}/{table}*.parquet"))
 
 
 def _run(writer, available_now: bool):

@@ -157,3 +157,11 @@ def test_factored_inverse_equals_direct_recursion():
         params = rng.uniform(-0.5, 0.5, size=order.n_params)
         ar, ma = sarima.polynomials(params, order)
         assert np.allclose(sarima.innovations(w, ar, ma), sarima._css_residuals(params, w, order))
+
+
+def test_constant_series_has_no_correlations():
+    from stationseries.kernels.correlation import acf, pacf_yule_walker
+
+    values = np.full(30, 20.1)
+    assert acf(values, 5) is None
+    assert pacf_yule_walker(values, 5) is None

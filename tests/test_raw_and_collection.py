@@ -177,3 +177,11 @@ def test_append_keeps_every_row(spark, sf001):
     pages = collection.page_raw_table(spark, sf001).count()
     counts = {r.source: r["count"] for r in both.groupBy("source").count().collect()}
     assert counts == {"export": exports, "page": pages}
+
+
+def test_only_plain_numbers_are_read(spark):
+    from stationseries.functions.expressions import parse_pressure, parse_temperature, parse_wind_speed
+
+    df = spark.createDataFrame([("5d", "NaN", "С 5dм/с"), ("+5.5", " 760 ", "С 3м/с")], "t string, p string, w string")
+    got = df.select(parse_temperature("t"), parse_pressure("p"), parse_wind_speed("w")).collect()
+    assert [tuple(r) for r in got] == [(0.0, 0.0, 0.0), (5.5, 760.0, 3.0)]

@@ -56,3 +56,15 @@ def test_streams_resume_without_losing_or_repeating(spark, sf001, tmp_path):
     _same(encoded, raw_ops.encode_raw(whole_raw))
     _same(jobs.stream_latest_observations(spark, folder), raw_ops.latest_observations(whole_raw))
     _same(jobs.stream_page_ingest(spark, folder), collection.page_raw_table(spark, sf001))
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
+    from stationseries.streaming.jobs import read_stream
+
+    table = spark.read.parquet(f"{sf001}/raw_observations.parquet")
+    table.repartition(3).write.parquet(str(tmp_path / "data" / "raw_observations.parquet"))
+    stream = read_stream(spark, str(tmp_path / "data"), "raw_observations")
+    query = (stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "state"))
+             .trigger(availableNow=True).start(str(tmp_path / "out")))
+    query.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == table.count()
