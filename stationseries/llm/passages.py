@@ -1,8 +1,8 @@
 """Removal of long repeated passages through a De Bruijn graph of words.
 
 Every run of 13 words is an edge of the graph, known by its hash. Edges that
-several documents hold keep their source coordinates: the first document and
-place that have them. Along a document, edges whose source coordinates follow
+several documents hold keep their source coordinates: an earlier document and
+the place there that has them. Along a document, edges whose source coordinates follow
 one another form a path without branches and are compacted to one row;
 adjacent paths join to the span of words that earlier documents already have.
 Those words are removed from the later document.
@@ -37,11 +37,12 @@ def compact(places: DataFrame) -> DataFrame:
     """Paths (id, start, end, first_id, first_place) of edges whose places and
     source coordinates both follow one another; ``end`` is after the last word."""
     order = W.partitionBy("id").orderBy("place")
-    follows = ((F.lag("place").over(order) == F.col("place") - 1) & (F.lag("first_id").over(order) == F.col("first_id"))
-               & (F.lag("first_place").over(order) == F.col("first_place") - 1))
+    follows = ((F.lag(F.col("place") + F.col("length")).over(order) == F.col("place"))
+               & (F.lag("first_id").over(order) == F.col("first_id"))
+               & (F.lag(F.col("first_place") + F.col("length")).over(order) == F.col("first_place")))
     numbered = places.withColumn("new", F.when(follows, 0).otherwise(1)).withColumn("path", F.sum("new").over(order))
     return numbered.groupBy("id", "path").agg(
-        F.min("place").alias("start"), (F.max("place") + WINDOW).alias("end"), F.min("first_id").alias("first_id"),
+        F.min("place").alias("start"), (F.max(F.col("place") + F.col("length")) + WINDOW - 1).alias("end"), F.min("first_id").alias("first_id"),
         F.min("first_place").alias("first_place")).drop("path")
 
 

@@ -16,7 +16,7 @@ from .storage import save
 
 BUCKET_BYTES = 16 << 20  # of text for each bucket of hashes
 FLUSH = 1 << 20          # places that a task gathers before it sends them
-PLACE = "id long, place long, first_id long, first_place long"
+PLACE = "id long, place long, first_id long, first_place long, length long"
 
 
 def pack(values: np.ndarray, width: int = 8) -> bytes:
@@ -52,13 +52,40 @@ def distinct_texts(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, Dat
             docs)
 
 
+def repeated(hashes: np.ndarray, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The entries whose hash occurs under several ids, and for each the entry
+    with the smallest id and place that has its hash."""
+    order = np.argsort(hashes, kind="stable")
+    same = hashes[order][1:] == hashes[order][:-1]
+    order = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])] if len(order) else order
+    order = order[np.lexsort([at[order], ids[order], hashes[order]])]
+    if not len(order):
+        return order, order
+    new = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    several = np.bincount(first, ids[order] != ids[order[first]], len(order))[first] > 0
+    return order[several], order[first[several]]
+
+
+def stretches(ids: np.ndarray, at: np.ndarray, first_ids: np.ndarray, first_at: np.ndarray) -> np.ndarray:
+    """The columns of ``PLACE``, with places that follow one another, as do
+    their first places, as one row."""
+    order = np.lexsort([at, ids])
+    columns = np.stack([x[order].astype(np.int64) for x in (ids, at, first_ids, first_at)])
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(columns) != [[0], [1], [0], [1]]).any(axis=0)]))[:len(ids)]
+    return np.vstack([columns[:, new], np.diff(np.append(new, len(ids)))])
+
+
 def repeated_places(texts: DataFrame, places: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
     """The places whose hash also occurs in another text, with the first place
-    that has it (smallest id, then smallest place).
+    that has it (smallest id, then smallest place) or, for later texts of one
+    task, the first place in that task. ``length`` places follow one another.
 
     ``places`` gives row, place and hash for a slice of texts. They travel as
     packed arrays, a few million to a bucket, and each bucket is sorted once.
-    Of equal texts that a task meets together, only the first sends its places.
+    A task first settles what its own texts share: of the texts with one hash,
+    only the first sends its places. A passage that very many documents hold
+    thus reaches its bucket once for each task's load, not for each document.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(task_count(texts.sparkSession), size // BUCKET_BYTES + 1)
@@ -68,14 +95,20 @@ def repeated_places(texts: DataFrame, places: Callable[[pa.Array], tuple[np.ndar
 
         def flush() -> Iterator[pa.RecordBatch]:
             ids, at, hashes = (np.concatenate(x) for x in zip(*held))
+            shared, first = repeated(hashes, ids, at)
+            settled = stretches(ids[shared], at[shared], ids[first], at[first])
+            open_ = np.ones(len(ids), bool)
+            open_[shared[ids[shared] != ids[first]]] = False
+            ids, at, hashes = ids[open_], at[open_], hashes[open_]
             bucket = (hashes % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             used, first = np.unique(bucket[order], return_index=True)
             cuts = [*first, len(order)]
             columns = [[pack(x[order[a:b]], width) for a, b in zip(cuts[:-1], cuts[1:])]
                        for x, width in ((hashes // np.uint64(buckets), 7), (ids, 8), (at, 5))]
+            columns.append([pack(part.ravel()) for part in np.array_split(settled, len(used), axis=1)])
             yield pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(c, pa.binary()) for c in columns]],
-                                             ["bucket", "hashes", "ids", "places"])
+                                             ["bucket", "hashes", "ids", "places", "settled"])
 
         for batch in batches:
             for part in slices(smallest_of_equal(batch), size=1 << 19):
@@ -91,20 +124,15 @@ def repeated_places(texts: DataFrame, places: Callable[[pa.Array], tuple[np.ndar
     def match(table: pa.Table) -> pa.Table:
         hashes, ids, at = (unpack(table.column(c).to_pylist(), width) for c, width in
                            (("hashes", 7), ("ids", 8), ("places", 5)))
-        ids = ids.view(np.int64)
-        order = np.argsort(hashes, kind="stable")
-        same = hashes[order][1:] == hashes[order][:-1]
-        order = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
-        order = order[np.lexsort([at[order], ids[order], hashes[order]])]
-        hashes, ids, at = hashes[order], ids[order], at[order].astype(np.int64)
-        new = np.concatenate([[True], hashes[1:] != hashes[:-1]])[:len(hashes)]
-        first = np.flatnonzero(new)[np.cumsum(new) - 1] if len(new) else np.zeros(0, np.int64)
-        several = np.bincount(first, ids != ids[first], len(ids))[first] > 0 if len(ids) else np.zeros(0, bool)
-        return pa.table([pa.array(x[several]) for x in (ids, at, ids[first], at[first])],
-                        names=["id", "place", "first_id", "first_place"])
+        ids, at = ids.view(np.int64), at.view(np.int64)
+        shared, first = repeated(hashes, ids, at)
+        found = np.stack([ids[shared], at[shared], ids[first], at[first], np.ones(len(shared), np.int64)])
+        settled = [unpack([part]).view(np.int64).reshape(5, -1) for part in table.column("settled").to_pylist()]
+        return pa.table([pa.array(x) for x in np.hstack([found, *settled])],
+                        names=["id", "place", "first_id", "first_place", "length"])
 
     ship_package(texts.sparkSession)
-    sent = texts.select("id", "text").mapInArrow(send, "bucket int, hashes binary, ids binary, places binary")
+    sent = texts.select("id", "text").mapInArrow(send, "bucket int, hashes binary, ids binary, places binary, settled binary")
     return sent.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(match, PLACE)
 
 

@@ -203,8 +203,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     spark, size = docs.sparkSession, docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(task_count(spark), size // (8 << 20) + 1)
     originals = firsts.filter("id = first_id").select("id")
-    marks = (repeated_places(docs, places).join(originals, "id", "left_semi").groupBy("id")
-             .agg(F.collect_set("place").alias("marks")))
+    marked = F.explode(F.sequence("place", F.col("place") + F.col("length") - 1))
+    marks = (repeated_places(docs, places).select("id", marked.alias("place")).join(originals, "id", "left_semi")
+             .groupBy("id").agg(F.collect_set("place").alias("marks")))
     runs = sorted_runs(docs.join(save(marks, "marks"), "id"), buckets)
     ship_package(spark)
     spans = save(runs.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(match, "id long, start long, end long"), "spans")
