@@ -14,7 +14,7 @@ from ..session import ship_package, task_count
 from .packed import slices
 from .storage import save
 
-BUCKET_BYTES = 16 << 20  # of text for each bucket of hashes
+BUCKET_BYTES = 4 << 20   # of text for each bucket of hashes
 FLUSH = 1 << 20          # places that a task gathers before it sends them
 PLACE = "id long, place long, first_id long, first_place long, length long"
 
