@@ -87,10 +87,12 @@ def exact_avg(c: Column | str) -> Column:
 
     A double sum depends on the order of the rows, so on partitioning; a mean
     that is later rounded to two places could then flip at a tie. An exact sum
-    gives the same double whatever the plan.
+    gives the same double whatever the plan. Where a value or the sum is too
+    large for the decimal, the mean is that of the doubles.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.avg(c.cast("decimal(38,18)")).cast("double")
+    exact = c.try_cast("decimal(38,18)")
+    return F.coalesce(F.when(F.count(exact) == F.count(c), F.try_avg(exact).cast("double")), F.avg(c))
 
 
 def round2(c: Column) -> Column:

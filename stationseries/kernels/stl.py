@@ -10,6 +10,7 @@ loop over points.
 
 from __future__ import annotations
 
+import functools
 import math
 from dataclasses import dataclass
 
@@ -103,29 +104,20 @@ def loess(y: np.ndarray, span: int, degree: int = 1, rw: np.ndarray | None = Non
     return out[None, :]
 
 
-_EDGE_KERNELS: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-
-
-def _edge_kernel(span: int, n: int):
+@functools.lru_cache(maxsize=16)
+def _edge_kernel(span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Tricube weights of the first window [1, span] for the points 1..half-1
-    that sit left of its centre (cached: they depend on sizes only)."""
-    key = (span, n)
-    if key not in _EDGE_KERNELS:
-        half = (span + 1) // 2
-        xs = np.arange(1, half, dtype=float)
-        pos = np.arange(1, span + 1, dtype=float)
-        h = np.maximum(xs - 1, span - xs)
-        if span > n:
-            h = h + (span - n) // 2
-        kern = _tricube(np.abs(pos[None, :] - xs[:, None]), h[:, None])
-        _EDGE_KERNELS[key] = (kern, xs, pos)
-    return _EDGE_KERNELS[key]
+    that sit left of its centre. They do not depend on the series' length."""
+    xs = np.arange(1, (span + 1) // 2, dtype=float)
+    pos = np.arange(1, span + 1, dtype=float)
+    h = np.maximum(xs - 1, span - xs)
+    return _tricube(np.abs(pos[None, :] - xs[:, None]), h[:, None]), xs, pos
 
 
 def _edge(y: np.ndarray, rw: np.ndarray | None, span: int, n: int, degree: int) -> np.ndarray:
     """LOESS at the points left of the first window's centre; every one of
     them uses the same window, so each weighted sum is a matrix product."""
-    kern, xs, pos = _edge_kernel(span, n)
+    kern, xs, pos = _edge_kernel(span)
     w = kern if rw is None else kern * rw[None, :]
     s0 = w.sum(axis=1)
     ok = s0 > 0

@@ -1,8 +1,8 @@
 """Collection runs, stored diary pages and run logs.
 
-Pages are parsed where they are stored (a map over partitions, no shuffle of
-HTML); only the small extracted rows are shuffled, by page key, to keep the
-latest fetch of each run and month.
+Stored pages are shuffled once, by page key; each page's latest fetch is picked
+there and only that one is parsed. A stream can't know which fetch is the last,
+so it parses all, and the latest is picked from the extracted rows.
 """
 
 from __future__ import annotations
@@ -50,6 +50,23 @@ def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame
 
 
+def latest_fetches(pages: DataFrame) -> DataFrame:
+    """The latest fetch of each page, whatever its status; of fetches at the
+    same time, a good one. Only good fetches keep their HTML."""
+    good = F.col("http_status") == 200
+    order = F.struct("fetched_at", F.coalesce(good, F.lit(False)).alias("good"))
+    fetch = F.struct("fetched_at", "http_status", F.when(good, F.col("html")).alias("html"))
+    n = task_count(pages.sparkSession)
+    return (pages.where(F.col("fetched_at").isNotNull()).select(*PAGE_KEY, order.alias("_order"), fetch.alias("_fetch"))
+            .repartition(n, *PAGE_KEY).groupBy(*PAGE_KEY).agg(F.max_by("_fetch", "_order").alias("_fetch"))
+            .select(*PAGE_KEY, "_fetch.*"))
+
+
+def extract_latest(pages: DataFrame) -> DataFrame:
+    """The rows of ``extract_pages`` for each page's latest fetch only."""
+    return latest_fetches(pages).mapInPandas(_extract_batches, EXTRACTED_SCHEMA)
+
+
 def extract_pages(pages: DataFrame) -> DataFrame:
     """Every fetch as a marker row (``row_no`` null) with its status code and
     whether it holds a diary table; readable fetches (status 200, html present)

@@ -133,7 +133,9 @@ def _adf_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
     from stationseries.kernels.adf import adf_ct
 
     pdf = pdf.sort_values("date")
-    res = adf_ct(pdf["value"].to_numpy(dtype=float))
+    values = pdf["value"].to_numpy(dtype=float)
+    values = values[np.isfinite(values)]
+    res = adf_ct(values) if len(values) else None
     row = {"station": pdf["station"].iloc[0]}
     if res is None:
         row.update(status="too_short", statistic=None, p_value=None, crit_1=None, crit_5=None,
@@ -150,8 +152,9 @@ def _adf_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def adf_test(dense: DataFrame) -> DataFrame:
     """ADF test with constant and trend on each station's interpolated series
-    (remaining nulls dropped), with the linear-trend slope of those values."""
-    values = ser.interpolate_time(dense.select("station", "date", "value")).where(F.col("value").isNotNull())
+    (remaining nulls dropped), with the linear-trend slope of those values. A
+    station without values is too short to test."""
+    values = ser.interpolate_time(dense.select("station", "date", "value"))
     tests = per_station(values, _adf_kernel, ADF_SCHEMA)
     slopes = linear_trend(values).select("station", "slope")
     slope = F.when(F.col("status") == "ok", F.col("slope")).alias("slope")

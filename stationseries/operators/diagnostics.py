@@ -32,15 +32,15 @@ def per_group(df: DataFrame, keys: list[str], func, schema) -> DataFrame:
     """Run a pandas kernel once per group of ``keys``, spread over a fixed
     number of tasks.
 
-    Rows are shuffled by a bucket column, a hash of the keys modulo the task
-    count, with an explicit partition count; the grouping by (bucket, keys) is
+    Rows are shuffled by a bucket column, a hash of the keys, with an explicit
+    partition count; the grouping by (bucket, keys) is
     satisfied by that partitioning, so no further shuffle follows. A plain
     repartition by the keys would be dropped when the input is already
     partitioned by them, and adaptive execution may then have folded small
     but CPU-heavy input into a single task.
     """
     n = task_count(df.sparkSession)
-    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(n))).repartition(n, "_bucket")
+    bucketed = df.withColumn("_bucket", F.xxhash64(*keys)).repartition(n, "_bucket")
     return bucketed.groupBy("_bucket", *keys).applyInPandas(func, schema)
 
 

@@ -9,7 +9,7 @@ from ..functions.vocab import (CLOUD_LABELS, CLOUD_SUFFIXES, PARTS, RAW_COLUMNS,
                                RAW_READINGS, WIND_DIRECTIONS, WIND_SUFFIXES)
 from ..operators import raw as ops
 from ..operators import uploads as up
-from ..sources.current import month_of, table_dir, upsert
+from ..sources.current import month_of, upsert
 from ..sources.sinks import job_dir, write_parquet
 from ..sources.tables import read_table
 
@@ -17,16 +17,15 @@ from ..sources.tables import read_table
 def latest_observations(spark: SparkSession, data_dir: str, current_dir: str | None = None) -> DataFrame:
     """Merge all export runs into one current row per station and day.
 
-    With a table folder (given, or under the shared folder), the merge is an
-    upsert into that current table, partitioned by month: a new version holds
-    the winners of the touched months' current rows and the new rows.
-    Re-running on the same input gives the same table.
+    The result follows from the stored exports alone. Only with ``current_dir``
+    are they merged into the current table kept there, partitioned by month: a
+    new version holds the winners of the touched months' current rows and the
+    new rows. Re-running on the same input gives the same table.
     """
     raw = read_table(spark, data_dir, "raw_observations")
-    target = current_dir or table_dir(spark, "current_observations", data_dir)
-    if target is None:
+    if current_dir is None:
         return ops.latest_observations(raw)
-    merged = upsert(spark, target, ops.dated_raw(raw), ops.pick_latest, month_of("date"))
+    merged = upsert(spark, current_dir, ops.dated_raw(raw), ops.pick_latest, month_of("date"))
     if merged is None:
         return ops.latest_observations(raw)
     return merged.select(*ops.CURRENT_COLUMNS)

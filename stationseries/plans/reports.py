@@ -24,7 +24,7 @@ def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     ship_package(spark)
     exports = (read_table(spark, data_dir, "raw_observations").select("station", parse_ymd("obs_date").alias("date"))
                .where(F.col("date").isNotNull()).distinct().withColumn("src", F.lit("export")))
-    pages = col.page_raw_rows(col.latest_extraction(col.extract_pages(read_table(spark, data_dir, "diary_pages"))))
+    pages = col.page_raw_rows(col.extract_latest(read_table(spark, data_dir, "diary_pages")))
     pages = (pages.select("station", parse_ymd("obs_date").alias("date")).where(F.col("date").isNotNull())
              .distinct().withColumn("src", F.lit("page")))
     uploads = (read_table(spark, data_dir, "weekly_uploads").select("station", parse_ymd("obs_date").alias("date"))
@@ -57,7 +57,7 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     requested = manifest.groupBy("run_id").agg(
         F.count(F.col("seq")).alias("months_requested"),
         F.max(F.col("status") == "invalid_range").alias("_invalid"))
-    coverage = col.ingest_coverage(runs, pages, col.extract_pages(pages)).groupBy("run_id").agg(
+    coverage = col.ingest_coverage(runs, pages, col.extract_latest(pages)).groupBy("run_id").agg(
         F.count_if(F.col("status") == "ok").alias("months_ok"), F.sum("rows").alias("page_rows"))
     exports = (read_table(spark, data_dir, "raw_observations").groupBy("run_id")
                .agg(F.count(F.lit(1)).alias("export_rows")))
@@ -92,7 +92,7 @@ def export_page_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = raw_ops.latest_observations(read_table(spark, data_dir, "raw_observations"))
     exports = raw_ops.encode_raw(exports.withColumn("obs_date", F.date_format("date", "yyyy-MM-dd")),
                                  keys=("station", "date"))
-    fetched = col.latest_extraction(col.extract_pages(read_table(spark, data_dir, "diary_pages")))
+    fetched = col.extract_latest(read_table(spark, data_dir, "diary_pages"))
     rows = (fetched.where(F.col("row_no").isNotNull())
             .withColumn("date", parse_ymd("obs_date")).where(F.col("date").isNotNull()))
     latest = rows.groupBy("station", "date").agg(

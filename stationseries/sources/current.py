@@ -11,28 +11,18 @@ and the cost of an upsert follows the partitions it touches, not the table.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .sinks import new_run_id, shared_root
+from .sinks import new_run_id
 
 _VERSION = re.compile(r"^v(\d{6,})-")
 PART = "_part"
 
 
-def table_dir(spark: SparkSession, name: str, source: str) -> str | None:
-    """Stable folder of a current table fed from ``source``, under the shared folder."""
-    root = shared_root(spark)
-    if root is None:
-        return None
-    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{root}/stationseries/tables/{name}/{tag}"
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
