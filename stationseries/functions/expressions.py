@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .vocab import UNICODE_MINUS, UNKNOWN, WIND_UNIT
+from .vocab import CALM, UNICODE_MINUS, UNKNOWN, WIND_UNIT
 
 # White space as str.split() sees it: ASCII, no-break and other Unicode spaces.
 WS_CHARS = "\\s\\x1c-\\x1f\\u0085\\u00a0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -52,29 +52,29 @@ def plain_number(c: Column) -> Column:
     return F.when(c.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), c.try_cast("double"))
 
 
-def parse_temperature(c: Column | str) -> Column:
-    """RAW temperature text to °C: '+' dropped, U+2212 read as '-', the word
-    for unknown read as 0; anything that is still not a number gives 0."""
+def parse_temperature(c: Column | str, missing: float | None = 0.0) -> Column:
+    """RAW temperature text to °C: '+' dropped, U+2212 read as '-'; text that
+    is not a number, such as the word for unknown, gives ``missing``."""
     c = F.col(c) if isinstance(c, str) else c
-    text = F.replace(F.replace(F.replace(c, F.lit("+"), F.lit("")),
-                               F.lit(UNICODE_MINUS), F.lit("-")),
-                     F.lit(UNKNOWN), F.lit("0"))
-    return F.coalesce(plain_number(text), F.lit(0.0))
+    text = F.replace(F.replace(c, F.lit("+"), F.lit("")), F.lit(UNICODE_MINUS), F.lit("-"))
+    if missing is not None:
+        text = F.replace(text, F.lit(UNKNOWN), F.lit("0"))
+    return F.coalesce(plain_number(text), F.lit(missing).cast("double"))
 
 
-def parse_pressure(c: Column | str) -> Column:
-    """RAW pressure text to a number; anything unparsable gives 0."""
+def parse_pressure(c: Column | str, missing: float | None = 0.0) -> Column:
+    """RAW pressure text to a number; anything unparsable gives ``missing``."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(plain_number(c), F.lit(0.0))
+    return F.coalesce(plain_number(c), F.lit(missing).cast("double"))
 
 
-def parse_wind_speed(c: Column | str) -> Column:
+def parse_wind_speed(c: Column | str, missing: float | None = 0.0) -> Column:
     """Speed in m/s from RAW wind text such as 'СЗ 3м/с': the last token
-    without the unit when the text holds the unit, else 0."""
+    without the unit when the text holds the unit, 0 for a calm, else ``missing``."""
     c = F.col(c) if isinstance(c, str) else c
     value = plain_number(F.replace(last_token(c), F.lit(WIND_UNIT), F.lit("")))
-    return F.when(F.coalesce(c, F.lit("")).contains(WIND_UNIT),
-                  F.coalesce(value, F.lit(0.0))).otherwise(F.lit(0.0))
+    return F.coalesce(F.when(c.contains(WIND_UNIT), value).when(strip_ws(c) == CALM, F.lit(0.0)),
+                      F.lit(missing).cast("double"))
 
 
 def flag(c: Column, value: str) -> Column:

@@ -30,6 +30,9 @@ WIND_SUFFIXES = ["n", "ne", "e", "se", "s", "sw", "w", "nw"]
 # Unit that marks a wind speed in RAW text (metres per second).
 WIND_UNIT = "м/с"
 
+# RAW wind text of a calm.
+CALM = "Штиль"
+
 # Unicode minus sign used in some RAW temperatures.
 UNICODE_MINUS = "−"
 

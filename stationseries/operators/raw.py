@@ -43,27 +43,32 @@ def latest_observations(raw: DataFrame) -> DataFrame:
     return pick_latest(dated_raw(raw)).select(*CURRENT_COLUMNS)
 
 
-def encoded_columns() -> list:
+def encoded_columns(missing: float | None = 0.0) -> list:
     """The 30 ENCODED columns computed from RAW text columns."""
-    cols = [parse_temperature("temp_day").alias("temp_day"),
-            parse_pressure("pressure_day").alias("pressure_day"),
-            parse_temperature("temp_evening").alias("temp_evening"),
-            parse_pressure("pressure_evening").alias("pressure_evening")]
+    cols = [parse_temperature("temp_day", missing).alias("temp_day"),
+            parse_pressure("pressure_day", missing).alias("pressure_day"),
+            parse_temperature("temp_evening", missing).alias("temp_evening"),
+            parse_pressure("pressure_evening", missing).alias("pressure_evening")]
     for part in PARTS:
         cols += [flag(F.col(f"cloud_{part}"), label).alias(f"cloud_{part}_{suffix}")
                  for label, suffix in zip(CLOUD_LABELS, CLOUD_SUFFIXES)]
     for part in PARTS:
         wind = F.col(f"wind_{part}")
-        cols.append(parse_wind_speed(wind).alias(f"wind_{part}_ms"))
+        cols.append(parse_wind_speed(wind, missing).alias(f"wind_{part}_ms"))
         direction = first_token(wind)
         cols += [flag(direction, d).alias(f"wind_{part}_{s}")
                  for d, s in zip(WIND_DIRECTIONS, WIND_SUFFIXES)]
     return cols
 
 
-def encode_raw(raw: DataFrame, keys: tuple[str, ...] = ("station", "run_id")) -> DataFrame:
-    """RAW text rows to the ENCODED shape: one narrow projection, no shuffle."""
-    return raw.select(*keys, "obs_date", *encoded_columns())
+def encode_raw(raw: DataFrame, keys: tuple[str, ...] = ("station", "run_id"), missing: str = "zero") -> DataFrame:
+    """RAW text rows to the ENCODED shape: one narrow projection, no shuffle.
+
+    A reading that is missing or does not read becomes 0, or with
+    ``missing="null"`` stays missing, so that it can't bias a mean."""
+    if missing not in ("zero", "null"):
+        raise ValueError("missing must be 'zero' or 'null'")
+    return raw.select(*keys, "obs_date", *encoded_columns(0.0 if missing == "zero" else None))
 
 
 def append_batches(exports: DataFrame, page_rows: DataFrame) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import decompose as dec
-from ..operators import diagnostics as diag
 from ..operators import evaluate as ev
 from ..operators import forecast as fc
 from ..operators import prepare as prep
 from ..operators import series as ser
 from ..session import materialize, ship_package
 from ..sources.sinks import job_dir, write_parquet
-from .series import daily, dense, dense_rows
+from .analysis import analyze_series
+from .series import dense, dense_rows
 
 MODEL_COLUMNS = ["station", "status", "nobs", *fc.ORDER_COLS, "aic", "bic", "coefficients", "sigma2"]
 TUNING_COLUMNS = ["station", "candidate", *fc.ORDER_COLS, "status", "rmse", "best"]
@@ -134,10 +134,11 @@ def backtest_tables(spark: SparkSession, data_dir: str, target: str = "temp_day"
     return report.select(*BACKTEST_COLUMNS), days
 
 
-def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest(spark: SparkSession, data_dir: str, target: str = "temp_day", test_size: float = 0.2,
+             order: tuple[int, ...] = fc.DEFAULT_ORDER) -> DataFrame:
     """Split, clean and fit the train part, forecast the test period and score
     it; writes the per-station metrics and the per-day predictions."""
-    report, days = backtest_tables(spark, data_dir)
+    report, days = backtest_tables(spark, data_dir, target, test_size, order)
     out = job_dir(spark, "backtest")
     if out is None:
         return report
@@ -146,7 +147,7 @@ def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Persist the analysis inputs, model table, forecasts and tuning under one
+    """Persist the analysis report, model table, forecasts and tuning under one
     run identifier, then forecast again from the reloaded model table.
 
     Returns the forecasts made from the reloaded models, which equal those
@@ -161,7 +162,7 @@ def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
     base = f"{root}/stationseries/results/{run_id}"
     ship_package(spark)
     table = write_parquet(models(spark, data_dir).withColumn("run_id", F.lit(run_id)), f"{base}/models")
-    write_parquet(diag.series_moments(daily(spark, data_dir)).withColumn("run_id", F.lit(run_id)),
+    write_parquet(analyze_series(spark, data_dir).withColumn("run_id", F.lit(run_id)),
                   f"{base}/analysis")
     write_parquet(tune_in_sample(spark, data_dir).withColumn("run_id", F.lit(run_id)), f"{base}/tuning")
     reloaded = spark.read.parquet(f"{base}/models")

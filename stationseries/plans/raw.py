@@ -1,4 +1,4 @@
-"""Jobs over RAW exports: the current table, encoding and monthly averages."""
+"""Jobs over RAW exports: current rows, encoding and monthly averages."""
 
 from __future__ import annotations
 
@@ -9,31 +9,19 @@ from ..functions.vocab import (CLOUD_LABELS, CLOUD_SUFFIXES, PARTS, RAW_COLUMNS,
                                RAW_READINGS, WIND_DIRECTIONS, WIND_SUFFIXES)
 from ..operators import raw as ops
 from ..operators import uploads as up
-from ..sources.current import month_of, upsert
 from ..sources.sinks import job_dir, write_parquet
 from ..sources.tables import read_table
 
 
-def latest_observations(spark: SparkSession, data_dir: str, current_dir: str | None = None) -> DataFrame:
-    """Merge all export runs into one current row per station and day.
+def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all export runs into one current row per station and day."""
+    return ops.latest_observations(read_table(spark, data_dir, "raw_observations"))
 
-    The result follows from the stored exports alone. Only with ``current_dir``
-    are they merged into the current table kept there, partitioned by month: a
-    new version holds the winners of the touched months' current rows and the
-    new rows. Re-running on the same input gives the same table.
-    """
-    raw = read_table(spark, data_dir, "raw_observations")
-    if current_dir is None:
-        return ops.latest_observations(raw)
-    merged = upsert(spark, current_dir, ops.dated_raw(raw), ops.pick_latest, month_of("date"))
-    if merged is None:
-        return ops.latest_observations(raw)
-    return merged.select(*ops.CURRENT_COLUMNS)
 
-
-def encode_raw_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every RAW export row encoded into the ENCODED shape, written as a table."""
-    encoded = ops.encode_raw(read_table(spark, data_dir, "raw_observations"))
+def encode_raw_observations(spark: SparkSession, data_dir: str, missing: str = "zero") -> DataFrame:
+    """Every RAW export row encoded into the ENCODED shape, written as a table;
+    missing readings become 0, or stay missing with ``missing="null"``."""
+    encoded = ops.encode_raw(read_table(spark, data_dir, "raw_observations"), missing=missing)
     out = job_dir(spark, "encode_raw_observations")
     return encoded if out is None else write_parquet(encoded, out)
 

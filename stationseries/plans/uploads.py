@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from ..functions.vocab import CANONICAL_MEASURES, ENCODED_MEASURES, FAHRENHEIT, TEMPERATURES
 from ..operators import uploads as ops
-from ..sources.sinks import job_dir, write_parquet
+from ..sources.sinks import job_dir, write_csv, write_parquet
 from ..sources.tables import read_observations as read_csv_observations
-from ..sources.tables import read_uploads, write_observations
+from ..sources.tables import CSV_NULL, read_uploads, write_observations
 
 
 def canonical_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +119,25 @@ def read_observations(spark: SparkSession, data_dir: str, output_dir: str | None
     return read_csv_observations(spark, out)
 
 
+def export_observations(spark: SparkSession, data_dir: str, table: str = "processed",
+                        output_dir: str | None = None, **filters) -> DataFrame:
+    """Write the processed, filtered or monthly table as headed CSV files, one
+    folder per station, and read them back. ``filters`` are those of
+    ``filter_observations``; missing values are written as \\N."""
+    jobs = {"processed": canonical_table, "filtered": filter_observations, "monthly": monthly_averages}
+    if table not in jobs:
+        raise ValueError(f"table must be one of {sorted(jobs)}")
+    rows = jobs[table](spark, data_dir, **filters)
+    out = job_dir(spark, "export_observations", output_dir)
+    if out is None:
+        raise RuntimeError("export_observations needs a folder to write (spark.checkpoint.dir)")
+    write_csv(rows, out, partition_by=["station"], null_value=CSV_NULL)
+    names = [c for c in rows.columns if c != "station"]
+    back = (spark.read.schema(rows.select(*names, "station").schema).option("header", True)
+            .option("nullValue", CSV_NULL).csv(out))
+    return back.select(*rows.columns)
+
+
 def daily_series(spark: SparkSession, data_dir: str, target: str = "temp_day") -> DataFrame:
     """One value per upload station and date present."""
     return ops.daily_series(read_uploads(spark, data_dir), target)

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import csv, fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -57,31 +60,22 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.csv(path)
 
 
-def name_partition_files(spark: SparkSession, path: str, column: str, suffix: str = ".csv") -> int:
-    """Turn ``<dir>/<column>=<value>/part-*`` written by this run into
-    ``<dir>/<value><suffix>`` (each such folder must hold one data file), and
-    remove the emptied folders. Only file names change; returns the count."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    renamed = 0
-    pending = [root]
-    while pending:
-        folder = pending.pop()
-        for status in fs.listStatus(folder):
-            if not status.isDirectory():
-                continue
-            name = status.getPath().getName()
-            if not name.startswith(f"{column}="):
-                pending.append(status.getPath())
-                continue
-            parts = [f for f in fs.listStatus(status.getPath())
-                     if f.isFile() and f.getPath().getName().startswith("part-")]
-            if len(parts) != 1:
-                raise RuntimeError(f"{status.getPath()} holds {len(parts)} data files, expected one")
-            value = name.split("=", 1)[1]
-            fs.rename(parts[0].getPath(), jvm.org.apache.hadoop.fs.Path(folder, value + suffix))
-            fs.delete(status.getPath(), True)
-            renamed += 1
-    return renamed
+def write_group_files(rows: DataFrame, path: str, folder: str, name: str) -> DataFrame:
+    """Write one headed CSV file for each value pair of two columns, as
+    ``<folder>=<value>/<name>.csv``, and return the number of rows in each.
+
+    The tasks write the files themselves, so ``path`` must be shared storage. A
+    task that runs again writes the same files again."""
+
+    def write(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        first, second = ("__HIVE_DEFAULT_PARTITION__" if k.as_py() is None else quote(k.as_py(), safe=" ") for k in key)
+        storage, root = fs.FileSystem.from_uri(path)
+        storage.create_dir(f"{root}/{folder}={first}")
+        body = table.drop_columns([folder, name])
+        with storage.open_output_stream(f"{root}/{folder}={first}/{second}.csv") as out:
+            csv.write_csv(body.sort_by([(c, "ascending") for c in body.column_names]), out)
+        return pa.table({folder: [key[0].as_py()], name: [key[1].as_py()], "rows": [len(table)]},
+                        schema=pa.schema({folder: pa.string(), name: pa.string(), "rows": pa.int64()}))
+
+    done = rows.groupBy(folder, name).applyInArrow(write, f"{folder} string, {name} string, rows long")
+    return write_parquet(done, f"{path}/_files")

@@ -9,9 +9,9 @@ stopped query resumes where it left off:
 - page extraction appends every fetch's rows (exactly once) and the current
   extraction of each page is resolved when the table is read, so a late fetch
   replaces an earlier one however late it arrives;
-- current observations are upserted batch by batch into the versioned current
-  table, rewriting only the months a batch touches; the merge is idempotent,
-  so a replayed batch changes nothing.
+- each batch of exports appends its latest row per station and day to a table
+  partitioned by month, and the current row is resolved when that table is
+  read, so a replayed batch changes nothing.
 
 ``trigger(availableNow=True)`` processes what has arrived and stops; without
 it the same queries run continuously.
@@ -22,13 +22,13 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import collection as col
 from ..operators import raw as raw_ops
 from ..session import ship_package
-from ..sources.current import month_of, read_current, upsert
 from ..sources.sinks import shared_root
-from ..sources.tables import table_path
+from ..sources.tables import raw_schema, table_path
 
 
 def _root(spark: SparkSession, name: str, data_dir: str) -> str:
@@ -76,21 +76,25 @@ def stream_page_ingest(spark: SparkSession, data_dir: str, available_now: bool =
     return col.page_raw_rows(col.latest_extraction(spark.read.parquet(f"{base}/fetches")))
 
 
-def stream_latest_observations(spark: SparkSession, data_dir: str, available_now: bool = True) -> DataFrame:
-    """Keep the current row per station and day while RAW exports arrive."""
-    base = _root(spark, "latest_observations", data_dir)
-    table = f"{base}/current"
+def append_latest(rows: DataFrame, table: str) -> None:
+    """Append the latest of these RAW rows per station and day to ``table``.
+    Rebalancing by month writes few files for small months and splits large ones."""
+    latest = raw_ops.pick_latest(raw_ops.dated_raw(rows)).withColumn("month", F.date_format("date", "yyyy-MM"))
+    latest.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(table)
+
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = raw_ops.dated_raw(batch).persist()
-        upsert(batch.sparkSession, table, rows, raw_ops.pick_latest, month_of("date"))
-        rows.unpersist()
+def read_latest(spark: SparkSession, table: str) -> DataFrame:
+    """The current row per station and day of what ``append_latest`` wrote."""
+    schema = raw_ops.dated_raw(spark.createDataFrame([], raw_schema().add("loaded_at", "timestamp"))).schema
+    return raw_ops.pick_latest(spark.read.schema(schema).parquet(table)).select(*raw_ops.CURRENT_COLUMNS)
 
+
+def stream_latest_observations(spark: SparkSession, data_dir: str, available_now: bool = True) -> DataFrame:
+    """Keep the current row per station and day while RAW exports arrive."""
+    base = _root(spark, "latest_by_month", data_dir)
+    table = f"{base}/table"
     writer = (read_stream(spark, data_dir, "raw_observations").writeStream
-              .option("checkpointLocation", f"{base}/checkpoint").foreachBatch(merge_batch))
+              .option("checkpointLocation", f"{base}/checkpoint")
+              .foreachBatch(lambda batch, _: append_latest(batch, table)))
     _run(writer, available_now)
-    current = read_current(spark, table)
-    if current is None:
-        schema = raw_ops.latest_observations(spark.read.parquet(table_path(data_dir, "raw_observations"))).schema
-        return spark.createDataFrame([], schema)
-    return current.select(*raw_ops.CURRENT_COLUMNS)
+    return read_latest(spark, table)

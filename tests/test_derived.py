@@ -9,6 +9,7 @@ import pandas as pd
 from stationseries.operators import decompose as dec
 from stationseries.operators import forecast as fc
 from stationseries.plans import analysis, forecasting, series
+from stationseries.sources.sinks import shared_root
 
 
 def _pdf(df) -> pd.DataFrame:
@@ -88,11 +89,24 @@ def test_forecasts_from_reloaded_models_equal_fresh_ones(spark, sf001, tmp_path)
     decomposed = fc.decompose(dec.gap_filled(series.dense(spark, sf001)))
     models = fc.fit_models(decomposed, [fc.DEFAULT_ORDER])
     path = str(tmp_path / "models")
+    models = models.cache()
     models.write.parquet(path)
-    fresh = fc.forecast(spark.read.parquet(path), 30).toPandas().sort_values(["station", "h"])
+    fresh = fc.forecast(models, 30).toPandas().sort_values(["station", "h"])
     again = fc.forecast(spark.read.parquet(path), 30).toPandas().sort_values(["station", "h"])
     assert len(fresh) == 30 * models.where("status = 'ok'").count()
     assert np.allclose(fresh["predicted"].to_numpy(), again["predicted"].to_numpy())
     saved = forecasting.write_results(spark, sf001)
     assert set(saved.columns) >= {"station", "h", "date", "predicted", "run_id"}
     assert saved.count() == len(fresh)
+    run = saved.first()["run_id"]
+    report = spark.read.parquet(f"{shared_root(spark)}/stationseries/results/{run}/analysis")
+    assert {"adf_statistic", "periods", "decompositions", "p", "run_id"} <= set(report.columns)
+    assert report.count() == series.series_moments(spark, sf001).count()
+
+
+def test_backtest_takes_target_share_and_order(spark, sf001):
+    got = {r.station: r for r in forecasting.backtest(spark, sf001, "temp_evening", 0.1, (1, 0, 0, 0, 0, 0, 7)).collect()}
+    days = series.densify_daily(spark, sf001).groupBy("station").count().collect()
+    for station, n in days:
+        assert got[station].n_train + got[station].n_test == n
+        assert abs(got[station].n_test - 0.1 * n) <= 1

@@ -18,14 +18,6 @@ def test_latest_observations_match_sql(spark, sf001, duck):
     assert_same(df, duck, raw.LATEST_OBSERVATIONS_SQL)
 
 
-def test_latest_observations_upsert_is_idempotent(spark, sf001, tmp_path):
-    folder = str(tmp_path / "current")
-    first = raw.latest_observations(spark, sf001, current_dir=folder)
-    second = raw.latest_observations(spark, sf001, current_dir=folder)
-    assert first.count() == second.count()
-    assert first.exceptAll(second).count() == 0
-
-
 def test_encode_raw_match_sql(spark, sf001, duck):
     df = raw_ops.encode_raw(spark.read.parquet(f"{sf001}/raw_observations.parquet"))
     assert_same(df, duck, raw.ENCODE_RAW_OBSERVATIONS_SQL)
@@ -147,28 +139,40 @@ def test_unusual_markup_goes_to_html_parser():
     assert diary_html.parse_fast("<p>a < b</p>") is None
 
 
-def test_current_table_rewrites_only_touched_months(spark, tmp_path):
-    from stationseries.sources import current
-
-    folder = str(tmp_path / "current")
-    schema = "station string, date date, run_id bigint, loaded_at timestamp, obs_date string, " + ", ".join(
-        f"{c} string" for c in ["temp_day", "pressure_day", "cloud_day", "wind_day", "temp_evening",
-                                "pressure_evening", "cloud_evening", "wind_evening"])
-
-    def rows(day, run, text):
-        return ("A", day, run, dt.datetime(2025, 1, run), day.isoformat(), text, "750", "Ясно", "С 1м/с",
-                text, "750", "Ясно", "С 1м/с")
-
-    jan, feb = dt.date(2014, 1, 5), dt.date(2014, 2, 5)
-    first = spark.createDataFrame([rows(jan, 1, "+1"), rows(feb, 1, "+2")], schema)
-    current.upsert(spark, folder, first, raw_ops.pick_latest, current.month_of())
-    second = spark.createDataFrame([rows(feb, 2, "+9"), rows(feb, 1, "+5")], schema)
-    out = current.upsert(spark, folder, second, raw_ops.pick_latest, current.month_of())
-    got = {(r.date, r.temp_day) for r in out.collect()}
-    assert got == {(jan, "+1"), (feb, "+9")}
-    parts = current.current_partitions(spark, folder)
-    assert parts["2014-01"].split("/")[-2].startswith("v000001")
-    assert parts["2014-02"].split("/")[-2].startswith("v000002")
+def _export(day, run, text):
+    return ("A", run, day, text, "750", "Ясно", "С 1м/с", text, "750", "Ясно", "С 1м/с", dt.datetime(2025, 1, run))
+
+
+def test_appended_batches_keep_the_latest_row(spark, tmp_path):
+    from stationseries.streaming.jobs import append_latest, read_latest
+
+    table, schema = str(tmp_path / "latest"), raw_schema().add("loaded_at", "timestamp")
+    first = spark.createDataFrame([_export("2014-01-5", 1, "+1"), _export("2014-02-5", 1, "+2")], schema)
+    second = spark.createDataFrame([_export("2014-02-5", 2, "+9"), _export("2014-02-5", 1, "+5"),
+                                    _export("2014-02-30", 3, "+7")], schema)
+    for batch in (first, second, first, second):  # the last two are replayed
+        append_latest(batch, table)
+    got = sorted((r.date.isoformat(), r.temp_day) for r in read_latest(spark, table).collect())
+    assert got == [("2014-01-05", "+1"), ("2014-02-05", "+9")]
+
+
+def test_latest_observations_follow_a_changed_input(spark, tmp_path):
+    schema = raw_schema().add("loaded_at", "timestamp")
+    path = str(tmp_path / "raw_observations.parquet")
+    for text in ("+1", "+2"):
+        spark.createDataFrame([_export("2014-01-5", 1, text)], schema).write.mode("overwrite").parquet(path)
+        assert [r.temp_day for r in raw.latest_observations(spark, str(tmp_path)).collect()] == [text]
+
+
+def test_missing_readings_can_stay_missing(spark):
+    rows = [("A", 1, "2014-01-5", "Неизвестно", "—", "Ясно", "Штиль", "−3", "751", "Ясно", "СЗ 4м/с"),
+            ("A", 1, "2014-01-6", None, "", "Ясно", "С 3", "0", None, "Ясно", None)]
+    df = spark.createDataFrame(rows, raw_schema())
+    names = ["temp_day", "pressure_day", "wind_day_ms", "temp_evening", "pressure_evening", "wind_evening_ms"]
+    got = raw_ops.encode_raw(df, missing="null").orderBy("obs_date").select(*names).collect()
+    assert [tuple(r) for r in got] == [(None, None, 0.0, -3.0, 751.0, 4.0), (None, None, None, 0.0, None, None)]
+    got = raw_ops.encode_raw(df).orderBy("obs_date").select(*names).collect()
+    assert [tuple(r) for r in got] == [(0.0, 0.0, 0.0, -3.0, 751.0, 4.0), (0.0,) * 6]
 
 
 def test_append_keeps_every_row(spark, sf001):

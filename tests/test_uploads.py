@@ -157,3 +157,16 @@ def test_ordered_series_numbers_rows_in_date_order(spark, sf001, duck):
 
 def test_ordered_series_match_sql(spark, sf001, duck):
     assert_same(plans.ordered_series(spark, sf001), duck, plans.ORDERED_SERIES_SQL)
+
+
+def test_exported_tables_read_back_unchanged(spark, sf001, duck, tmp_path):
+    assert_same(plans.export_observations(spark, sf001), duck, plans.CANONICAL_SQL)
+    assert_same(plans.export_observations(spark, sf001, "monthly", str(tmp_path)), duck, plans.MONTHLY_AVERAGES_SQL)
+
+
+def test_filters_match_sql(spark, sf001, duck):
+    got = plans.export_observations(spark, sf001, "filtered", min_day=3.0, min_evening=-1.0,
+                                      date_from="2015-01-01", date_to="2020-06-30")
+    assert got.count() > 0
+    assert_same(got, duck, f"SELECT * FROM ({plans.CANONICAL_SQL}) WHERE temperature_day >= 3 "
+                "AND temperature_evening >= -1 AND date BETWEEN DATE '2015-01-01' AND DATE '2020-06-30'")
