@@ -1,10 +1,14 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-The mix is a sequence of slots, each taking one block of words. The slot
-number times the golden ratio, modulo 1, falls into one source's part of the
-cumulative target weights, so every stretch of the schedule holds the sources
-in nearly their final proportions. A source's slots, ranked, take the blocks
-of its documents in a shuffled order, and start over when they run out.
+The mix is a sequence of slots, each taking one block of one source's words.
+The slot number times the golden ratio, modulo 1, falls into one source's part
+of all slots, so every stretch of the schedule holds the sources in nearly
+their final proportions. A source's slots, ranked, take the blocks of its
+documents in a shuffled order, and start over when they run out.
+
+Each source has its own block size, so that even the smallest one has enough
+slots to meet its target; the number of slots grows with the corpus. Where a
+target has fewer words than that, blocks are parts of a word.
 
 Null and blank texts have size 0 and are never taken. Documents with a null
 source form a source of their own. Equal rows are separate documents. The
@@ -13,6 +17,7 @@ source list (one row a source) is the only thing the driver sees.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +29,9 @@ from .storage import read_documents, save
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST = 2
-SLOTS = 1 << 16
-LARGEST_BLOCK = 1 << 20
+SLOTS = 1 << 10          # of each source, at least
+LARGEST_BLOCK = 1 << 12  # words
+STRETCH = 1 << 16        # slots that are ranked together
 BUCKETS = 4096
 GOLDEN = (math.sqrt(5) - 1) / 2
 
@@ -50,20 +56,31 @@ def word_count(text: str) -> F.Column:
     return F.when(F.col(text).isNull() | (words[0] == ""), 0).otherwise(F.size(words)).cast("long")
 
 
-def schedule(spark: SparkSession, goals: list[float], blocks: list[int], block_size: int) -> DataFrame:
-    """``slot``, ``source_no`` and ``block``: which block each slot of the mix takes."""
-    total = sum(goals)
-    bounds, reached = [], 0.0
-    for goal in goals[:-1]:
-        reached += goal / total if total else 0
-        bounds.append(reached)
+def block_size(goal: float) -> tuple[int, int]:
+    """For a source with this target: the parts that each word counts as, and the parts in a block."""
+    parts = max(1, math.ceil(SLOTS / goal)) if goal else 1
+    return parts, min(max(1, int(goal * parts / SLOTS)), LARGEST_BLOCK)
+
+
+def schedule(spark: SparkSession, slots: list[int], blocks: list[int]) -> DataFrame:
+    """``slot``, ``source_no`` and ``block``: which block each slot of the mix
+    takes, for the numbers of slots and blocks of each source."""
+    total = sum(slots)
+    bounds = [reached / total for reached in itertools.accumulate(slots[:-1])] if total else []
     point = (F.col("id") + 0.5) * GOLDEN
     point = point - F.floor(point)
     table = F.array(*map(F.lit, blocks)) if blocks else F.array(F.lit(0))
     source = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col("point"))) if bounds else F.lit(0)
-    rank = F.row_number().over(W.partitionBy("source_no").orderBy("slot")) - 1
-    return (spark.range(round(total / block_size)).select(F.col("id").alias("slot"), point.alias("point"))
-            .select("slot", source.alias("source_no")).withColumn("rank", rank)
+    dealt = (spark.range(total).select(F.col("id").alias("slot"), point.alias("point"))
+             .select("slot", source.alias("source_no"), F.floor(F.col("slot") / STRETCH).alias("stretch")))
+
+    # A source's slots before each stretch, and then within the stretch.
+    before = F.sum("n").over(W.partitionBy("source_no").orderBy("stretch")) - F.col("n")
+    stretches = (dealt.groupBy("source_no", "stretch").agg(F.count("*").alias("n"))
+                 .select("source_no", "stretch", before.alias("before")))
+    within = F.row_number().over(W.partitionBy("source_no", "stretch").orderBy("slot")) - 1
+    return (dealt.withColumn("within", within).join(stretches, ["source_no", "stretch"])
+            .withColumn("rank", F.col("before") + F.col("within"))
             .withColumn("n", table[F.col("source_no")]).filter(F.col("rank") < MOST * F.col("n"))
             .select("slot", "source_no", (F.col("rank") % F.col("n")).alias("block")))
 
@@ -78,10 +95,10 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
                    key=lambda r: (r.source is None, r.source))
     sizes = [r["size"] for r in found]
     goals = targets(sizes)
-    block_size = min(max(1, round(sum(goals) / SLOTS)), LARGEST_BLOCK)
+    cuts = [block_size(goal) for goal in goals]
     sources = spark.createDataFrame(
-        [(i, r["source"], n, g) for i, (r, n, g) in enumerate(zip(found, sizes, goals, strict=True))],
-        "source_no int, name string, source_size long, target double")
+        [(i, r["source"], n, g, *cut) for i, (r, n, g, cut) in enumerate(zip(found, sizes, goals, cuts, strict=True))],
+        "source_no int, name string, source_size long, target double, parts long, block_size long")
 
     # Words before each document in its source's shuffled order: first by
     # bucket of the order, then within the bucket.
@@ -96,18 +113,19 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
               .withColumn("end", F.col("end") + F.col("before")).withColumn("start", F.col("end") - F.col("size"))
               .withColumn("row_no", F.monotonically_increasing_id()))
     placed = save(placed.select("row_no", "doc_id", "source", "source_no", "size", "source_size", "target",
-                                "start", "end"), "order")
+                                "parts", "block_size", "start", "end"), "order")
 
-    uses = (schedule(spark, goals, [-(-n // block_size) for n in sizes], block_size)
+    uses = (schedule(spark, [round(goal * parts / block) for goal, (parts, block) in zip(goals, cuts, strict=True)],
+                     [-(-n * parts // block) for n, (parts, block) in zip(sizes, cuts, strict=True)])
             .groupBy("source_no", "block").agg(F.count("*").alias("times")))
-    size = F.lit(block_size)
-    first, last = F.floor(F.col("start") / size), F.floor((F.col("end") - 1) / size)
-    pieces = (placed.filter("size > 0").select("row_no", "source_no", "start", "end",
-                                               F.explode(F.sequence(first, last)).alias("block"))
-              .withColumn("words", F.least("end", (F.col("block") + 1) * size)
+    size, start, end = F.col("block_size"), F.col("start") * F.col("parts"), F.col("end") * F.col("parts")
+    blocks = F.sequence(F.floor(start / size), F.floor((end - 1) / size))
+    pieces = (placed.filter("size > 0").select("row_no", "source_no", "parts", "block_size", start.alias("start"),
+                                               end.alias("end"), F.explode(blocks).alias("block"))
+              .withColumn("held", F.least("end", (F.col("block") + 1) * size)
                           - F.greatest("start", F.col("block") * size)))
     taken = (pieces.join(uses, ["source_no", "block"]).groupBy("row_no")
-             .agg(F.sum(F.col("words") * F.col("times")).alias("taken")))
+             .agg(F.round(F.sum(F.col("held") * F.col("times")) / F.first("parts")).alias("taken")))
     return (placed.join(taken, "row_no", "left")
             .select("doc_id", "source", "size", "source_size", "target",
                     F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))

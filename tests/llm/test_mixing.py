@@ -40,6 +40,20 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_small_sources_meet_their_targets_in_a_large_corpus(spark):
+    small = [(i, " ".join(["w"] * n), f"small{n}") for n in (1, 3, 20, 70, 400) for i in range(n * 10, n * 10 + 3)]
+    large = spark.range(10_000, 10_040).selectExpr("id doc_id", "repeat('w ', 200000) text", "'large' source")
+    docs = large.union(spark.createDataFrame(small, "doc_id long, text string, source string"))
+    taken, target = Counter(), {}
+    for r in mixing.mix(docs).collect():
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+    for source, goal in target.items():
+        assert taken[source] == pytest.approx(goal, rel=0.01, abs=1)
+    kept = {r.source for r in mixing.mix_documents(docs).select("source").distinct().collect()}
+    assert kept == set(target)
+
+
 def test_shards_are_even_stable_and_replace_clashing_columns(spark):
     names = tuple(f"n{i}" for i in range(10))
     table, fewer = shards.lookup_table(names, 9973), shards.lookup_table(names[:-1], 9973)
