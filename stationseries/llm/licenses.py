@@ -1,16 +1,19 @@
 """License scan: phrases, and an exact set-similarity join with license texts.
 
-A text block (a line) matches a template when it holds at least four fifths of
-the template's distinct words. The join is exact but looks at few blocks:
+A text block is a window of a quarter more words than the template has, which
+starts at any of the template's words and runs across line breaks. It matches
+when it holds at least four fifths of the template's distinct words, among them
+all that tell licenses apart, and no word that makes it another license. The
+join is exact but looks at few blocks:
 
 * words are ordered by how often they occur in all documents, rarest first;
 * prefix filter: a matching block holds one of the template's rarest words,
   since it may miss no more than a fifth of them;
-* length filter: a block with too few words of the templates can't match;
-* position filter: from the first shared rare word on, both sides must still
-  have enough words left.
+* length and position filter: from its start on, a block must have enough
+  words of the template.
 
-Only blocks that pass all three are compared word by word.
+Only blocks that pass these are compared word by word. Of overlapping matches
+with one template, the best counts.
 
 Null and blank texts have no words and no labels. Repeated rows are judged
 alike.
@@ -18,6 +21,7 @@ alike.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,16 +58,25 @@ TEMPLATES = {
 }
 SHARE = 0.8
 
+# Words that a block must hold if the template does, since they name the license or its version.
+NAMES = "gnu apache mit mozilla cc creative commons attribution nc sa 2 3 4"
+# Words that make a text another license if the template doesn't hold them.
+VARIANTS = "nc nd sa noncommercial noderivatives noderivs sharealike lesser affero"
+
 
 @dataclass(frozen=True)
 class Templates:
     """Template words as numbers in order of frequency (0 is the rarest);
-    ``words[i]`` are the sorted numbers of template ``i``."""
+    ``words[i]`` are the sorted numbers of template ``i``, ``sizes[i]`` is its
+    length in words."""
 
     hashes: np.ndarray
     number: np.ndarray
     words: list[np.ndarray]
     labels: list[str]
+    sizes: list[int]
+    names: np.ndarray
+    variants: np.ndarray
 
 
 def _hashes(texts: list[str]) -> list[np.ndarray]:
@@ -84,33 +97,40 @@ def count_words(docs: DataFrame, vocabulary: np.ndarray, text: str = "text") ->
 
 def order_templates(docs: DataFrame, templates: dict[str, str], text: str = "text") -> Templates:
     words = _hashes(list(templates))
-    hashes = np.unique(np.concatenate(words))
+    names, variants = _hashes([NAMES, VARIANTS])
+    hashes = np.unique(np.concatenate([*words, names, variants]))
     number = np.empty(len(hashes), np.int64)
     number[np.lexsort([hashes, count_words(docs, hashes, text)])] = np.arange(len(hashes))
-    own = [np.unique(number[np.searchsorted(hashes, w)]) for w in words]
-    return Templates(hashes, number, own, list(templates.values()))
+    own, (names, variants) = ([np.unique(number[np.searchsorted(hashes, w)]) for w in some]
+                              for some in (words, (names, variants)))
+    return Templates(hashes, number, own, list(templates.values()), [len(w) for w in words], names, variants)
 
 
-def matches(block: np.ndarray, number: np.ndarray, wanted: Templates, share: float) -> list[tuple[int, int, float]]:
-    """Block, template and share of the template's words in the block, for all
-    that reach ``share``. The pairs of block and word are distinct and sorted."""
+def matches(number: np.ndarray, place: np.ndarray, wanted: Templates, share: float) -> list[tuple[int, int, float]]:
+    """First word, template and share of the template's words for all blocks
+    that match. The words come with their rising places in the text."""
     found = []
-    first = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]])) if len(block) else block
-    length = np.diff(np.append(first, len(block)))
-    which = np.repeat(np.arange(len(first)), length)
-    left = length[which] - (np.arange(len(block)) - first[which])  # words of the block from here on
-    for template, words in enumerate(wanted.words):
-        need = int(np.ceil(share * len(words) - 1e-9))
-        prefix = words[:len(words) - need + 1]
-        place = np.searchsorted(prefix, number)
-        shared = np.flatnonzero((prefix[np.minimum(place, len(prefix) - 1)] == number) & (length[which] >= need))
-        shared = shared[np.unique(which[shared], return_index=True)[1]]  # the first of each block
-        shared = shared[(left[shared] >= need) & (len(words) - place[shared] >= need)]
-        for at in shared:
-            start = first[which[at]]
-            both = len(np.intersect1d(number[start:start + length[which[at]]], words, assume_unique=True))
-            if both >= need:
-                found.append((int(block[at]), template, both / len(words)))
+    for template, (words, size) in enumerate(zip(wanted.words, wanted.sizes, strict=True)):
+        need, reach = int(np.ceil(share * len(words) - 1e-9)), int(np.ceil(size / share - 1e-9))
+        rare, held, other = (np.isin(np.arange(len(wanted.hashes)), some)[number] for some in
+                             (words[:len(words) - need + 1], words, np.setdiff1d(wanted.variants, words)))
+        own, rare, other = np.flatnonzero(held), place[rare], place[other]
+        start = place[own]
+        end = np.searchsorted(start, start + reach)
+        near = np.searchsorted(rare, start + reach) > np.searchsorted(rare, start)
+        pure = np.searchsorted(other, start + size) == np.searchsorted(other, start)
+        names, good = np.intersect1d(wanted.names, words), []
+        for i in np.flatnonzero(near & pure & (end - np.arange(len(own)) >= need)):
+            both = np.unique(number[own[i:end[i]]])
+            if len(both) >= need and np.isin(names, both).all():
+                good.append((int(start[i]), int(own[i]), len(both) / len(words)))
+        after = -1
+        for i, (first, _, _) in enumerate(good):
+            if first >= after:
+                rivals = itertools.takewhile(lambda g, stop=first + size: g[0] < stop, itertools.islice(good, i, None))
+                best = max(rivals, key=lambda g: g[2])
+                found.append((best[1], template, best[2]))
+                after = best[0] + size
     return found
 
 
@@ -130,13 +150,12 @@ def scan(column: pa.Array, wanted: Templates, share: float = SHARE) -> list[pa.A
     known = np.minimum(np.searchsorted(wanted.hashes, words.hashes), len(wanted.hashes) - 1)
     use = np.flatnonzero(wanted.hashes[known] == words.hashes)
     lines = np.concatenate([[0], np.cumsum(words.data == 10)])
-    block = lines[words.start] + words.doc  # a new document starts a new line
-    pairs = np.unique(block[use] * len(wanted.hashes) + wanted.number[known[use]])
+    apart = int(np.ceil(max(wanted.sizes) / share)) + 1  # so that no block runs into the next document
     blocks: list[list[dict]] = [[] for _ in range(rows)]
-    for line, template, held in matches(*np.divmod(pairs, len(wanted.hashes)), wanted, share):
-        doc = words.doc[np.searchsorted(block, line)]
-        top = lines[words.at[doc]] + doc
-        blocks[doc].append({"line": int(line - top), "label": wanted.labels[template], "share": held})
+    for at, template, held in matches(wanted.number[known[use]], use + words.doc[use] * apart, wanted, share):
+        doc = words.doc[use[at]]
+        line = lines[words.start[use[at]]] - lines[words.at[doc]]
+        blocks[doc].append({"line": int(line), "label": wanted.labels[template], "share": held})
     kinds = [pa.list_(pa.struct([("word", pa.int64()), ("label", pa.string())])),
              pa.list_(pa.struct([("line", pa.int64()), ("label", pa.string()), ("share", pa.float64())]))]
     return [pa.array(words.counts), pa.array(places, kinds[0]), pa.array(blocks, kinds[1])]
