@@ -3,8 +3,8 @@
 The network reads short stretches of a text's bytes forwards and backwards and
 gives every position a probability for each language; the text gets the
 language with the highest mean over all its positions. It is trained in NumPy
-by backpropagation through time, on a sample of labelled texts whose size is a
-parameter; every whole text is then read.
+by backpropagation through time, on a sample of different labelled texts whose
+size for each language is a parameter; every whole text is then read.
 
 A text that is null or has no letter is ``und`` with score 0. Repeated rows are
 judged alike. Without any labelled text, every document is ``und``.
@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from .packed import annotate, column_bytes
@@ -24,7 +25,7 @@ from .storage import read_documents
 
 UNITS = 8
 STRETCH = 96       # bytes that are read in one go
-SAMPLE = 3000      # labelled texts to learn from
+SAMPLE = 3000      # labelled texts of each language to learn from, at most
 STEPS, BATCH = 500, 128
 RATE = 0.02
 
@@ -140,12 +141,25 @@ def predict(column: pa.Array, net: Network) -> list[pa.Array]:
     return [pa.array(np.array(net.languages, object)[best], pa.string()), pa.array(np.minimum(share, 1.0))]
 
 
+def sample_texts(labelled: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` different texts of each language, as ``lang`` and ``text``."""
+    rows = labelled.select("lang", "text", F.xxhash64("text").alias("hash"))
+    different = rows.select("lang", "hash").distinct()
+    # Thin out large languages by hash first, so that few rows are left to rank.
+    share = 2 * most / F.col("n")
+    thinned = (different.join(F.broadcast(different.groupBy("lang").agg(F.count("*").alias("n"))), "lang")
+               .filter((F.col("n") <= 4 * most) | (F.pmod("hash", F.lit(1 << 30)) < share * (1 << 30))))
+    rank = F.row_number().over(W.partitionBy("lang").orderBy(F.pmod("hash", F.lit(1 << 30)), "hash"))
+    picked = thinned.withColumn("rank", rank).filter(F.col("rank") <= most).select("lang", "hash")
+    return (rows.join(F.broadcast(picked), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text"))
+            .orderBy("lang", "hash").select("lang", "text"))
+
+
 def identify(docs: DataFrame, labelled: DataFrame, text: str = "text", sample: int = SAMPLE) -> DataFrame:
     """``docs`` as the struct ``row`` with ``lang_pred`` and ``score``; learns
-    from ``labelled`` (text, lang)."""
+    from up to ``sample`` texts of each language in ``labelled`` (text, lang)."""
     letter = r"\p{L}"
-    rows = (labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(letter))
-            .orderBy(F.xxhash64("text"), "lang").limit(sample).select("text", "lang").collect())
+    rows = sample_texts(labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(letter)), sample).collect()
     if not rows:
         return docs.select(F.struct("*").alias("row"), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     net = train([r.text.encode() for r in rows], [r.lang for r in rows])

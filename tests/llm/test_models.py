@@ -64,3 +64,12 @@ def test_languages_of_held_out_texts(spark):
     assert [got[i].lang_pred for i in (300, 301, 302, 303)] == ["und", "und", "und", "aa"]
     assert all(0 <= r.score <= 1 for r in got.values())
     assert language.identify(docs, docs.limit(0)).filter("lang_pred != 'und'").count() == 0
+
+
+def test_rare_languages_are_learnt_beside_many_copies(spark):
+    rows = [("the same text", "aa")] * 3000 + [(f"text {i}", "aa") for i in range(900)] + [(f"ñe ció {i}", "cc") for i in range(3)]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    got = [(r.lang, r.text) for r in language.sample_texts(labelled, 50).collect()]
+    assert len(set(got)) == len(got) and Counter(lang for lang, _ in got) == {"aa": 50, "cc": 3}
+    found = language.identify(labelled.limit(0).union(labelled.filter("lang = 'cc'")), labelled, sample=50)
+    assert {r.lang_pred for r in found.collect()} == {"cc"}
