@@ -53,5 +53,5 @@ def assign_shards(docs: DataFrame, shards: tuple[str, ...] = SHARDS, key: str =
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slot and shard of every document."""
-    return assign_shards(read_documents(spark, data_dir).select("doc_id", "source", "n_chars"))
+    """Every document with its slot and shard."""
+    return assign_shards(read_documents(spark, data_dir))

@@ -63,3 +63,10 @@ def test_shards_are_even_stable_and_replace_clashing_columns(spark):
     got = shards.assign_shards(docs, names).collect()
     assert len(got) == 3 and len({r.shard for r in got if r.doc_id == 1}) == 1
     assert shards.assign_shards(docs.limit(0)).count() == 0
+
+
+def test_whole_documents_get_a_shard(spark, sf001):
+    docs = shards.read_documents(spark, sf001)
+    got = shards.shard_documents(spark, sf001)
+    assert got.columns == [*docs.columns, "slot", "shard"]
+    assert got.select(docs.columns).exceptAll(docs).count() == 0 and got.count() == docs.count()
