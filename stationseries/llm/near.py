@@ -10,10 +10,12 @@ more form the groups. Two texts of similarity 0.8 agree in two of the 14 bands
 with a probability of 0.999, texts that share a mere passage hardly ever.
 
 The members of a pair of bands are not simply compared all with all. They are first
-compared with one of them, chosen by hash, what did not match with up to four
-others, and the rest with up to sixteen. The links so far give groups, and only members of different groups in
-one pair of bands are then compared with each other, which finds every missing link
-between groups. A text that is found nowhere similar stays alone.
+compared with the most typical of them, the one with the fewest shingles that no other
+text has; what did not match, with up to four others, and the rest with up to sixteen.
+The links so far give groups, and only members of different groups in one pair of
+bands are then compared with each other, which finds every missing link between
+groups. Before two texts meet, their numbers of own shingles, which the other one can't have,
+tell whether they can be similar at all. A text that is found nowhere similar stays alone.
 
 Equal texts are one group from the start. A null text is a group of its own;
 blank texts that are equal form a group. Repeated rows with one id get one
@@ -26,10 +28,9 @@ import functools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import task_count
 from .components import components
 from .packed import PUNCTUATION, Words, annotate, mix, powers, tally
 from .storage import read_documents, save
@@ -115,6 +116,40 @@ def similarity(one: np.ndarray, other: np.ndarray, weights: np.ndarray) -> float
                      weight / max(1e-9, weights[every & (CELLS - 1)].sum() - weight)))
 
 
+def describe(sets: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Per text (id): ``sizes``, the number and the weight of all its shingles and
+    of its own, which no other text has."""
+
+    def spell(batches):
+        for batch in batches:
+            parts = [np.frombuffer(x, np.uint32) for x in batch.column("shingles").to_pylist()]
+            ids = np.repeat(batch.column("id").to_numpy(), [len(x) for x in parts])
+            shingle = np.concatenate(parts) if parts else np.zeros(0, np.uint32)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(shingle.view(np.int32)), pa.array(weights[shingle & (CELLS - 1)])],
+                                             ["id", "shingle", "weight"])
+
+    rows = sets.mapInArrow(spell, "id long, shingle int, weight float")
+    own = (rows.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last"), F.min("weight").alias("weight"))
+           .filter("id = last").groupBy("id").agg(F.count("*").alias("n"), F.sum("weight").alias("weight")))
+    whole = sets.mapInArrow(lambda batches: (pa.RecordBatch.from_arrays(
+        [batch.column("id"), *(pa.array([f(np.frombuffer(x, np.uint32)) for x in batch.column("shingles").to_pylist()], pa.float64())
+                               for f in (len, lambda x: weights[x & (CELLS - 1)].sum()))], ["id", "all", "all_weight"])
+        for batch in batches), "id long, all double, all_weight double")
+    return whole.join(own, "id", "left").select("id", F.array(*[F.coalesce(c, F.lit(0)).cast("float") for c in (
+        "all", "all_weight", "n", "weight")]).alias("sizes"))
+
+
+def may_match(one: str, other: str, least: float) -> Column:
+    """Whether two texts can be similar enough: neither has the other's own shingles."""
+
+    def reaches(k: int) -> Column:
+        (all_, own), (its, its_own) = ((F.col(c)[k], F.col(c)[k + 2]) for c in (one, other))
+        both = F.least(all_ - own, its - its_own)
+        return both >= (least - 1e-4) * (all_ + its - both)
+
+    return reaches(0) | reaches(1)
+
+
 def compare(pairs: DataFrame, sets: DataFrame, weights: np.ndarray) -> DataFrame:
     """``pairs`` (a, b) with the similarity of their texts."""
 
@@ -129,13 +164,13 @@ def compare(pairs: DataFrame, sets: DataFrame, weights: np.ndarray) -> DataFrame
     def side(name: str, column: str) -> DataFrame:
         return sets.select(F.col("id").alias(name), F.col("shingles").alias(column))
 
-    spread = task_count(pairs.sparkSession)
-    return (pairs.join(side("a", "one"), "a").join(side("b", "other"), "b").repartition(spread, "a", "b")
-            .mapInArrow(run, "a long, b long, similarity double"))
+    return pairs.join(side("a", "one"), "a").join(side("b", "other"), "b").mapInArrow(run, "a long, b long, similarity double")
 
 
 def linked(members: DataFrame, sets: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
-    """Groups (node, root) of the members (band, id) that similar texts hold together."""
+    """Groups (node, root) of the members (band, id, bands) that similar texts hold together."""
+    sizes = save(describe(sets, weights), "sizes")
+    members = save(members.join(sizes, "id"), "members")
 
     def check(pairs: DataFrame) -> DataFrame:
         found = compare(pairs.distinct(), sets, weights).filter(F.col("similarity") >= least)
@@ -144,24 +179,30 @@ def linked(members: DataFrame, sets: DataFrame, weights: np.ndarray, least: floa
     def pairs(df: DataFrame, one: str, other: str) -> DataFrame:
         return df.select("band", "id", F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
 
-    links, left = [], members
+    links, left = [], members.select("band", "id", "sizes")
     for turn in range(TURNS):
         hashed = F.xxhash64("id", F.lit(turn))
+        typical = F.struct((F.col("sizes")[2] / F.col("sizes")[0]).alias("own"), hashed.alias("order"))
         leads = (left.groupBy("band", F.pmod(hashed, F.lit(4 ** turn)).alias("part"))
-                 .agg(F.min(F.struct(hashed.alias("order"), "id"))["id"].alias("lead")))
-        stars = pairs(left.join(leads, "band").filter("id != lead"), "id", "lead")
+                 .agg(F.min_by(F.struct(F.col("id").alias("lead"), F.col("sizes").alias("its")), typical).alias("lead"))
+                 .select("band", "lead.*"))
+        stars = pairs(left.join(leads, "band").filter("id != lead").filter(may_match("sizes", "its", least)), "id", "lead")
         links.append(check(stars.select("a", "b")))
         done = save(stars.join(links[-1], ["a", "b"], "left_semi").select("band", "id").distinct(), "matched")
         left = save(left.join(done, ["band", "id"], "left_anti"), "members")
     links = functools.reduce(DataFrame.union, links)
     roots = components(links)
     grouped = members.join(roots, F.col("id") == F.col("node"), "left").select(
-        "band", "id", F.coalesce("root", "id").alias("root"))
+        "band", "id", "bands", "sizes", F.coalesce("root", "id").alias("root"))
     counts = grouped.groupBy("band", "root").agg(F.count("*").alias("n"))
     largest = counts.groupBy("band").agg(F.count("*").alias("groups"), F.max_by("root", F.struct("n", "root")).alias("main"))
-    mixed = save(grouped.join(largest.filter("groups > 1"), "band").select("band", "id", "root", "main"), "mixed")
-    others = mixed.filter("root != main").select("band", F.col("id").alias("other"), F.col("root").alias("its_root"))
-    across = mixed.join(others, "band").filter("root != its_root AND (root = main OR id < other)")
+    mixed = save(grouped.join(largest.filter("groups > 1"), "band").select("band", "id", "bands", "sizes", "root", "main"), "mixed")
+    others = mixed.filter("root != main").select("band", F.col("id").alias("other"), F.col("bands").alias("its_bands"),
+                                                 F.col("sizes").alias("its_sizes"), F.col("root").alias("its_root"))
+    # Two texts meet only in the first pair of bands in which they agree.
+    first = F.slice(F.array_intersect("bands", "its_bands"), 1, 2)
+    across = mixed.join(others, "band").filter("root != its_root AND (root = main OR id < other)").filter(
+        may_match("sizes", "its_sizes", least)).filter(F.xxhash64(first[0], first[1]) == F.col("band"))
     return components(links.union(check(pairs(across, "id", "other").select("a", "b"))))
 
 
@@ -185,8 +226,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         F.xxhash64("k", "draw").alias("band"), "id")
     agreed = (shared(members).groupBy("id").agg(F.sort_array(F.collect_set("band")).alias("bands"))
               .select("id", "bands", F.posexplode("bands").alias("k", "one"))
-              .select("id", "one", F.explode(F.slice("bands", F.col("k") + 2, F.lit(BANDS))).alias("other")))
-    members = save(shared(agreed.select(F.xxhash64("one", "other").alias("band"), "id")), "members")
+              .select("id", "bands", "one", F.explode(F.slice("bands", F.col("k") + 2, F.lit(BANDS))).alias("other")))
+    members = save(shared(agreed.select(F.xxhash64("one", "other").alias("band"), "id", "bands")).drop("n"), "members")
     wanted = members.select("id").distinct()
 
     def listed(column: pa.Array) -> list[pa.Array]:
@@ -199,7 +240,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         return [pa.array([low[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:])], pa.binary())]
 
     sets = save(annotate(docs.join(wanted, "id", "left_semi"), listed, "shingles binary")
-                .select("row.id", "shingles").dropDuplicates(["id"]), "sets")
+                .select("row.id", "shingles"), "sets")
     groups = linked(members, sets, weights, least)
     roots = texts.join(groups, F.col("id") == F.col("node"), "left").select(
         "copy", F.coalesce("root", "id").alias("root"))

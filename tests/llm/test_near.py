@@ -40,6 +40,33 @@ def test_groups_hold_copies_and_leave_others_alone(spark):
     assert near.drop_near_duplicates(table.limit(0)).count() == 0
 
 
+def test_every_similar_pair_shares_a_group(spark):
+    rng = random.Random(4)
+    texts = []
+    for _ in range(3):
+        base = [f"w{rng.randrange(3000)}" for _ in range(240)]
+        for _ in range(70):
+            copy = list(base)
+            for _ in range(rng.randrange(14)):
+                copy[rng.randrange(240)] = f"new{rng.randrange(10 ** 6)}"
+            texts.append(" ".join(copy))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    group = {r.doc_id: r.group_id for r in near.near_duplicates(table).collect()}
+    sets = [shingles(t) for t in texts]
+    close = {}
+    for a in range(len(texts)):
+        for b in range(a):
+            share = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+            if share >= 0.8:
+                assert group[a] == group[b]
+            if share >= 0.7:
+                close.setdefault(a, set()).add(group[b])
+                close.setdefault(b, set()).add(group[a])
+    members = [i for i in group if list(group.values()).count(group[i]) > 1]
+    assert len(set(group.values())) > 6 and members
+    assert all(group[i] in close[i] for i in members)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, k) for k in range(6, 40)] + [(1, 2), (2, 1), (3, 3)]
     got = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
