@@ -14,8 +14,8 @@ compared with the most typical of them, the one with the fewest shingles that no
 text has; what did not match, with up to four others, and the rest with up to sixteen.
 The links so far give groups, and only members of different groups in one pair of
 bands are then compared with each other, which finds every missing link between
-groups. Before two texts meet, their numbers of own shingles, which the other one can't have,
-tell whether they can be similar at all. A text that is found nowhere similar stays alone.
+groups. Before two texts meet, small descriptions tell whether they can be similar at all:
+how many shingles no other text has, and a sketch that bounds how many differ. A text that is found nowhere similar stays alone.
 
 Equal texts are one group from the start. A null text is a group of its own;
 blank texts that are equal form a group. Repeated rows with one id get one
@@ -39,6 +39,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, DRAWS = 14, 3
 TURNS = 3
+SKETCH = 8       # 64-bit words of a text's sketch
 CELLS = 1 << 16  # of the table of shingle frequencies
 POOL = 1 << 16   # of random draws
 
@@ -116,9 +117,16 @@ def similarity(one: np.ndarray, other: np.ndarray, weights: np.ndarray) -> float
                      weight / max(1e-9, weights[every & (CELLS - 1)].sum() - weight)))
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of the sketch's bits, whether an odd number of shingles falls on
+    it. Two texts differ in at most as many bits as in shingles."""
+    bit = (shingles * np.uint32(0x9E3779B1)) >> np.uint32(32 - 9)
+    return np.packbits(np.bincount(bit, minlength=64 * SKETCH).astype(np.uint8) & 1).view(np.int64)
+
+
 def describe(sets: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Per text (id): ``sizes``, the number and the weight of all its shingles and
-    of its own, which no other text has."""
+    """Per text (id): ``sketch``, and in ``sizes`` the number and the weight of
+    all its shingles and of its own, which no other text has."""
 
     def spell(batches):
         for batch in batches:
@@ -128,26 +136,38 @@ def describe(sets: DataFrame, weights: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(shingle.view(np.int32)), pa.array(weights[shingle & (CELLS - 1)])],
                                              ["id", "shingle", "weight"])
 
-    rows = sets.mapInArrow(spell, "id long, shingle int, weight float")
-    own = (rows.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last"), F.min("weight").alias("weight"))
+    def sum_up(batches):
+        for batch in batches:
+            parts = [np.frombuffer(x, np.uint32) for x in batch.column("shingles").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array([len(x) for x in parts], pa.float64()),
+                 pa.array([float(weights[x & (CELLS - 1)].sum()) for x in parts], pa.float64()),
+                 pa.array([parities(x) for x in parts], pa.list_(pa.int64()))], ["id", "all", "all_weight", "sketch"])
+
+    own = (sets.mapInArrow(spell, "id long, shingle int, weight float").groupBy("shingle")
+           .agg(F.min("id").alias("id"), F.max("id").alias("last"), F.min("weight").alias("weight"))
            .filter("id = last").groupBy("id").agg(F.count("*").alias("n"), F.sum("weight").alias("weight")))
-    whole = sets.mapInArrow(lambda batches: (pa.RecordBatch.from_arrays(
-        [batch.column("id"), *(pa.array([f(np.frombuffer(x, np.uint32)) for x in batch.column("shingles").to_pylist()], pa.float64())
-                               for f in (len, lambda x: weights[x & (CELLS - 1)].sum()))], ["id", "all", "all_weight"])
-        for batch in batches), "id long, all double, all_weight double")
-    return whole.join(own, "id", "left").select("id", F.array(*[F.coalesce(c, F.lit(0)).cast("float") for c in (
+    whole = sets.mapInArrow(sum_up, "id long, all double, all_weight double, sketch array<long>")
+    return whole.join(own, "id", "left").select("id", "sketch", F.array(*[F.coalesce(c, F.lit(0)).cast("float") for c in (
         "all", "all_weight", "n", "weight")]).alias("sizes"))
 
 
-def may_match(one: str, other: str, least: float) -> Column:
-    """Whether two texts can be similar enough: neither has the other's own shingles."""
+def may_match(least: float) -> Column:
+    """Whether two texts, described by (sizes, sketch) and (its_sizes,
+    its_sketch), can be similar enough. They differ at least in their own shingles
+    and in as many as their sketches do; no shingle weighs less than 1."""
+    (n, weight, own, own_weight), (its_n, its_weight, its_own, its_own_weight) = (
+        [F.col(c)[k] for k in range(4)] for c in ("sizes", "its_sizes"))
+    bits = sum((F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("its_sketch")[k])) for k in range(SKETCH)), F.lit(0))
+    share = (1 - least) / (1 + least) + 1e-4  # of both texts' shingles that may differ
 
-    def reaches(k: int) -> Column:
-        (all_, own), (its, its_own) = ((F.col(c)[k], F.col(c)[k + 2]) for c in (one, other))
-        both = F.least(all_ - own, its - its_own)
-        return both >= (least - 1e-4) * (all_ + its - both)
+    def differ(all_, its_all, own, its_own):
+        return all_ + its_all - 2 * F.least(all_ - own, its_all - its_own)
 
-    return reaches(0) | reaches(1)
+    plain = F.greatest(bits, differ(n, its_n, own, its_own)) <= share * (n + its_n)
+    weighted = F.greatest(own_weight + its_own_weight + F.greatest(bits - own - its_own, F.lit(0)),
+                          differ(weight, its_weight, own_weight, its_own_weight)) <= share * (weight + its_weight)
+    return plain | weighted
 
 
 def compare(pairs: DataFrame, sets: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -179,30 +199,30 @@ def linked(members: DataFrame, sets: DataFrame, weights: np.ndarray, least: floa
     def pairs(df: DataFrame, one: str, other: str) -> DataFrame:
         return df.select("band", "id", F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
 
-    links, left = [], members.select("band", "id", "sizes")
+    links, left = [], members.select("band", "id", "sizes", "sketch")
     for turn in range(TURNS):
         hashed = F.xxhash64("id", F.lit(turn))
         typical = F.struct((F.col("sizes")[2] / F.col("sizes")[0]).alias("own"), hashed.alias("order"))
         leads = (left.groupBy("band", F.pmod(hashed, F.lit(4 ** turn)).alias("part"))
-                 .agg(F.min_by(F.struct(F.col("id").alias("lead"), F.col("sizes").alias("its")), typical).alias("lead"))
+                 .agg(F.min_by(F.struct(F.col("id").alias("lead"), F.col("sizes").alias("its_sizes"), F.col("sketch").alias("its_sketch")), typical).alias("lead"))
                  .select("band", "lead.*"))
-        stars = pairs(left.join(leads, "band").filter("id != lead").filter(may_match("sizes", "its", least)), "id", "lead")
+        stars = pairs(left.join(leads, "band").filter("id != lead").filter(may_match(least)), "id", "lead")
         links.append(check(stars.select("a", "b")))
         done = save(stars.join(links[-1], ["a", "b"], "left_semi").select("band", "id").distinct(), "matched")
         left = save(left.join(done, ["band", "id"], "left_anti"), "members")
     links = functools.reduce(DataFrame.union, links)
     roots = components(links)
     grouped = members.join(roots, F.col("id") == F.col("node"), "left").select(
-        "band", "id", "bands", "sizes", F.coalesce("root", "id").alias("root"))
+        "band", "id", "bands", "sizes", "sketch", F.coalesce("root", "id").alias("root"))
     counts = grouped.groupBy("band", "root").agg(F.count("*").alias("n"))
     largest = counts.groupBy("band").agg(F.count("*").alias("groups"), F.max_by("root", F.struct("n", "root")).alias("main"))
-    mixed = save(grouped.join(largest.filter("groups > 1"), "band").select("band", "id", "bands", "sizes", "root", "main"), "mixed")
+    mixed = save(grouped.join(largest.filter("groups > 1"), "band").select("band", "id", "bands", "sizes", "sketch", "root", "main"), "mixed")
     others = mixed.filter("root != main").select("band", F.col("id").alias("other"), F.col("bands").alias("its_bands"),
-                                                 F.col("sizes").alias("its_sizes"), F.col("root").alias("its_root"))
+                                                 F.col("sizes").alias("its_sizes"), F.col("sketch").alias("its_sketch"), F.col("root").alias("its_root"))
     # Two texts meet only in the first pair of bands in which they agree.
     first = F.slice(F.array_intersect("bands", "its_bands"), 1, 2)
     across = mixed.join(others, "band").filter("root != its_root AND (root = main OR id < other)").filter(
-        may_match("sizes", "its_sizes", least)).filter(F.xxhash64(first[0], first[1]) == F.col("band"))
+        may_match(least)).filter(F.xxhash64(first[0], first[1]) == F.col("band"))
     return components(links.union(check(pairs(across, "id", "other").select("a", "b"))))
 
 
