@@ -13,10 +13,10 @@ import argparse
 import inspect
 import sys
 
-from .plans import analysis, collection, forecasting, quality, raw, reports, series, uploads
+from .plans import analysis, collection, forecasting, history, quality, raw, reports, series, uploads
 from .streaming import jobs as streaming
 
-MODULES = (uploads, raw, collection, quality, series, analysis, forecasting, reports, streaming)
+MODULES = (uploads, raw, collection, quality, series, analysis, forecasting, history, reports, streaming)
 
 
 def available_jobs() -> dict:

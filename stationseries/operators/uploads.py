@@ -211,7 +211,7 @@ def ordered_series(canon: DataFrame) -> DataFrame:
         "station", "row_no", "date", *ALL_TEMPERATURES, "first_month", "last_month")
 
 
-def page_rows(canon: DataFrame, offset: int = 100000, size: int = 100) -> DataFrame:
+def page_rows(canon: DataFrame, offset: int, size: int = 100) -> DataFrame:
     """Rows ``offset + 1`` to ``offset + size`` in (station, date nulls last,
     file_name) order.
 

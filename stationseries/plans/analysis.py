@@ -5,13 +5,14 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import decompose as dec
 from ..operators import diagnostics as diag
 from ..session import materialize, ship_package
+from ..sources.sinks import new_run_id, shared_root
 from .series import daily, dense
 
 
@@ -93,14 +94,14 @@ def _strength_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
                               resid_mean=float(np.mean(d.resid)), resid_std=float(np.std(d.resid)))])
 
 
-def analyze_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def analyze_series(spark: SparkSession, data_dir: str, target: str = "temp_day") -> DataFrame:
     """The analysis report: one row per station with its moments, stationarity,
     counts of significant lags, detected periods, suggested orders, and the
     STL strengths for the primary (smallest) period and every other one found
     (period 7 when none is found)."""
     ship_package(spark)
-    s = daily(spark, data_dir)
-    d = dense(spark, data_dir)
+    s = daily(spark, data_dir, target)
+    d = dense(spark, data_dir, target)
     moments = diag.series_moments(s)
     acf_rows = materialize(diag.acf(s))
     sig = materialize(diag.significant_lags(acf_rows, diag.pacf(s)))
@@ -131,3 +132,46 @@ def analyze_series(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("significant_pacf_lags", F.lit(0)).alias("significant_pacf_lags"),
         F.coalesce("periods", F.array().cast("array<int>")).alias("periods"),
         "p", "d", "q", "sp", "sd", "sq", "s", "decompositions")
+
+
+def analysis_items(spark: SparkSession, data_dir: str, target: str = "temp_day") -> DataFrame:
+    """The analysis report in long form: station, section, item and value. What
+    cannot be computed has no value; a station without values has its rows too."""
+    series = daily(spark, data_dir, target)
+    report = series.select("station").distinct().join(analyze_series(spark, data_dir, target), "station", "left")
+    periods = diag.seasonal_periods(diag.acf(series, extra=1)).select(
+        "station", F.lit("periods").alias("section"), F.col("period").cast("string").alias("item"), F.col("acf").alias("value"))
+
+    def item(section: str, name: str, value) -> Column:
+        return F.struct(F.lit(section).alias("section"), F.lit(name).alias("item"), value.cast("double").alias("value"))
+
+    def zero(name: str) -> Column:
+        return F.coalesce(name, F.lit(0))
+
+    items = [item("statistics", "n", zero("n"))]
+    items += [item("statistics", c, F.col(c)) for c in ("mean", "std", "min", "max", "skewness", "kurtosis")]
+    items += [item("stationarity", name, F.col(c)) for name, c in (
+        ("statistic", "adf_statistic"), ("p_value", "adf_p_value"), ("stationary", "stationary"))]
+    items += [item("autocorrelation", f"significant_{k}", zero(f"significant_{k}_lags")) for k in ("acf", "pacf")]
+    items += [item("orders", c, F.col(c)) for c in ("p", "d", "q", "sp", "sd", "sq", "s")]
+    parts = report.select("station", F.explode_outer("decompositions").alias("part")).select(
+        "station", F.concat(F.lit("decomposition_"), F.coalesce("part.period", F.lit(7)).cast("string")).alias("section"),
+        F.inline(F.array(*[F.struct(F.lit(c).alias("item"), F.col(f"part.{c}").alias("value")) for c in (
+            "strength_trend", "strength_seasonal", "resid_std")])))
+    return report.select("station", F.inline(F.array(*items))).unionByName(periods).unionByName(parts)
+
+
+def stored_analysis(spark: SparkSession, data_dir: str, target: str = "temp_day", store: str | None = None) -> DataFrame:
+    """Analyse each upload station's series, add the report to the store of
+    reports under a run identifier of its own, and return it as read back."""
+    run_id = new_run_id()
+    store = store or f"{shared_root(spark)}/stationseries/reports"
+    items = analysis_items(spark, data_dir, target).withColumn("run_id", F.lit(run_id))
+    items.write.mode("append").partitionBy("run_id").parquet(store)
+    return read_report(spark, store, run_id)
+
+
+def read_report(spark: SparkSession, store: str, run_id: str) -> DataFrame:
+    """One run's report from the store."""
+    rows = spark.read.schema("station string, section string, item string, value double, run_id string").parquet(store)
+    return rows.filter(F.col("run_id") == run_id).drop("run_id")

@@ -14,6 +14,7 @@ from ..operators import series as ser
 from ..session import materialize, ship_package
 from ..sources.sinks import job_dir, write_parquet
 from .analysis import analyze_series
+from .history import collected_table
 from .series import dense, dense_rows
 
 MODEL_COLUMNS = ["station", "status", "nobs", *fc.ORDER_COLS, "aic", "bic", "coefficients", "sigma2"]
@@ -78,12 +79,10 @@ def _scored(models_df: DataFrame, score: DataFrame | None) -> DataFrame:
     return base
 
 
-def tune_holdout(spark: SparkSession, data_dir: str, test_size: float = 0.2) -> DataFrame:
-    """Per station, the candidate order with the lowest test RMSE: each
-    station is decomposed once, every candidate is fitted on the train rows
-    and forecast over the test days."""
-    ship_package(spark)
-    split = ser.split_chronological(dense(spark, data_dir), test_size)
+def holdout_scores(days: DataFrame, test_size: float = 0.2) -> DataFrame:
+    """The candidate orders of each station of a daily series, with the error of
+    their forecasts over the last ``test_size`` of the days."""
+    split = ser.split_chronological(days, test_size)
     train = split.where(F.col("split") == "train").select("station", "date", "value")
     test = split.where(F.col("split") == "test").select("station", "date", F.col("value").alias("actual"))
     n_test = test.groupBy("station").agg(F.count(F.lit(1)).alias("n_test"))
@@ -97,6 +96,58 @@ def tune_holdout(spark: SparkSession, data_dir: str, test_size: float = 0.2) ->
     return fc.pick_best(scored).select(*TUNING_COLUMNS)
 
 
+def tune_holdout(spark: SparkSession, data_dir: str, test_size: float = 0.2) -> DataFrame:
+    """Per station, the candidate order with the lowest test RMSE: each
+    station is decomposed once, every candidate is fitted on the train rows
+    and forecast over the test days."""
+    ship_package(spark)
+    return holdout_scores(dense(spark, data_dir), test_size)
+
+
+LEAST_DAYS = 14  # from first to last, for a forecast
+COLLECTED_COLUMNS = ["station", "h", "status", "date", "predicted", *fc.ORDER_COLS]
+
+
+def forecast_stored(models_table: DataFrame, steps: int = 30) -> DataFrame:
+    """Forecasts of stored models, without fitting them again; models whose
+    forecast is not finite give none."""
+    predicted = fc.forecast(models_table, steps).join(models_table.select("station", *fc.ORDER_COLS), "station")
+    lost = predicted.filter(F.isnan("predicted") | (F.abs("predicted") == float("inf"))).select("station").distinct()
+    return predicted.join(lost, "station", "left_anti").select(
+        "station", "h", F.lit("ok").alias("status"), "date", "predicted", *fc.ORDER_COLS)
+
+
+def forecast_series(series: DataFrame, steps: int = 30, models_path: str | None = None) -> DataFrame:
+    """Clean each station's series, choose its orders, fit and forecast it.
+
+    Stations that cannot be forecast give one row that says why. The models are
+    kept at ``models_path``, if given, for later forecasts."""
+    span = series.groupBy("station").agg((F.datediff(F.max("date"), F.min("date")) + 1).alias("days"), F.count("value").alias("known"))
+    long = span.filter((F.col("days") >= LEAST_DAYS) & (F.col("known") > 0)).select("station")
+    days = ser.densify_daily(series.join(long, "station", "left_semi"), present=False)
+    cleaned = materialize(prep.clean_target(days).select("station", "date", "value"))
+    best = holdout_scores(cleaned).filter("best").select("station", "candidate")
+    chosen = long.join(best, "station", "left").select("station", F.coalesce("candidate", F.lit(1)).alias("candidate"))
+    table = fc.fit_models(fc.decompose(dec.gap_filled(cleaned)), fc.HOLDOUT_CANDIDATES, chosen)
+    table = write_parquet(table, models_path) if models_path else materialize(table)
+    done = materialize(forecast_stored(table, steps))
+    rest = span.join(done.select("station").distinct(), "station", "left_anti").join(
+        long.withColumn("status", F.lit("failed")), "station", "left")
+    return done.unionByName(rest.select("station", F.lit(0).alias("h"), F.coalesce("status", F.lit("too_short")).alias("status")),
+                            allowMissingColumns=True).select(*COLLECTED_COLUMNS)
+
+
+def forecast_collected(spark: SparkSession, data_dir: str, target: str = "temp_day", steps: int = 30) -> DataFrame:
+    """Forecasts for every station that has exports or pages, each with its own orders.
+
+    The models are stored; ``forecast_stored`` forecasts from them again."""
+    series = materialize(collected_table(spark, data_dir).select("station", "date", F.col(target).alias("value")))
+    out = job_dir(spark, "forecast_collected")
+    if out is None:
+        return forecast_series(series, steps)
+    return write_parquet(forecast_series(series, steps, f"{out}/models"), f"{out}/forecasts")
+
+
 def tune_in_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, the candidate order with the lowest training RMSE of its
     one-step in-sample predictions; the station is decomposed once."""

@@ -5,17 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.expressions import month_key
 from ..functions.vocab import (CLOUD_LABELS, CLOUD_SUFFIXES, PARTS, RAW_COLUMNS,
                                RAW_READINGS, WIND_DIRECTIONS, WIND_SUFFIXES)
 from ..operators import raw as ops
 from ..operators import uploads as up
 from ..sources.sinks import job_dir, write_parquet
-from ..sources.tables import read_table
+from ..sources.tables import raw_schema, read_table
 
 
-def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all export runs into one current row per station and day."""
-    return ops.latest_observations(read_table(spark, data_dir, "raw_observations"))
+def upsert_latest(rows: DataFrame, table: str) -> None:
+    """Bring the current table at ``table`` up to date with RAW rows.
+
+    The table keeps what was current before; only rows that win over the current
+    row of their station and day are added, in the months that they belong to.
+    The same rows again therefore change nothing, and no file is ever replaced,
+    so readers and a repeated run are safe at any time."""
+    new = ops.pick_latest(ops.dated_raw(rows))
+    spark = rows.sparkSession
+    new.limit(0).withColumn("month", month_key(F.col("date"))).write.mode("append").partitionBy("month").parquet(table)
+    current = read_current(spark, table)
+    winners = ops.pick_latest(current.unionByName(new))
+    added = winners.subtract(current).withColumn("month", month_key(F.col("date")))
+    added.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(table)
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The current row of each station and day of a table kept by ``upsert_latest``."""
+    schema = ops.dated_raw(spark.createDataFrame([], raw_schema().add("loaded_at", "timestamp"))).schema
+    return ops.pick_latest(spark.read.schema(schema).parquet(table))
+
+
+def latest_observations(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge all export runs into one current row per station and day.
+
+    The rows go to the current table at ``table``, by default a new one."""
+    table = table or job_dir(spark, "latest_observations")
+    rows = read_table(spark, data_dir, "raw_observations")
+    if table is None:
+        return ops.latest_observations(rows)
+    upsert_latest(rows, table)
+    return read_current(spark, table).select(*ops.CURRENT_COLUMNS)
 
 
 def encode_raw_observations(spark: SparkSession, data_dir: str, missing: str = "zero") -> DataFrame:

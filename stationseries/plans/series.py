@@ -155,11 +155,10 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.forecast_metrics(predictions(spark, data_dir))
 
 
-def fit_metrics(spark: SparkSession, data_dir: str, fitted: bool = False) -> DataFrame:
-    """Training-fit metrics per station. By default they score the stand-in
-    pairs (each day against the value a week earlier), which are exact and
-    solver-free; with ``fitted`` they score each station's seasonal ARIMA
-    in-sample predictions against the filled training values."""
+def fit_metrics(spark: SparkSession, data_dir: str, fitted: bool = True) -> DataFrame:
+    """Training-fit metrics per station: each seasonal ARIMA model's in-sample
+    predictions against the filled training values. Without ``fitted``, each day is
+    scored against the value a week earlier, which needs no model."""
     if not fitted:
         return ev.fit_metrics(predictions(spark, data_dir))
     from . import forecasting

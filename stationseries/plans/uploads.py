@@ -8,12 +8,15 @@ the jobs with them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.vocab import CANONICAL_MEASURES, ENCODED_MEASURES, FAHRENHEIT, TEMPERATURES
 from ..operators import uploads as ops
-from ..sources.sinks import job_dir, write_csv, write_parquet
+from ..sources.sinks import job_dir, read_files, write_csv, write_files, write_parquet
 from ..sources.tables import read_observations as read_csv_observations
 from ..sources.tables import CSV_NULL, read_uploads, write_observations
 
@@ -102,8 +105,11 @@ def ordered_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.ordered_series(canonical_table(spark, data_dir))
 
 
-def page_rows(spark: SparkSession, data_dir: str, offset: int = 100000) -> DataFrame:
-    """One page of 100 CANONICAL rows at an offset, in a stable order."""
+def page_rows(spark: SparkSession, data_dir: str, offset: int | None = None) -> DataFrame:
+    """One page of 100 CANONICAL rows at an offset, in a stable order; by default
+    the page in the middle of the table."""
+    if offset is None:
+        offset = read_uploads(spark, data_dir).count() // 2 // 100 * 100
     return ops.page_rows(canonical_table(spark, data_dir), offset)
 
 
@@ -138,6 +144,26 @@ def export_observations(spark: SparkSession, data_dir: str, table: str = "proces
     return back.select(*rows.columns)
 
 
+def export_csv(spark: SparkSession, data_dir: str, min_day: float | None = 0, min_evening: float | None = None,
+               output_dir: str | None = None) -> DataFrame:
+    """Write the processed, filtered and monthly tables as CSV, one file for each
+    station and table, and report what the files hold: rows, first and last date."""
+    out = job_dir(spark, "export_csv", output_dir)
+    if out is None:
+        raise RuntimeError("export_csv needs a folder to write (spark.checkpoint.dir)")
+    canon = canonical_table(spark, data_dir)
+    tables = {"processed": canon, "filtered": ops.filter_observations(canon, min_day, min_evening),
+              "monthly": ops.monthly_averages(canon)}
+    reports = []
+    for name, table in tables.items():
+        write_files(table, canon, f"{out}/{name}")
+        text = T.StructType([T.StructField(c, T.StringType()) for c in table.columns])
+        day = F.try_to_date("date", "yyyy-MM-dd") if "date" in table.columns else F.try_to_date("month", "yyyy-MM")
+        reports.append(read_files(spark, f"{out}/{name}", text, header=False).groupBy(F.col("of").alias("station")).agg(
+            F.lit(name).alias("dataset"), (F.count("*") - 1).alias("rows"), F.min(day).alias("first_date"), F.max(day).alias("last_date")))
+    return reduce(DataFrame.union, reports)
+
+
 def daily_series(spark: SparkSession, data_dir: str, target: str = "temp_day") -> DataFrame:
     """One value per upload station and date present."""
     return ops.daily_series(read_uploads(spark, data_dir), target)
@@ -226,7 +252,7 @@ SELECT station, column_name, nulls, rows, 100.0 * nulls / rows AS percent FROM l
 PAGE_ROWS_SQL = f"""
 SELECT * FROM ({CANONICAL_SQL}) canon
 ORDER BY station, date NULLS LAST, file_name, {", ".join(f"{c} NULLS FIRST" for c in CANONICAL_MEASURES + FAHRENHEIT)}
-LIMIT 100 OFFSET 100000
+LIMIT 100 OFFSET (SELECT count(*) // 2 // 100 * 100 FROM weekly_uploads)
 """
 
 ORDERED_SERIES_SQL = f"""

@@ -14,6 +14,8 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import csv, fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def new_run_id() -> str:
@@ -79,3 +81,25 @@ def write_group_files(rows: DataFrame, path: str, folder: str, name: str) -> Dat
 
     done = rows.groupBy(folder, name).applyInArrow(write, f"{folder} string, {name} string, rows long")
     return write_parquet(done, f"{path}/_files")
+
+
+# Standard CSV: a quote within quotes is doubled, line breaks stay, \\N is a missing value.
+CSV_FILE = {"nullValue": "\\N", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def write_files(rows: DataFrame, owners: DataFrame, path: str, owner: str = "station") -> None:
+    """One headed CSV file for each value of ``owner`` in ``owners``, also where
+    ``rows`` has none for it, as ``<path>/of=<value>/``. Spark's own writer
+    makes them, so ``path`` may be any storage that Spark can write to."""
+    line = F.to_csv(F.struct(*rows.columns), CSV_FILE)
+    heads = owners.select(F.col(owner).alias("of"), F.lit(0).alias("place"), F.lit(",".join(rows.columns)).alias("line")).distinct()
+    lines = heads.union(rows.select(F.col(owner).alias("of"), F.lit(1), line))
+    (lines.repartition("of").sortWithinPartitions("of", "place", "line").select("of", "line")
+     .write.mode("errorifexists").partitionBy("of").text(path))
+
+
+def read_files(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
+    """The rows of ``write_files``, with the value that each file is ``of``;
+    without ``header``, the first line of each file is a row too."""
+    return (spark.read.schema(T.StructType([*schema.fields, T.StructField("of", T.StringType())]))
+            .options(header=header, multiLine=True, **CSV_FILE).csv(path))

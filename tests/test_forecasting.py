@@ -66,5 +66,56 @@ def test_candidates_fan_out_and_best_is_unique(spark):
 def test_fit_metrics_on_fitted_values(spark, sf001):
     from stationseries.plans import series
 
-    rows = series.fit_metrics(spark, sf001, fitted=True).collect()
-    assert rows and all(r.n > 0 and r.rmse >= 0 and r.max_abs_error >= r.min_abs_error for r in rows)
+    rows = series.fit_metrics(spark, sf001).collect()
+    days = {r.station: r.n for r in series.densify_daily(spark, sf001).groupBy("station").count().withColumnRenamed("count", "n").collect()}
+    assert rows and all(r.n == days[r.station] for r in rows)
+    assert all(r.n > 0 and r.rmse >= 0 and r.max_abs_error >= r.min_abs_error for r in rows)
+
+
+def test_holdout_scores_are_the_errors_of_the_forecasts(spark, sf001):
+    import numpy as np
+
+    from stationseries.kernels import sarima, stl
+    from stationseries.operators.forecast import HOLDOUT_CANDIDATES
+    from stationseries.plans import forecasting, series
+
+    days = series.dense(spark, sf001)
+    station = days.agg({"station": "min"}).first()[0]
+    values = np.array([np.nan if r.value is None else r.value for r in days.filter(days.station == station).orderBy("date").collect()])
+    cut = int(np.floor(len(values) * 0.8))
+    train = values[:cut]
+    known = np.flatnonzero(np.isfinite(train))
+    train = np.interp(np.arange(cut), known, train[known])
+    _, parts = stl.two_stage(train)
+    z = (parts["resid"] - parts["resid"].mean()) / parts["resid"].std(ddof=1)
+    scored = {r.candidate: r for r in forecasting.tune_holdout(spark, sf001).filter(f"station = '{station}'").collect()}
+    order = sarima.Order(*HOLDOUT_CANDIDATES[1])
+    fit, steps = sarima.fit(z, order), len(values) - cut
+    ahead = sarima.forecast(order, fit.params, fit.x_tail, fit.w_tail, fit.e_tail, steps) * parts["resid"].std(ddof=1) + parts["resid"].mean()
+    h = np.arange(steps)
+    ahead += parts["trend"][-1] + parts["weekly"][-7:][h % 7]
+    if len(train) >= 365:
+        ahead += parts["yearly"][-365:][h % 365]
+    assert abs(scored[2].rmse - np.sqrt(np.nanmean((values[cut:] - ahead) ** 2))) < 1e-6
+    assert [c for c, r in scored.items() if r.best] == [min((r.rmse, c) for c, r in scored.items() if r.rmse is not None)[1]]
+
+
+def test_forecasts_of_collected_series(spark, tmp_path):
+    import datetime as dt
+    import math
+
+    from stationseries.plans import forecasting
+
+    # Made up: a yearly wave with gaps, a station with few days, and one that never measured.
+    day = dt.date(2020, 1, 1)
+    wave = lambda d: 10 * math.sin(2 * math.pi * d / 365) + (d * 7919 % 13) / 13 - 20
+    rows = [("A", day + dt.timedelta(d), None if d % 17 == 0 else wave(d)) for d in range(900)]
+    rows += [("B", day + dt.timedelta(d), 1.0) for d in range(5)] + [("C", day + dt.timedelta(d), None) for d in range(40)]
+    rows = spark.createDataFrame(rows, "station string, date date, value double")
+    got = forecasting.forecast_series(rows, 30, f"{tmp_path}/models").collect()
+    ahead = sorted((r for r in got if r.station == "A"), key=lambda r: r.h)
+    assert [r.h for r in ahead] == list(range(1, 31)) and ahead[0].date == day + dt.timedelta(900)
+    assert math.sqrt(sum((r.predicted - wave(899 + r.h)) ** 2 for r in ahead) / 30) < 2
+    assert {(r.station, r.h, r.status, r.predicted) for r in got if r.station != "A"} == {("B", 0, "too_short", None), ("C", 0, "too_short", None)}
+    again = forecasting.forecast_stored(spark.read.parquet(f"{tmp_path}/models"), 30)
+    assert {(r.h, r.predicted) for r in again.filter("station = 'A'").collect()} == {(r.h, r.predicted) for r in ahead}

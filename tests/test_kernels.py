@@ -143,8 +143,19 @@ def test_one_step_predictions_equal_values_minus_innovations():
     order = sarima.Order(1, 1, 1, 0, 0, 0, 7)
     res = sarima.fit(x, order)
     pred = sarima.one_step(x, order, res.params)
-    assert np.isnan(pred[0]) and np.all(np.isfinite(pred[2:]))
-    assert np.sqrt(np.nanmean((x - pred) ** 2)) < 1.2
+    assert np.all(np.isfinite(pred))
+    assert np.sqrt(np.mean((x - pred) ** 2)) < 1.2
+
+
+def test_first_days_are_predicted_from_estimated_earlier_ones():
+    from stationseries.kernels import sarima
+
+    day = np.arange(400)
+    season = np.tile([3.0, 1, 4, 1, 5, -9, 2], 58)[:400]
+    x = season + 0.01 * day + np.random.default_rng(3).normal(size=400) * 0.1
+    order = sarima.Order(1, 1, 1, 1, 1, 1, 7)
+    pred = sarima.one_step(x, order, sarima.fit(x, order).params)
+    assert np.all(np.isfinite(pred)) and np.abs(pred - x)[:16].max() < 1
 
 
 def test_factored_inverse_equals_direct_recursion():

@@ -189,3 +189,20 @@ def test_only_plain_numbers_are_read(spark):
     df = spark.createDataFrame([("5d", "NaN", "С 5dм/с"), ("+5.5", " 760 ", "С 3м/с")], "t string, p string, w string")
     got = df.select(parse_temperature("t"), parse_pressure("p"), parse_wind_speed("w")).collect()
     assert [tuple(r) for r in got] == [(0.0, 0.0, 0.0), (5.5, 760.0, 3.0)]
+
+
+def test_current_table_takes_late_rows_and_ignores_repeats(spark, sf001, tmp_path):
+    from stationseries.plans import raw as plans
+    from stationseries.sources.tables import read_table
+
+    rows, table = read_table(spark, sf001, "raw_observations"), f"{tmp_path}/current"
+    early = rows.filter("run_id % 2 = 0")
+    plans.upsert_latest(early, table)
+    plans.upsert_latest(rows, table)
+    files = sorted(tmp_path.rglob("part-*.parquet"))
+    held = spark.read.parquet(table).count()
+    plans.upsert_latest(early, table)
+    assert spark.read.parquet(table).count() == held and set(files) <= set(tmp_path.rglob("part-*.parquet"))
+    whole = plans.latest_observations(spark, sf001, f"{tmp_path}/other")
+    current = plans.read_current(spark, table).select(whole.columns)
+    assert current.exceptAll(whole).count() == whole.exceptAll(current).count() == 0

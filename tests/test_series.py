@@ -34,7 +34,6 @@ SQL_CASES = [
     ("classical_decompose", plans.CLASSICAL_DECOMPOSE_SQL),
     ("forecast_errors", plans.FORECAST_ERRORS_SQL),
     ("forecast_metrics", plans.FORECAST_METRICS_SQL),
-    ("fit_metrics", plans.FIT_METRICS_SQL),
     ("error_extremes", plans.ERROR_EXTREMES_SQL),
     ("trend_comparison", plans.TREND_COMPARISON_SQL),
     ("forecast_band", plans.FORECAST_BAND_SQL),
@@ -188,3 +187,7 @@ def test_error_qq_quantiles_and_line(spark):
         assert abs(r.theoretical - NormalDist().inv_cdf(p)) < 1e-12
     slope, intercept = np.polyfit([r.theoretical for r in out], [r.ordered for r in out], 1)
     assert abs(out[0].slope - slope) < 1e-9 and abs(out[0].intercept - intercept) < 1e-9
+
+
+def test_fit_metrics_without_models(spark, sf001, duck):
+    assert_same(plans.fit_metrics(spark, sf001, fitted=False), duck, plans.FIT_METRICS_SQL)

@@ -45,7 +45,7 @@ def test_month_stats_match_sql(spark, sf001, duck):
 
 def test_page_rows_match_sql_at_small_offset(spark, sf001, duck):
     got = plans.page_rows(spark, sf001, offset=150)
-    sql = plans.PAGE_ROWS_SQL.replace("OFFSET 100000", "OFFSET 150")
+    sql = plans.PAGE_ROWS_SQL.rsplit("OFFSET", 1)[0] + "OFFSET 150"
     assert got.count() == 100
     # Rows equal in (station, date, file_name) may swap, so compare as a multiset.
     assert_same(got, duck, sql)
@@ -170,3 +170,39 @@ def test_filters_match_sql(spark, sf001, duck):
     assert got.count() > 0
     assert_same(got, duck, f"SELECT * FROM ({plans.CANONICAL_SQL}) WHERE temperature_day >= 3 "
                 "AND temperature_evening >= -1 AND date BETWEEN DATE '2015-01-01' AND DATE '2020-06-30'")
+
+
+def test_page_rows_default_to_the_middle(spark, sf001, duck):
+    got = plans.page_rows(spark, sf001)
+    assert got.count() == 100
+    assert_same(got, duck, plans.PAGE_ROWS_SQL)
+
+
+def test_export_csv_files_hold_the_tables(spark, sf001, tmp_path):
+    from stationseries.sources.sinks import read_files
+
+    report = plans.export_csv(spark, sf001, min_day=99, output_dir=str(tmp_path)).collect()
+    canon = plans.canonical_table(spark, sf001)
+    stations = {r.station: r for r in canon.groupBy("station").agg(
+        F.count("*").alias("n"), F.min("date").alias("first"), F.max("date").alias("last")).collect()}
+    assert len(report) == 3 * len(stations)
+    for row in report:
+        if row.dataset == "processed":
+            own = stations[row.station]
+            assert (row.rows, row.first_date, row.last_date) == (own.n, own.first, own["last"])
+    hot = {r.station: r.n for r in canon.filter("temperature_day >= 99").groupBy("station").agg(F.count("*").alias("n")).collect()}
+    assert {r.station: r.rows for r in report if r.dataset == "filtered"} == {s: hot.get(s, 0) for s in stations}
+    out = next(tmp_path.glob("stationseries/export_csv/*"))
+    assert all(len(list(d.glob("part-*"))) == 1 for d in (out / "filtered").glob("of=*"))
+    back = read_files(spark, f"{out}/processed", canon.schema).select(*canon.columns)
+    assert back.exceptAll(canon).count() == canon.exceptAll(back).count() == 0
+
+
+def test_written_files_keep_odd_text(spark, tmp_path):
+    from stationseries.sources.sinks import read_files, write_files
+
+    rows = spark.createDataFrame([("a/b", 'x,"y"\nz\\', 0.1, None), ("a/b", "", 1e-300, " t "), ("a/b", "", 1e-300, " t ")],
+                                 "station string, name string, v double, note string")
+    write_files(rows, rows, f"{tmp_path}/t")
+    assert sorted(map(tuple, read_files(spark, f"{tmp_path}/t", rows.schema).drop("of").collect()), key=repr) == sorted(
+        map(tuple, rows.collect()), key=repr)
