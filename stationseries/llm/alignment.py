@@ -10,6 +10,9 @@ The space that the second tokenizer puts before a text is given to the first
 one too. Null and empty texts, and texts whose tokens do not spell them
 exactly, have no tokens. Repeated rows are separate documents.
 
+Where both tokenizers always cut before the space between two words, words are
+encoded one by one, and each worker remembers the last ones it met.
+
 A link's count is looked up in a sorted table of the pairs that several
 documents link. A task holds at most ``PART`` of them at a time; where there are
 more, the documents pass by once for each part.
@@ -20,7 +23,9 @@ from __future__ import annotations
 import functools
 import hashlib
 import itertools
+import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +41,8 @@ from .storage import read_documents, save
 PART = 4_000_000      # pairs that a task looks up at a time
 HELD = 4_000_000      # pairs that a task counts before it sends them
 WIDE = 256            # links of a group that are listed one by one
+KNOWN = 400_000       # words whose tokens a worker remembers
+APART = re.compile("(?<=[!-~]) (?=[!-~])")
 SEPARATORS = [",", "|", ";", ""]
 
 
@@ -65,25 +72,51 @@ class Encoders:
         self.other_bytes = [self._piece(i) for i in range(self.other.get_piece_size())]
         self.sizes = [np.array([len(b) for b in table]) for table in (self.one_bytes, self.other_bytes)]
         most = max(len(self.one_bytes), len(self.other_bytes))
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+        self.apart = self._apart()
         self.written = [f"{i}{s}" for i in range(most) for s in SEPARATORS]
 
     def _piece(self, at: int) -> bytes:
         piece = self.other.id_to_piece(at)
         return bytes([int(piece[3:5], 16)]) if self.other.is_byte(at) else piece.replace("▁", " ").encode()
 
-    def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
-        """The ids of both tokenizers; none for a text that they do not spell."""
-        used = [i for i, text in enumerate(texts) if text]
-        spaced = [" " + texts[i] for i in used]
-        encoded = self.one.encode_batch(spaced, add_special_tokens=False)
-        pieces = self.other.encode([texts[i] for i in used], num_threads=1)
-        one: list[list[int]] = [[] for _ in texts]
-        other: list[list[int]] = [[] for _ in texts]
-        for i, text, a, b in zip(used, spaced, (e.ids for e in encoded), pieces, strict=True):
-            raw = text.encode()
-            if b"".join(map(self.one_bytes.__getitem__, a)) == raw == b"".join(map(self.other_bytes.__getitem__, b)):
-                one[i], other[i] = a, b
-        return one, other
+    def _apart(self) -> bool:
+        """Whether both tokenizers always cut before a single space between visible ASCII characters."""
+        split = json.loads(self.one.to_str())["pre_tokenizer"] or {}
+        pieces = map(self.other.id_to_piece, range(self.other.get_piece_size()))
+        return split.get("type") == "ByteLevel" and split.get("use_regex", True) and not any("▁" in p.lstrip("▁") for p in pieces)
+
+    def _learn(self, parts: list[str]) -> None:
+        """Keep the ids of both tokenizers for each part, or None where they do not spell it."""
+        spaced = [" " + part for part in parts]
+        raw = [text.encode() for text in spaced]
+        lists = [[e.ids for e in self.one.encode_batch(spaced, add_special_tokens=False)], self.other.encode(parts, num_threads=1)]
+        kinds = [cut(ids, raw, *own) for ids, own in zip(lists, ((self.one_bytes, self.sizes[0]), (self.other_bytes, self.sizes[1])))]
+        for part, a, b in zip(parts, *kinds, strict=True):
+            self.known[part] = (a, b) if a and b else None
+
+    def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The ids of both kinds for all texts in a row, and their number in each
+        text; none for a text that the tokenizers do not spell."""
+        parts = [(APART.split(text) if self.apart else [text]) if text else [] for text in texts]
+        if len(self.known) > KNOWN:
+            self.known.clear()
+        self._learn(list({part for some in parts for part in some if part not in self.known}))
+        found = [[self.known[part] for part in some] for some in parts]
+        found = [[] if None in some else some for some in found]
+        data = [[b"".join([pair[kind] for pair in some]) for some in found] for kind in (0, 1)]
+        return ([np.frombuffer(b"".join(some), np.uint32).astype(np.int64) for some in data],
+                [np.array([len(x) // 4 for x in some], np.int64) for some in data])
+
+
+def cut(lists: list[list[int]], raw: list[bytes], table: list[bytes], sizes: np.ndarray) -> list[bytes | None]:
+    """Each list of ids as packed 32-bit numbers, or None where its tokens do not spell the ``raw`` text."""
+    ids = np.fromiter(itertools.chain.from_iterable(lists), np.uint32)
+    spelled, packed = b"".join(map(table.__getitem__, ids.tolist())), ids.tobytes()
+    ends = np.cumsum([0, *map(len, lists)])
+    at = np.concatenate([[0], np.cumsum(sizes[ids])])[ends].tolist()
+    return [packed[4 * a:4 * b] if spelled[c:d] == text else None for (a, b), (c, d), text in
+            zip(itertools.pairwise(ends.tolist()), itertools.pairwise(at), raw, strict=True)]
 
 
 @functools.lru_cache(maxsize=1)
@@ -138,10 +171,7 @@ def write_groups(ids: list[np.ndarray], groups: list[np.ndarray], doc_of: np.nda
 def align(column: pa.Array, both: Encoders, digest: bool) -> list[pa.Array]:
     """Per text: tokens of both kinds, groups, links, the groups in writing (or
     their SHA-256), and its different pairs of ids with the number of links of each."""
-    lists = both.encode(column.to_pylist())
-    rows = len(column)
-    counts = [np.array([len(x) for x in kind]) for kind in lists]
-    ids = [np.fromiter(itertools.chain.from_iterable(kind), np.int64, count.sum()) for kind, count in zip(lists, counts)]
+    (ids, counts), rows = both.encode(column.to_pylist()), len(column)
     sizes = [size[x] for size, x in zip(both.sizes, ids)]
     end = np.concatenate([np.cumsum(size) for size in sizes])
     group = coalesce(end - np.concatenate(sizes), end)
