@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.expressions import parse_month_label
+from ..functions.expressions import parse_month_label, parse_ymd
 from ..functions.vocab import RAW_COLUMNS
 from ..session import task_count
 
@@ -146,6 +146,30 @@ def resume_stopped_runs(runs: DataFrame, pages: DataFrame) -> DataFrame:
             .select("run_id", "station", "year", "month", "month_label", "seq"))
 
 
+def collection_plan(runs: DataFrame, pages: DataFrame, exports: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """Ranges of months that each station still lacks.
+
+    A month is done when a valid run that started after its last day holds an export
+    row or a good fetch for it. ``as_of`` is the day of the plan, by default that of
+    the latest run; only months that ended before it are planned."""
+    manifest = month_manifest(runs).where(F.col("status") == "ok")
+    asked = manifest.select("run_id", "station", F.make_date("year", "month", F.lit(1)).alias("first"))
+    valid = asked.select("run_id", "station").distinct().join(runs.select("run_id", F.to_date("started_at").alias("started")), "run_id")
+    held = (exports.select("run_id", F.trunc(parse_ymd("obs_date"), "month").alias("first")).where(F.col("first").isNotNull())
+            .union(pages.where(F.col("http_status") == 200).select("run_id", F.make_date("year", "month", F.lit(1)))).distinct())
+    done = (held.join(valid, "run_id").where(F.col("started") > F.last_day("first")).select("station", "first").distinct())
+    end = as_of if as_of is not None else runs.agg(F.max(F.to_date("started_at"))).scalar()
+    last = F.add_months(F.trunc(end, "month"), -1)  # the last month that ended before the day
+    span = asked.groupBy("station").agg(F.min("first").alias("start")).where(F.col("start") <= last)
+    months = span.select("station", F.explode(F.sequence(F.col("start"), last, F.expr("interval 1 month"))).alias("first"))
+    order = Window.partitionBy("station").orderBy("first")
+    left = months.join(done, ["station", "first"], "left_anti")
+    gaps = left.withColumn("gap", F.add_months("first", -F.row_number().over(order))).groupBy("station", "gap").agg(
+        F.min("first").alias("start"), F.max("first").alias("end"), F.count("*").cast("int").alias("months"))
+    return gaps.select("station", F.date_format("start", "MM.yyyy").alias("start_month"),
+                       F.date_format("end", "MM.yyyy").alias("end_month"), "months")
+
+
 def log_level_summary(log: DataFrame) -> DataFrame:
     """Lines per run log, and lines that mention each level anywhere."""
     v = F.col("value")

@@ -9,10 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow import csv, fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,40 +59,23 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.csv(path)
 
 
-def write_group_files(rows: DataFrame, path: str, folder: str, name: str) -> DataFrame:
-    """Write one headed CSV file for each value pair of two columns, as
-    ``<folder>=<value>/<name>.csv``, and return the number of rows in each.
-
-    The tasks write the files themselves, so ``path`` must be shared storage. A
-    task that runs again writes the same files again."""
-
-    def write(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        first, second = ("__HIVE_DEFAULT_PARTITION__" if k.as_py() is None else quote(k.as_py(), safe=" ") for k in key)
-        storage, root = fs.FileSystem.from_uri(path)
-        storage.create_dir(f"{root}/{folder}={first}")
-        body = table.drop_columns([folder, name])
-        with storage.open_output_stream(f"{root}/{folder}={first}/{second}.csv") as out:
-            csv.write_csv(body.sort_by([(c, "ascending") for c in body.column_names]), out)
-        return pa.table({folder: [key[0].as_py()], name: [key[1].as_py()], "rows": [len(table)]},
-                        schema=pa.schema({folder: pa.string(), name: pa.string(), "rows": pa.int64()}))
-
-    done = rows.groupBy(folder, name).applyInArrow(write, f"{folder} string, {name} string, rows long")
-    return write_parquet(done, f"{path}/_files")
-
-
 # Standard CSV: a quote within quotes is doubled, line breaks stay, \\N is a missing value.
 CSV_FILE = {"nullValue": "\\N", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_files(rows: DataFrame, owners: DataFrame, path: str, owner: str = "station") -> None:
-    """One headed CSV file for each value of ``owner`` in ``owners``, also where
-    ``rows`` has none for it, as ``<path>/of=<value>/``. Spark's own writer
+def write_files(rows: DataFrame, owners: DataFrame, path: str, folders: dict[str, str] | None = None,
+                columns: list[str] | None = None) -> None:
+    """One headed CSV file for each of ``owners``, also where ``rows`` has none for it.
+
+    ``folders`` gives the folder names and the columns whose values they hold,
+    by default ``of=<station>``; ``columns`` are those of the files. Spark's own writer
     makes them, so ``path`` may be any storage that Spark can write to."""
-    line = F.to_csv(F.struct(*rows.columns), CSV_FILE)
-    heads = owners.select(F.col(owner).alias("of"), F.lit(0).alias("place"), F.lit(",".join(rows.columns)).alias("line")).distinct()
-    lines = heads.union(rows.select(F.col(owner).alias("of"), F.lit(1), line))
-    (lines.repartition("of").sortWithinPartitions("of", "place", "line").select("of", "line")
-     .write.mode("errorifexists").partitionBy("of").text(path))
+    folders, columns = folders or {"of": "station"}, columns or rows.columns
+    keys = [F.col(column).alias(folder) for folder, column in folders.items()]
+    heads = owners.select(*keys, F.lit(0).alias("place"), F.lit(",".join(columns)).alias("line")).distinct()
+    lines = heads.union(rows.select(*keys, F.lit(1), F.to_csv(F.struct(*columns), CSV_FILE)))
+    (lines.repartition(*folders).sortWithinPartitions(*folders, "place", "line").select(*folders, "line")
+     .write.mode("errorifexists").partitionBy(*folders).text(path))
 
 
 def read_files(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:

@@ -98,16 +98,17 @@ def test_profile_distinct_counts_match_sql(spark, sf001, duck):
 
 def test_week_files_are_named_by_label(spark, sf001):
     import glob
+    from urllib.parse import unquote
 
     from stationseries.sources.sinks import shared_root
 
     weeks = plans.split_by_week(spark, sf001).collect()
     root = shared_root(spark).replace("file:", "")
     runs = sorted(glob.glob(f"{root}/stationseries/split_by_week/*"))
-    files = glob.glob(f"{runs[-1]}/station=*/*.csv")
-    assert sorted(f.split("/")[-1] for f in files) == sorted(f"{w.label}.csv" for w in weeks)
+    files = glob.glob(f"{runs[-1]}/station=*/label=*/part-*")
+    assert sorted(unquote(f.split("/")[-2]) for f in files) == sorted(f"label={w.label}" for w in weeks)
     one = next(w for w in weeks if w.rows > 1)
-    path = next(f for f in files if f.endswith(f"{one.label}.csv") and f"station={one.station}" in f)
+    path = next(f for f in files if f"label={one.label}/" in unquote(f) and f"station={one.station}" in f)
     with open(path, encoding="utf-8") as handle:
         assert len(handle.read().strip().splitlines()) == one.rows + 1
 

@@ -206,3 +206,45 @@ def test_current_table_takes_late_rows_and_ignores_repeats(spark, sf001, tmp_pat
     whole = plans.latest_observations(spark, sf001, f"{tmp_path}/other")
     current = plans.read_current(spark, table).select(whole.columns)
     assert current.exceptAll(whole).count() == whole.exceptAll(current).count() == 0
+
+
+def test_collection_plan_against_a_count_of_months(spark, sf001):
+    import datetime as dt
+    import re
+
+    from stationseries.plans import collection
+    from stationseries.sources.tables import read_table
+
+    runs = {r.run_id: r for r in read_table(spark, sf001, "collection_runs").collect()}
+    number = lambda y, m: 12 * y + m - 1
+    asked = {}
+    for r in collection.month_manifest(spark, sf001).filter("status = 'ok'").collect():
+        asked.setdefault(r.run_id, []).append(number(r.year, r.month))
+    done = set()
+
+    def hold(run, month):
+        if run in asked and runs[run].started_at.date() >= dt.date((month + 1) // 12, (month + 1) % 12 + 1, 1):
+            done.add((runs[run].station, month))
+
+    for r in read_table(spark, sf001, "diary_pages").select("run_id", "year", "month", "http_status").collect():
+        if r.http_status == 200:
+            hold(r.run_id, number(r.year, r.month))
+    for r in read_table(spark, sf001, "raw_observations").select("run_id", "obs_date").collect():
+        if r.obs_date and re.fullmatch(r"\d{4}-\d{1,2}-\d{1,2}", r.obs_date):
+            year, month, day = map(int, r.obs_date.split("-"))
+            try:
+                dt.date(year, month, day)
+            except ValueError:
+                continue
+            hold(r.run_id, number(year, month))
+    latest = max(r.started_at for r in runs.values())
+    wanted = {}
+    for run, months in asked.items():
+        wanted[runs[run].station] = min(wanted.get(runs[run].station, 10 ** 6), *months, 10 ** 6)
+    wanted = {(s, m) for s, first in wanted.items() for m in range(first, number(latest.year, latest.month)) if (s, m) not in done}
+    got = collection.collection_plan(spark, sf001).collect()
+    split = lambda label: number(int(label[3:]), int(label[:2]))
+    listed = [(r.station, m) for r in got for m in range(split(r.start_month), split(r.end_month) + 1)]
+    assert len(listed) == len(set(listed)) == sum(r.months for r in got) and set(listed) == wanted
+    ends = {(r.station, split(r.end_month) + 1) for r in got}
+    assert not ends & {(r.station, split(r.start_month)) for r in got}
