@@ -22,22 +22,27 @@ from stationseries.llm.storage import read_documents, save
 
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that the quality rules judge to be poor."""
     return keep_good(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that hold benchmark passages."""
     return drop_contaminated(docs, read_documents(spark, data_dir, "benchmark"))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Repeat or drop documents so that the sources meet their target weights."""
     return mix_documents(docs)
 
 
 def sharding(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Give every document its shard."""
     return assign_shards(docs)
 
 
@@ -51,6 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stages in order, from the stored documents to documents with shards."""
     docs = read_documents(spark, data_dir)
     for name, stage in STAGES:
         docs = save(stage(spark, docs, data_dir), name)
