@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stationseries.llm import classlm, language
@@ -28,7 +29,7 @@ def documents(spark):
 
 def test_scores_equal_a_recount_and_beat_single_words(spark, monkeypatch):
     docs, rows = documents(spark)
-    for name, value in {"FREQUENT": 40, "CLUSTERED": 20, "CLASSES": 5}.items():
+    for name, value in {"FREQUENT": 40, "EXCHANGED": 20, "CLASSES": 5}.items():
         monkeypatch.setattr(classlm, name, value)
     training = classlm.F.pmod(classlm.F.crc32(classlm.F.col("doc_id").cast("string")), classlm.F.lit(5)) != 1
     got = {r.doc_id: r for r in classlm.score(docs, training).collect()}
@@ -41,6 +42,26 @@ def test_scores_equal_a_recount_and_beat_single_words(spark, monkeypatch):
         r = got[i]
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held[i], len(own), sum(count[w] > 0 for w in own), total)
         assert r.base_score == pytest.approx(base)
+
+    # The same model, from the classes of all words.
+    docs = docs.withColumn("held_out", ~training)
+    train = docs.filter("NOT held_out")
+    known, table = classlm.frequent_words(train, classlm.count_words(train))
+    own = {int(w): int(c) for w, c in zip(known.word[:-1], known.own[:-1])}
+    own |= {r.word % 2**64: r.own for r in classlm.rare_words(train, known, table).collect()}
+    hashes = {w: int(classlm.tokens(pa.array([w or ""]))[1][0]) for text in split.values() for w in text}
+    assert len(own) == len(count) and all(own[hashes[w]] < 5 for w in count if w) and own[hashes[None]] == 6
+    classes = {i: [own.get(hashes[w], 5) for w in text] for i, text in split.items()}
+    pairs = Counter(p for i, c in classes.items() if not held[i] for p in zip([6, *c], c))
+    first, second = Counter(), Counter()
+    for (a, b), n in pairs.items():
+        first[a] += n
+        second[b] += n
+    kinds = Counter(own.values())
+    for i, text in split.items():
+        want = sum(math.log10((pairs[a, b] + 0.5) / (first[a] + 0.5 * 7) * (count[w] + 0.5) / (second[b] + 0.5 * (kinds[b] + 1)))
+                   for w, a, b in zip(text, [6, *classes[i]], classes[i]))
+        assert got[i].score == pytest.approx(want)
     known = [r for i, r in got.items() if held[i]]
     assert sum(r.score for r in known) > sum(r.base_score for r in known)
     assert classlm.score(docs.limit(0), training).count() == 0
