@@ -2,14 +2,14 @@
 
 Every run of 13 words is an edge of the graph, known by its hash. Edges that
 several documents hold keep their source coordinates: an earlier document and
-the place there that has them. Along a document, edges whose source coordinates follow
-one another form a path without branches and are compacted to one row;
-adjacent paths join to the span of words that earlier documents already have.
-Those words are removed from the later document.
+the place there that has them. Along a document, the edges that follow one another
+or overlap are compacted to the span of words that earlier documents already
+have. Those words are removed from the later document.
 
 Texts are judged as they came in, not by what is left of others. Null and
 blank texts have no words. Of equal texts, the one with the smallest id keeps
-its words; repeated rows with one id are the same document.
+its words; repeated rows with one id are the same document. A row without an id
+is kept whole, and no other row is compared with it.
 """
 
 from __future__ import annotations
@@ -17,11 +17,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from .packed import Words
-from .repeats import distinct_texts, repeated_places, spans_of
+from .packed import Words, mix
+from .repeats import bucket_count, pack, repeated_places, unpack
 from .storage import read_documents, save
 
 WINDOW = 13
@@ -33,26 +32,52 @@ def edges(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words.doc[at], at - words.first[words.doc[at]], hashes
 
 
-def compact(places: DataFrame) -> DataFrame:
-    """Paths (id, start, end, first_id, first_place) of edges whose places and
-    source coordinates both follow one another; ``end`` is after the last word."""
-    order = W.partitionBy("id").orderBy("place")
-    follows = ((F.lag(F.col("place") + F.col("length")).over(order) == F.col("place"))
-               & (F.lag("first_id").over(order) == F.col("first_id"))
-               & (F.lag(F.col("first_place") + F.col("length")).over(order) == F.col("first_place")))
-    numbered = places.withColumn("new", F.when(follows, 0).otherwise(1)).withColumn("path", F.sum("new").over(order))
-    return numbered.groupBy("id", "path").agg(
-        F.min("place").alias("start"), (F.max(F.col("place") + F.col("length")) + WINDOW - 1).alias("end"), F.min("first_id").alias("first_id"),
-        F.min("first_place").alias("first_place")).drop("path")
-
-
-def cut(batch_text: pa.Array, spans: list, copies: list) -> list[pa.Array]:
+def compact(places: np.ndarray) -> np.ndarray:
+    """The columns id, start and end (after the last word) of the paths along
+    each document, made of edges that follow one another or overlap."""
+    own, place, _, _, length = places[:, np.lexsort([places[1], places[0]])]
+    end = place + length + WINDOW - 1
+    # Of one document, the furthest end so far; a later start beyond it begins a new span.
+    document = np.cumsum(np.concatenate([[0], own[1:] != own[:-1]])[:len(own)])
+    reach = np.maximum.accumulate(end + document * (1 << 40)) - document * (1 << 40)
+    new = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (place[1:] > reach[:-1])])[:len(own)])
+    return np.stack([own[new], place[new], reach[np.append(new[1:], len(own))[:len(new)] - 1]])
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """``id`` and the ``spans`` (start, end) of words that earlier documents have.
+
+    The edges' places travel to their document's group as packed arrays. A group
+    holds whole documents, so its size does not depend on how many share a passage."""
+    buckets = bucket_count(docs)
+    groups = buckets // 8 + 1
+
+    def told(places: np.ndarray) -> pa.Table:
+        places = places[:, places[0] > places[2]]
+        group = (mix(places[0].view(np.uint64)) % np.uint64(groups)).astype(np.int32)
+        order = np.lexsort([places[1], places[0], group])
+        used, first = np.unique(group[order], return_index=True)
+        cuts = [*first, len(order)]
+        packed = [pack(places[:, order[a:b]].ravel()) for a, b in zip(cuts[:-1], cuts[1:])]
+        return pa.table({"part": used, "places": pa.array(packed, pa.binary())})
+
+    def join(table: pa.Table) -> pa.Table:
+        parts = [unpack([part]).view(np.int64).reshape(5, -1) for part in table.column("places").to_pylist()]
+        own, start, end = compact(np.hstack(parts))
+        first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]])[:len(own)])
+        spans = pa.StructArray.from_arrays([pa.array(start), pa.array(end)], ["start", "end"])
+        return pa.table({"id": own[first], "spans": pa.ListArray.from_arrays(pa.array(np.append(first, len(own)).astype(np.int32)), spans)})
+
+    found = repeated_places(docs, edges, told, "part int, places binary", buckets, once=False)
+    return (found.repartition(groups, "part").groupBy("part")
+            .applyInArrow(join, "id long, spans array<struct<start: long, end: long>>"))
+
+
+def cut(batch_text: pa.Array, spans: list) -> list[pa.Array]:
     """Words, removed words and the text that stays, for each text."""
     words, out = Words(batch_text), ([], [], [])
     for row, (count, first) in enumerate(zip(words.counts, words.first)):
         keep = np.ones(count, bool)
-        if copies[row] and count >= WINDOW:
-            keep[:] = False
         for span in spans[row] or ():
             keep[span["start"]:span["end"]] = False
         at = first + np.flatnonzero(keep)
@@ -66,15 +91,13 @@ def cut(batch_text: pa.Array, spans: list, copies: list) -> list[pa.Array]:
 
 def remove_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, n_words, n_removed, and the ``kept`` words joined by spaces."""
-    firsts, docs = distinct_texts(docs, key, text)
-    paths = save(compact(repeated_places(docs, edges).filter("id > first_id")), "paths")
-    marked = (docs.join(firsts, "id", "left").join(spans_of(paths), "id", "left")
-              .select("id", "text", "spans", (F.col("id") != F.col("first_id")).alias("copy")))
+    docs = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    marked = docs.join(save(repeated_spans(docs), "spans"), "id", "left").select("id", "text", "spans")
 
     def run(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *cut(batch.column("text"), batch.column("spans").to_pylist(), batch.column("copy").to_pylist())],
+                [batch.column("id"), *cut(batch.column("text"), batch.column("spans").to_pylist())],
                 ["doc_id", "n_words", "n_removed", "kept"])
 
     return marked.mapInArrow(run, "doc_id long, n_words long, n_removed long, kept string")

@@ -76,10 +76,23 @@ def stretches(ids: np.ndarray, at: np.ndarray, first_ids: np.ndarray, first_at:
     return np.vstack([columns[:, new], np.diff(np.append(new, len(ids)))])
 
 
-def repeated_places(texts: DataFrame, places: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
+def bucket_count(texts: DataFrame) -> int:
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(task_count(texts.sparkSession), size // BUCKET_BYTES + 1)
+
+
+def place_rows(found: np.ndarray) -> pa.Table:
+    return pa.table([pa.array(x) for x in found], names=[part.split()[0] for part in PLACE.split(", ")])
+
+
+def repeated_places(texts: DataFrame, places: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]],
+                    told: Callable[[np.ndarray], pa.Table] = place_rows, schema: str = PLACE, buckets: int | None = None,
+                    once: bool = True) -> DataFrame:
     """The places whose hash also occurs in another text, with the first place
     that has it (smallest id, then smallest place) or, for later texts of one
     task, the first place in that task. ``length`` places follow one another.
+    ``told`` makes the rows of ``schema`` from the columns of ``PLACE``. With
+    ``once``, equal texts that arrive together are looked at once.
 
     ``places`` gives row, place and hash for a slice of texts. They travel as
     packed arrays, a few million to a bucket, and each bucket is sorted once.
@@ -87,8 +100,7 @@ def repeated_places(texts: DataFrame, places: Callable[[pa.Array], tuple[np.ndar
     only the first sends its places. A passage that very many documents hold
     thus reaches its bucket once for each task's load, not for each document.
     """
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(task_count(texts.sparkSession), size // BUCKET_BYTES + 1)
+    buckets = buckets or bucket_count(texts)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
@@ -111,7 +123,7 @@ def repeated_places(texts: DataFrame, places: Callable[[pa.Array], tuple[np.ndar
                                              ["bucket", "hashes", "ids", "places", "settled"])
 
         for batch in batches:
-            for part in slices(smallest_of_equal(batch), size=1 << 19):
+            for part in slices(smallest_of_equal(batch) if once else batch, size=1 << 19):
                 row, at, hashes = places(part.column("text"))
                 held.append((part.column("id").to_numpy()[row], at, hashes))
                 count += len(at)
@@ -128,12 +140,11 @@ def repeated_places(texts: DataFrame, places: Callable[[pa.Array], tuple[np.ndar
         shared, first = repeated(hashes, ids, at)
         found = np.stack([ids[shared], at[shared], ids[first], at[first], np.ones(len(shared), np.int64)])
         settled = [unpack([part]).view(np.int64).reshape(5, -1) for part in table.column("settled").to_pylist()]
-        return pa.table([pa.array(x) for x in np.hstack([found, *settled])],
-                        names=["id", "place", "first_id", "first_place", "length"])
+        return told(np.hstack([found, *settled]))
 
     ship_package(texts.sparkSession)
-    sent = texts.select("id", "text").mapInArrow(send, "bucket int, hashes binary, ids binary, places binary, settled binary")
-    return sent.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(match, PLACE)
+    sent = texts.select("id", "text").filter("id IS NOT NULL").mapInArrow(send, "bucket int, hashes binary, ids binary, places binary, settled binary")
+    return sent.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(match, schema)
 
 
 def spans_of(ids: DataFrame, name: str = "spans") -> DataFrame:

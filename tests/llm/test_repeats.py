@@ -73,3 +73,12 @@ def test_merge_sorts_and_counts_shared_bytes():
         assert known == (suffixes.shared_bytes(*got[-2:]) if len(got) > 1 else 0)
         at[run] += 1
     assert got == sorted(x for run in runs for x in run)
+
+
+def test_rows_without_an_id_are_kept_whole(spark):
+    text = " ".join(f"word{i}" for i in range(30))
+    table = spark.createDataFrame([(None, text), (4, text), (None, text), (7, text)], "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.n_removed) for r in passages.remove_passages(table).collect())
+    assert got == [(0, 0), (0, 0), (4, 0), (7, 30)]
+    got = sorted((r.doc_id or 0, r.n_removed) for r in suffixes.remove_repeats(table).collect())
+    assert got == [(0, 0), (0, 0), (4, 0), (7, len(text))]
