@@ -23,9 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package, task_count
+from ..session import ship_package
 from .packed import Words, annotate, column_bytes, slices, tally
-from .repeats import pack, unpack
+from .repeats import FLUSH, bucket_count, pack, unpack
 from .storage import read_documents, save
 
 CLASSES = 24
@@ -33,7 +33,6 @@ EXCHANGED = 800     # most frequent words, which the exchange deals to the class
 ROUNDS = 3          # of the exchange
 FREQUENT = 50_000   # words whose classes and counts every task holds; the others are joined
 PASSES = 2          # over the corpus, to find the classes of those words
-BUCKET_BYTES = 16 << 20  # of text for each group of rare words
 PARTS = 16          # in which the tasks' counts are added up
 END = np.uint64(1)
 
@@ -137,8 +136,8 @@ def count_cells(train: DataFrame, cells_of: Callable[[pa.Array], np.ndarray], ce
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(cells, np.int64)
         for batch in batches:
-            for part in slices(batch, size=4 << 20):
-                total += np.bincount(cells_of(part.column("text")), minlength=cells)
+            for part in slices(batch, size=1 << 20):
+                np.add.at(total, cells_of(part.column("text")), 1)
         used = np.flatnonzero(total)
         cuts = np.searchsorted(used, np.arange(PARTS + 1) * width)
         packed = [[pack(x[a:b]) for a, b in zip(cuts[:-1], cuts[1:])] for x in (used, total[used])]
@@ -207,26 +206,33 @@ def frequent_words(train: DataFrame, counts: DataFrame) -> tuple[Lexicon, np.nda
 
 def rare_words(train: DataFrame, known: Lexicon, table: np.ndarray) -> DataFrame:
     """``word``, class ``own`` and count ``n`` of all words that ``known`` lacks."""
-    size = train.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(task_count(train.sparkSession), size // BUCKET_BYTES + 1)
+    buckets = bucket_count(train)
     left, right = worth(table, known.classes)
 
+    def packed(hashes: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
+        bucket = (hashes % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        used, first = np.unique(bucket[order], return_index=True)
+        cuts = [*first, len(order)]
+        columns = [[pack(x[order[a:b]], width) for a, b in zip(cuts[:-1], cuts[1:])] for x, width in ((hashes, 8), (cells, 2))]
+        return pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(x, pa.binary()) for x in columns]], ["bucket", "hashes", "cells"])
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
         for batch in batches:
-            for part in slices(batch, size=8 << 20):
+            for part in slices(batch):
                 hashes = tokens(part.column("text"))[1]
                 at = known.places(hashes)
                 own = known.own[at]
                 rare = np.flatnonzero(at == len(known.word) - 1)
-                cells = before(own, known.all - 1)[rare] * known.all + own[np.minimum(rare + 1, len(own) - 1)]
-                bucket = (hashes[rare] % np.uint64(buckets)).astype(np.int32)
-                order = np.argsort(bucket, kind="stable")
-                used, first = np.unique(bucket[order], return_index=True)
-                cuts = [*first, len(order)]
-                packed = [[pack(x[order[a:b]], width) for a, b in zip(cuts[:-1], cuts[1:])]
-                          for x, width in ((hashes[rare], 8), (cells, 2))]
-                yield pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(x, pa.binary()) for x in packed]],
-                                                 ["bucket", "hashes", "cells"])
+                after = own[np.minimum(rare + 1, len(own) - 1)]
+                held.append((hashes[rare], before(own, known.all - 1)[rare] * known.all + after))
+                count += len(rare)
+                if count >= FLUSH:
+                    yield packed(*map(np.concatenate, zip(*held)))
+                    held, count = [], 0
+        if count:
+            yield packed(*map(np.concatenate, zip(*held)))
 
     def choose(group: pa.Table) -> pa.Table:
         hashes, cells = (unpack(group.column(c).to_pylist(), width) for c, width in (("hashes", 8), ("cells", 2)))
