@@ -11,10 +11,11 @@ from ..operators import evaluate as ev
 from ..operators import forecast as fc
 from ..operators import prepare as prep
 from ..operators import series as ser
+from ..operators.history import valid
 from ..session import materialize, ship_package
 from ..sources.sinks import job_dir, write_parquet
 from .analysis import analyze_series
-from .history import collected_table
+from .history import collected_table, history_table
 from .series import dense, dense_rows
 
 MODEL_COLUMNS = ["station", "status", "nobs", *fc.ORDER_COLS, "aic", "bic", "coefficients", "sigma2"]
@@ -148,6 +149,59 @@ def forecast_collected(spark: SparkSession, data_dir: str, target: str = "temp_d
     return write_parquet(forecast_series(series, steps, f"{out}/models"), f"{out}/forecasts")
 
 
+CUTOFFS = (90, 180, 270, 360)  # days before a station's last day
+LEAST_HISTORY = 365            # days before a cut-off
+
+
+def score_ahead(days: DataFrame, steps: int = 30) -> DataFrame:
+    """What was known at several cut-offs of each station, against what came.
+
+    ``days`` holds station, date and value. For each station, ``cutoff`` and day
+    ``h`` after it with a known value: that value (``actual``), the forecast of a
+    model that saw only the days up to the cut-off (``model``), the last known value
+    (``last``) and the mean of the calendar month so far (``normal``), which also
+    stands in for a model that fails. Days without such a mean are left out."""
+    span = days.groupBy("station").agg(F.min("date").alias("first"), F.max("date").alias("end"))
+    cuts = (span.select("station", "first", F.explode(F.array(*[F.date_sub("end", d) for d in CUTOFFS])).alias("cutoff"))
+            .filter(F.datediff("cutoff", "first") >= LEAST_HISTORY)
+            .select("station", "cutoff", F.concat_ws("|", "station", "cutoff").alias("series")))
+    seen = materialize(days.join(cuts, "station").filter("date <= cutoff").select("series", "date", "value"))
+    known = seen.filter("value IS NOT NULL")
+    ends = cuts.select("series", F.col("cutoff").alias("date")).join(seen, ["series", "date"], "left_anti")
+    past = (seen.unionByName(ends, allowMissingColumns=True).join(known.select("series").distinct(), "series", "left_semi")
+            .withColumnRenamed("series", "station"))
+    cleaned = prep.clean_target(ser.densify_daily(past, present=False)).select("station", "date", "value")
+    table = fc.fit_models(fc.decompose(dec.gap_filled(cleaned)), [fc.DEFAULT_ORDER])
+    predicted = fc.forecast(table, steps).select(F.col("station").alias("series"), "h", "predicted")
+    usual = known.groupBy("series", F.month("date").alias("moy")).agg(F.avg("value").alias("normal"))
+    last = known.groupBy("series").agg(F.max_by("value", "date").alias("last"))
+    ahead = cuts.select("*", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("h")).withColumn("date", F.expr("date_add(cutoff, h)"))
+    actual = days.filter("value IS NOT NULL").select("station", "date", F.col("value").alias("actual"))
+    finite = F.when(~F.isnan("predicted") & (F.abs("predicted") < float("inf")), F.col("predicted"))
+    return (ahead.join(actual, ["station", "date"]).withColumn("moy", F.month("date")).join(usual, ["series", "moy"])
+            .join(last, "series").join(predicted, ["series", "h"], "left")
+            .select("station", "cutoff", "h", "date", "actual", F.coalesce(finite, "normal").alias("model"), "last", "normal"))
+
+
+def skill_by_day(scored: DataFrame, steps: int = 30) -> DataFrame:
+    """The errors of ``score_ahead`` for each day ahead; ``skill`` is the share of the
+    monthly mean's squared error that the model saves."""
+    error = lambda c: F.sqrt(F.avg((F.col(c) - F.col("actual")) ** 2)).alias(f"rmse_{c}")
+    errors = scored.groupBy("h").agg(F.count("*").alias("n"), *map(error, ("model", "last", "normal")))
+    every = scored.sparkSession.range(1, steps + 1).select(F.col("id").cast("int").alias("h"))
+    ratio = F.try_divide(F.col("rmse_model"), F.col("rmse_normal"))
+    return every.join(errors, "h", "left").select(
+        "h", F.coalesce("n", F.lit(0)).alias("n"), "rmse_model", "rmse_last", "rmse_normal", (1 - ratio * ratio).alias("skill"))
+
+
+def forecast_skill(spark: SparkSession, data_dir: str, target: str = "temp_day", steps: int = 30) -> DataFrame:
+    """How many days ahead the forecasts beat the last value and the monthly mean;
+    writes the scored daily forecasts by station and cut-off."""
+    days = materialize(history_table(spark, data_dir).select("station", "date", valid(target).alias("value")))
+    scored, out = score_ahead(days, steps), job_dir(spark, "forecast_skill")
+    return skill_by_day(materialize(scored) if out is None else write_parquet(scored, out), steps)
+
+
 def tune_in_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, the candidate order with the lowest training RMSE of its
     one-step in-sample predictions; the station is decomposed once."""

@@ -119,3 +119,40 @@ def test_forecasts_of_collected_series(spark, tmp_path):
     assert {(r.station, r.h, r.status, r.predicted) for r in got if r.station != "A"} == {("B", 0, "too_short", None), ("C", 0, "too_short", None)}
     again = forecasting.forecast_stored(spark.read.parquet(f"{tmp_path}/models"), 30)
     assert {(r.h, r.predicted) for r in again.filter("station = 'A'").collect()} == {(r.h, r.predicted) for r in ahead}
+
+
+def test_forecasts_are_scored_by_days_ahead(spark):
+    from stationseries.plans import forecasting
+
+    # Made up: a yearly wave with gaps, one of which hides a cut-off, and a station with too few days.
+    values = {D0 + dt.timedelta(days=i): None if i % 11 == 0 else float(v) for i, v in enumerate(_seasonal(860, 5)) if i not in (679, 700)}
+    rows = [("A", d, v) for d, v in values.items()] + [("B", D0 + dt.timedelta(days=i), 1.0) for i in range(454)]
+    scored = forecasting.score_ahead(spark.createDataFrame(rows, "station string, date date, value double"), 10).persist()
+    got = {(r.cutoff, r.h): r for r in scored.collect()}
+    last_day = max(values)
+    want = {}
+    for back in (90, 180, 270, 360):
+        cutoff = last_day - dt.timedelta(days=back)
+        known = {d: v for d, v in values.items() if v is not None and d <= cutoff}
+        for h in range(1, 11):
+            day = cutoff + dt.timedelta(days=h)
+            alike = [v for d, v in known.items() if d.month == day.month]
+            if values.get(day) is not None and alike:
+                want[cutoff, h] = (values[day], known[max(known)], sum(alike) / len(alike))
+    assert got.keys() == want.keys() and {r.station for r in got.values()} == {"A"}
+    for key, row in want.items():
+        assert np.allclose((got[key].actual, got[key].last, got[key].normal), row)
+    by_day = {r.h: r for r in forecasting.skill_by_day(scored, 12).collect()}
+    assert sorted(by_day) == list(range(1, 13)) and by_day[12].n == 0 and by_day[12].skill is None
+    for h in range(1, 11):
+        of_day = [r for (_, ahead), r in got.items() if ahead == h]
+        errors = [np.sqrt(np.mean([(r[c] - r.actual) ** 2 for r in of_day])) for c in ("model", "last", "normal")]
+        assert by_day[h].n == len(of_day)
+        assert np.allclose((by_day[h].rmse_model, by_day[h].rmse_last, by_day[h].rmse_normal), errors)
+        assert abs(by_day[h].skill - (1 - (errors[0] / errors[2]) ** 2)) < 1e-9
+    # A model must not know what comes after its cut-off.
+    cutoff = last_day - dt.timedelta(days=90)
+    changed = [(s, d, v if d <= cutoff or v is None else v + 30) for s, d, v in rows if s == "A"]
+    again = forecasting.score_ahead(spark.createDataFrame(changed, "station string, date date, value double"), 10)
+    assert {r.h: r.model for r in again.filter(F.col("cutoff") == F.lit(cutoff)).collect()} == {
+        h: r.model for (c, h), r in got.items() if c == cutoff}
