@@ -41,10 +41,12 @@ def raw_schema(with_keys: bool = True) -> T.StructType:
     return T.StructType(fields)
 
 
-def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uploaded ENCODED rows, checked against the declared schema."""
+def read_uploads(spark: SparkSession, data_dir: str, partial: bool = False) -> DataFrame:
+    """Uploaded ENCODED rows, checked against the declared schema. A column that
+    the table lacks is an error, or with ``partial`` left out."""
     df = read_table(spark, data_dir, "weekly_uploads")
-    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in encoded_schema()])
+    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in encoded_schema()
+                      if not partial or f.name in df.columns])
 
 
 def read_encoded_csv(spark: SparkSession, path: str, station: str | None = None) -> DataFrame:

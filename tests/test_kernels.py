@@ -176,3 +176,17 @@ def test_constant_series_has_no_correlations():
     values = np.full(30, 20.1)
     assert acf(values, 5) is None
     assert pacf_yule_walker(values, 5) is None
+
+
+def test_partial_correlations_equal_direct_solves():
+    from stationseries.kernels.correlation import autocovariance_sums, pacf_yule_walker
+
+    rng = np.random.default_rng(11)
+    days = np.arange(740)
+    # Two short years of a strong season: high lags are far from positive definite.
+    for x in (12 * np.sin(2 * np.pi * days / 365.25) + rng.normal(0, 1, 740), rng.normal(0, 1, 900).cumsum()):
+        c = autocovariance_sums(x, 365) / (len(x) - np.arange(366))
+        got = pacf_yule_walker(x, 365)
+        for k in (1, 2, 7, 90, 200, 300, 330, 364, 365):
+            system = c[np.abs(np.arange(k)[:, None] - np.arange(k)[None, :])]
+            np.testing.assert_allclose(got[k], np.linalg.solve(system, c[1:k + 1])[-1], rtol=1e-6, atol=1e-9)

@@ -120,3 +120,17 @@ def test_annotation_keeps_empty_dates(spark, tmp_path):
     plans.write_annotations(notes, path)
     back = {r["Параметр"]: r["Значение"] for r in plans.read_annotations(spark, path).collect()}
     assert back["Начальная дата"] == "" and back["Конечная дата"] == ""
+
+
+def test_missing_columns_are_violations(spark, tmp_path):
+    df = _uploads(spark, [("A", "a_1.csv", "2014-01-01", 5.0, 1), ("A", "a_1.csv", "2014-01-02", 75.0, 1)])
+    df.drop("pressure_day", "temp_evening", "wind_day_ms").write.parquet(str(tmp_path / "weekly_uploads.parquet"))
+    got = {r.rule: r.violations for r in plans.validate_uploads(spark, str(tmp_path)).collect()}
+    assert got["required_columns"] == 2 and got["temperature_range"] == 1 and got["pressure_range"] == 0
+    got = {r.rule: r.violations for r in ops.validate(df.drop("obs_date")).collect()}
+    assert got["required_columns"] == 1 and got["dates"] == 0
+
+
+def test_profile_ranks_only_each_tasks_first_samples(spark, sf001):
+    plan = plans.column_profile(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
