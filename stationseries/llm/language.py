@@ -3,8 +3,9 @@
 The network reads short stretches of a text's bytes forwards and backwards and
 gives every position a probability for each language; the text gets the
 language with the highest mean over all its positions. It is trained in NumPy
-by backpropagation through time, on a sample of different labelled texts whose
-size for each language is a parameter; every whole text is then read.
+by backpropagation through time, on one excerpt each of a sample of different
+labelled texts, whose number for each language is a parameter. An excerpt may lie
+anywhere in its text. Every whole text is then read.
 
 A text that is null or has no letter is ``und`` with score 0. Repeated rows are
 judged alike. Without any labelled text, every document is ``und``.
@@ -25,6 +26,7 @@ from .storage import read_documents
 
 UNITS = 8
 STRETCH = 96       # bytes that are read in one go
+EXCERPT = 4 * STRETCH  # characters of a labelled text that training may read
 SAMPLE = 3000      # labelled texts of each language to learn from, at most
 STEPS, BATCH = 500, 128
 RATE = 0.02
@@ -142,8 +144,10 @@ def predict(column: pa.Array, net: Network) -> list[pa.Array]:
 
 
 def sample_texts(labelled: DataFrame, most: int) -> DataFrame:
-    """Up to ``most`` different texts of each language, as ``lang`` and ``text``."""
+    """An excerpt of up to ``most`` different texts of each language, as ``lang`` and ``text``."""
     rows = labelled.select("lang", "text", F.xxhash64("text").alias("hash"))
+    places = F.greatest(F.char_length("text") - (EXCERPT - 1), F.lit(1))
+    excerpt = F.substring("text", (1 + F.pmod("hash", places)).cast("int"), F.lit(EXCERPT))
     different = rows.select("lang", "hash").distinct()
     # Thin out large languages by hash first, so that few rows are left to rank.
     share = 2 * most / F.col("n")
@@ -151,7 +155,7 @@ def sample_texts(labelled: DataFrame, most: int) -> DataFrame:
                .filter((F.col("n") <= 4 * most) | (F.pmod("hash", F.lit(1 << 30)) < share * (1 << 30))))
     rank = F.row_number().over(W.partitionBy("lang").orderBy(F.pmod("hash", F.lit(1 << 30)), "hash"))
     picked = thinned.withColumn("rank", rank).filter(F.col("rank") <= most).select("lang", "hash")
-    return (rows.join(F.broadcast(picked), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text"))
+    return (rows.join(F.broadcast(picked), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min(excerpt).alias("text"))
             .orderBy("lang", "hash").select("lang", "text"))
 
 
