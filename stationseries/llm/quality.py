@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,8 +40,9 @@ RULES = {
     "short_words": ("n_words / word_chars", 0.34, 0.50),
 }
 # What is assumed of a rule before any vote is seen, as the share of "bad"
-# votes on bad and on good texts, and how much of the corpus that outweighs.
-ASSUMED, WEIGHT = {"bad": 0.40, "good": 0.005}, 1.0
+# votes on bad and on good texts, and the number of votes that this counts for.
+# The votes of a large corpus outweigh it.
+ASSUMED, WEIGHT = {"bad": 0.40, "good": 0.005}, 100
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -78,7 +79,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         F.regexp_count("text", F.lit(r"[^\p{L}\p{N}\s]")).cast("long").alias("n_marks"))
 
 
-def votes() -> Iterator[Column]:
+def rule_votes() -> Iterator[Column]:
     """One column a rule: 0 votes bad, 1 abstains, 2 votes good. Texts without
     words get no votes."""
     for name, (share, good, bad) in RULES.items():
@@ -104,14 +105,15 @@ class VoteModel:
         return 1 / (1 + F.exp(-odds))
 
 
-def learn(measured: DataFrame, steps: int = 15) -> VoteModel:
-    """Fit the vote model to all texts by expectation-maximisation.
+def learn(measured: DataFrame, steps: int = 15, votes: Sequence[Column | str] | None = None) -> VoteModel:
+    """Fit the vote model to all texts by expectation-maximisation, from their
+    measures or from ``votes``, a column for each rule.
 
     Equal vote patterns are counted first (at most three to the number of
     rules), so a step costs the same for any corpus. The first step takes a
     text as bad where any rule says so.
     """
-    patterns = save(measured.select(*votes()).groupBy(*RULES).count().coalesce(1), "votes")
+    patterns = save(measured.select(*(votes or rule_votes())).groupBy(*RULES).count().coalesce(1), "votes")
     good = F.when(F.array_contains(F.array(*RULES), 0), 0.1).otherwise(0.9)
     sums = [F.sum(F.when(F.col(rule) == vote, F.col(kind)).otherwise(0.0)).alias(f"{rule}_{vote}_{kind}")
             for rule in RULES for vote in (0, 2) for kind in ASSUMED]
@@ -120,8 +122,8 @@ def learn(measured: DataFrame, steps: int = 15) -> VoteModel:
                  .withColumns({"good": F.col("count") * F.col("p"), "bad": F.col("count") * (1 - F.col("p"))})
                  .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"), *sums).first().asDict())
         found = {name: value or 0.0 for name, value in found.items()}
-        rates = {rule: tuple((found[f"{rule}_0_{kind}"] + share * (extra := 1 + WEIGHT * found[kind]))
-                             / (found[f"{rule}_0_{kind}"] + found[f"{rule}_2_{kind}"] + extra)
+        rates = {rule: tuple((found[f"{rule}_0_{kind}"] + share * WEIGHT)
+                             / (found[f"{rule}_0_{kind}"] + found[f"{rule}_2_{kind}"] + WEIGHT)
                              for kind, share in ASSUMED.items()) for rule in RULES}
         model = VoteModel((found["good"] + 1) / (found["good"] + found["bad"] + 2), rates)
         good = model.posterior()
@@ -131,7 +133,7 @@ def learn(measured: DataFrame, steps: int = 15) -> VoteModel:
 def judge(measured: DataFrame, model: VoteModel, least: float = 0.5) -> DataFrame:
     """Adds the votes, ``quality`` (posterior), ``base_failed`` and ``kept``."""
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (measured.select("*", *votes()).withColumn("quality", model.posterior())
+    return (measured.select("*", *rule_votes()).withColumn("quality", model.posterior())
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= least)))
 

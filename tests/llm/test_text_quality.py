@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -44,3 +45,21 @@ def test_symbol_soup_goes_and_prose_stays_with_its_columns(spark):
 
 def test_empty_table(spark):
     assert quality.keep_good(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_votes_of_a_corpus_outweigh_the_assumed_rates(spark):
+    rng = random.Random(3)
+    planted = {"symbols": (0.7, 0.03), "repeated_words": (0.6, 0.02), "repeated_lines": (0.5, 0.01), "marks": (0.8, 0.02),
+               "capitals": (0.6, 0.04), "long_words": (0.5, 0.02), "short_words": (0.6, 0.03)}
+    rows = []
+    for i in range(20_000):
+        good = i % 5 > 0
+        rows.append((i, good, *[1 if rng.random() < 0.2 else 0 if rng.random() < rates[good] else 2 for rates in planted.values()]))
+    table = spark.createDataFrame(rows, ["doc_id", "good", *planted])
+    # The made-up votes stand for the measures from which they would come.
+    model = quality.learn(table.select(*planted), votes=list(planted))
+    assert abs(model.prior - 0.8) < 0.02
+    for rule, (bad, good) in planted.items():
+        assert abs(model.rates[rule][0] - bad) < 0.04 and abs(model.rates[rule][1] - good) < 0.01, rule
+    right = table.withColumn("p", model.posterior()).filter("(p >= 0.5) = good").count()
+    assert right > 0.98 * len(rows)
