@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import math
 from collections import defaultdict
 
@@ -171,3 +172,13 @@ def test_estimates_from_neighbours(spark):
     assert (row.observed, row.neighbours) == (None, 2)
     assert row.value == row.estimate == pytest.approx(-8 + ((3 - 1) + (6 - 2)) / 2)
     assert all(r.neighbours == 0 and r.estimate is None for r in got if r.station == "D")
+
+
+def test_neighbours_are_found_without_listing_pairs_of_stations(spark):
+    # Made up: 900 stations within reach of each other have 809,100 pairs.
+    stations = spark.range(900).selectExpr("format_string('S%04d', id) station", "50 + id / 1000 latitude", "30D longitude")
+    history = stations.selectExpr("station", "date'2020-01-01' date", "cast(substr(station, 2) % 7 as double) temp_day")
+    filled = ops.fill_from_neighbours(history, stations)
+    assert {r.neighbours for r in filled.collect()} == {5}
+    joins = [line for line in filled._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert joins and all(re.search(r"station#\d+ = station#\d+", line) for line in joins)

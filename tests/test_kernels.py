@@ -190,3 +190,23 @@ def test_partial_correlations_equal_direct_solves():
         for k in (1, 2, 7, 90, 200, 300, 330, 364, 365):
             system = c[np.abs(np.arange(k)[:, None] - np.arange(k)[None, :])]
             np.testing.assert_allclose(got[k], np.linalg.solve(system, c[1:k + 1])[-1], rtol=1e-6, atol=1e-9)
+
+
+def test_nearest_means_match_a_search_of_all_pairs():
+    from stationseries.kernels.nearest import nearest_means
+
+    rng = np.random.default_rng(4)
+    lat, lon = np.radians(rng.uniform(44, 64, 150)), np.radians(rng.uniform(30, 95, 150))
+    lat[::5], lon[::5] = lat[0], lon[0]  # many stations at one place
+    places = np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
+    places[7] = np.nan
+    values = np.where(rng.random((150, 6)) < [0.5, 0.2, 0.05, 0.01, 0, 1], rng.normal(size=(150, 6)), np.nan)
+    reach = 900 / 6371
+    found, means = nearest_means(places, values, np.ones(values.shape, dtype=bool), 5, reach)
+    angle = np.round(2 * np.arcsin(np.minimum(np.linalg.norm(places[:, None] - places, axis=2) / 2, 1)), 13)
+    for i in range(150):
+        near = [j for j in np.argsort(angle[i], kind="stable") if j != i and angle[i, j] <= reach]
+        for day in range(6):
+            want = [values[j, day] for j in near if np.isfinite(values[j, day])][:5]
+            assert found[i, day] == len(want)
+            assert np.isnan(means[i, day]) if not want else means[i, day] == pytest.approx(np.mean(want))
