@@ -106,7 +106,7 @@ def _rows_with(parse_fn, html, year, month):
     original = diary_html.parse
     diary_html.parse = parse_fn
     try:
-        return diary_html.extract_rows(html, year, month)
+        return diary_html.tree_rows(html, year, month)
     finally:
         diary_html.parse = original
 
@@ -127,6 +127,25 @@ def test_fast_tokenizer_matches_html_parser_on_stored_pages(sf001):
                     == _rows_with(diary_html.parse, html, int(year), int(month)))
 
 
+def test_cells_matched_in_place_equal_those_of_the_tree(sf001):
+    import os
+
+    import pandas as pd
+
+    from stationseries.sources import diary_html
+
+    pages = pd.read_parquet(os.path.join(sf001, "diary_pages.parquet"), columns=["html"])["html"].dropna().tolist()
+    assert sum(diary_html.plain_cells(p) is not None for p in pages) > 0.9 * len(pages)
+    good = next(p for p in pages if diary_html.plain_cells(p))
+    # Made up: markup that a match in place could misread.
+    changes = [("<body>", '<body><!-- <table align="center" valign="top" border="0"><tr><td>1</td></tr></table> -->'),
+               ("<body>", '<body><a title="> <table align=center valign=top border=0>">x</a>'), ("</td></tr>", "</tr>"),
+               ("</td><td", "</td></body><td"), ("<td", "<td><b>x</b></td><td"), ("+", "&#43;"), ("<tr>", "<TR>"),
+               ("</span>", ""), ("<td></td>", "<td/>"), ("</table>", "")]
+    for page in [*pages, *(good.replace(old, new) for old, new in changes)]:
+        assert extract_rows(page, 2015, 3) == diary_html.tree_rows(page, 2015, 3)
+
+
 def test_unusual_markup_goes_to_html_parser():
     from stationseries.sources import diary_html
 
