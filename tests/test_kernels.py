@@ -210,3 +210,14 @@ def test_nearest_means_match_a_search_of_all_pairs():
             want = [values[j, day] for j in near if np.isfinite(values[j, day])][:5]
             assert found[i, day] == len(want)
             assert np.isnan(means[i, day]) if not want else means[i, day] == pytest.approx(np.mean(want))
+
+
+def test_model_residuals_of_several_parameters_match_the_recursion():
+    from stationseries.kernels import sarima
+
+    w = np.random.default_rng(5).normal(size=700)
+    order = sarima.Order(2, 1, 2, 1, 1, 2, 12)
+    params = np.random.default_rng(6).uniform(-0.4, 0.4, (6, order.n_params))
+    params[0, 2:4] = [-1.0, 0.0]  # on the edge of what can be inverted
+    for got, one in zip(sarima._css_rows(params, w, order), params):
+        assert np.allclose(got, sarima.innovations(w, *sarima.polynomials(one, order)), atol=1e-8)
