@@ -221,3 +221,15 @@ def test_model_residuals_of_several_parameters_match_the_recursion():
     params[0, 2:4] = [-1.0, 0.0]  # on the edge of what can be inverted
     for got, one in zip(sarima._css_rows(params, w, order), params):
         assert np.allclose(got, sarima.innovations(w, *sarima.polynomials(one, order)), atol=1e-8)
+
+
+def test_cycles_are_smoothed_as_by_separate_local_fits():
+    rng = np.random.default_rng(7)
+    for k in (3, 7, 20, 60):
+        y, rw = rng.normal(size=(4, k)), rng.uniform(0.1, 1, (4, k))
+        for weights in (None, rw):
+            assert np.allclose(stl._smooth_cycles(y, weights, 7, 1)[:, 1:-1], stl.loess(y, 7, 1, weights))
+    y, rw = rng.normal(size=2000), rng.uniform(0.1, 1, 2000)
+    x, left = np.array([1.0, 90, 1000, 1990]), np.array([1, 1, 801, 1602])
+    fit, _ = stl._fit(y[None], rw[None], x, left, 399, 2000, 399, 1)
+    assert np.allclose(stl.loess(y[None], 399, 1, rw[None])[0, x.astype(int) - 1], fit[0])
