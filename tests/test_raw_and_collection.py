@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from stationseries.functions.expressions import plain_number
 from stationseries.operators import collection as col_ops
 from stationseries.operators import raw as raw_ops
 from stationseries.plans import collection, raw
@@ -267,3 +271,15 @@ def test_collection_plan_against_a_count_of_months(spark, sf001):
     assert len(listed) == len(set(listed)) == sum(r.months for r in got) and set(listed) == wanted
     ends = {(r.station, split(r.end_month) + 1) for r in got}
     assert not ends & {(r.station, split(r.start_month)) for r in got}
+
+
+def test_pages_reach_python_tasks_in_small_batches(spark):
+    """1,000 made-up pages of 150 KB: no batch may hold all pages of a task."""
+    pages = spark.range(1000).selectExpr(
+        "id AS run_id", "'S1' AS station", "2020 AS year", "1 AS month", "TIMESTAMP'2020-02-01' AS fetched_at",
+        "200 AS http_status", "repeat('x', 150000) AS html")
+    col_ops.extract_latest(pages)
+    sizes = col_ops.latest_fetches(pages).mapInArrow(
+        lambda batches: (pa.RecordBatch.from_pydict({"rows": [b.num_rows], "size": [b.nbytes]}) for b in batches), "rows long, size long")
+    found = sizes.collect()
+    assert sum(r["rows"] for r in found) == 1000 and max(r["size"] for r in found) < 12e6
