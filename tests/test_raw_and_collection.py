@@ -283,3 +283,8 @@ def test_pages_reach_python_tasks_in_small_batches(spark):
         lambda batches: (pa.RecordBatch.from_pydict({"rows": [b.num_rows], "size": [b.nbytes]}) for b in batches), "rows long, size long")
     found = sizes.collect()
     assert sum(r["rows"] for r in found) == 1000 and max(r["size"] for r in found) < 12e6
+
+
+def test_a_number_is_worked_out_once():
+    """Spark works an expression inside a condition out again for each mention."""
+    assert str(plain_number(F.col("reading"))).count("reading") == 1
