@@ -39,11 +39,12 @@ def _root(spark: SparkSession, name: str, data_dir: str) -> str:
     return f"{root}/stationseries/streams/{name}/{tag}"
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = 256 << 20) -> DataFrame:
     """A stored table (one file or a folder of files) as a file stream, with the
-    schema of the stored files."""
+    schema of the stored files. A batch takes files up to ``batch_bytes``, so that many
+    small files need few batches."""
     schema = spark.read.parquet(table_path(data_dir, table)).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
             .parquet(f"{data_dir.rstrip('/')}/{table}*.parquet"))
 
 

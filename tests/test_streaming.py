@@ -68,3 +68,12 @@ def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
              .trigger(availableNow=True).start(str(tmp_path / "out")))
     query.awaitTermination()
     assert spark.read.parquet(str(tmp_path / "out")).count() == table.count()
+
+
+def test_many_small_files_need_one_batch(spark, sf001, tmp_path):
+    table = spark.read.parquet(f"{sf001}/raw_observations.parquet")
+    table.limit(500).repartition(6).write.parquet(str(tmp_path / "data" / "raw_observations.parquet"))
+    query = (jobs.read_stream(spark, str(tmp_path / "data"), "raw_observations").writeStream.format("parquet")
+             .option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start(str(tmp_path / "out")))
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [500]
