@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stationseries.operators import quality as ops
 from stationseries.plans import quality as plans
+from stationseries.sources.sinks import write_files
 from stationseries.sources.tables import encoded_schema
 
 from conftest import assert_same
@@ -134,3 +135,10 @@ def test_missing_columns_are_violations(spark, tmp_path):
 def test_profile_ranks_only_each_tasks_first_samples(spark, sf001):
     plan = plans.column_profile(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_many_small_files_are_written_by_many_tasks(spark, tmp_path):
+    rows = spark.range(200).selectExpr("concat('S', id) AS station", "id AS reading")
+    write_files(rows, rows, str(tmp_path / "files"))
+    names = spark.read.text(str(tmp_path / "files")).select(F.regexp_extract("_metadata.file_name", "part-([0-9]+)", 1).alias("task"))
+    assert names.distinct().count() > 8
