@@ -288,3 +288,14 @@ def test_pages_reach_python_tasks_in_small_batches(spark):
 def test_a_number_is_worked_out_once():
     """Spark works an expression inside a condition out again for each mention."""
     assert str(plain_number(F.col("reading"))).count("reading") == 1
+
+
+def test_wind_text_is_taken_apart_without_pattern_searches(spark):
+    from stationseries.functions.expressions import first_token, last_token
+
+    for token in (first_token, last_token):
+        assert "regexp" not in str(token(F.col("wind")))
+    # Made up for this test: every kind of white space between, before and after the tokens.
+    texts = [f"{c}СЗ{c}x{c}{c}3м/с{c}" for c in map(chr, range(0x3001)) if c.isspace()] + ["", " ", "С", "​С ​"]
+    rows = spark.createDataFrame([(t,) for t in texts], "wind string").select("wind", first_token(F.col("wind")), last_token(F.col("wind")))
+    assert all((first, last) == ((t.split() or [""])[0], (t.split() or [""])[-1]) for t, first, last in rows.collect())
