@@ -182,3 +182,8 @@ def test_neighbours_are_found_without_listing_pairs_of_stations(spark):
     assert {r.neighbours for r in filled.collect()} == {5}
     joins = [line for line in filled._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
     assert joins and all(re.search(r"station#\d+ = station#\d+", line) for line in joins)
+
+
+def test_pages_are_read_once_for_the_joint_history(spark, sf001):
+    plan = history.history_table(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
