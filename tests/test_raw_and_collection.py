@@ -299,3 +299,20 @@ def test_wind_text_is_taken_apart_without_pattern_searches(spark):
     texts = [f"{c}СЗ{c}x{c}{c}3м/с{c}" for c in map(chr, range(0x3001)) if c.isspace()] + ["", " ", "С", "​С ​"]
     rows = spark.createDataFrame([(t,) for t in texts], "wind string").select("wind", first_token(F.col("wind")), last_token(F.col("wind")))
     assert all((first, last) == ((t.split() or [""])[0], (t.split() or [""])[-1]) for t, first, last in rows.collect())
+
+
+def test_day_rows_of_a_page_are_searched_once(monkeypatch):
+    from stationseries.sources import diary_html
+
+    searched = []
+
+    class Cells:
+        def findall(self, row):
+            searched.append(row)
+            return []
+
+    monkeypatch.setattr(diary_html, "_CELL", Cells())
+    day = "<tr>" + "".join(f"<td>{i}</td>" for i in range(diary_html.MIN_CELLS)) + "</tr>"
+    head = "<tr><th>1</th></tr>" * diary_html.HEADER_ROWS
+    found, rows = diary_html.extract_rows(f'<table align="center" valign="top" border="0">{head}{day * 3}</table>', 2020, 1)
+    assert found and len(rows) == 3 and len(searched) == diary_html.HEADER_ROWS
