@@ -206,3 +206,9 @@ def test_written_files_keep_odd_text(spark, tmp_path):
     write_files(rows, rows, f"{tmp_path}/t")
     assert sorted(map(tuple, read_files(spark, f"{tmp_path}/t", rows.schema).drop("of").collect()), key=repr) == sorted(
         map(tuple, rows.collect()), key=repr)
+
+
+def test_uploads_are_written_without_sparks_file_by_file_steps(spark, sf001, tmp_path):
+    """Spark's writer leaves a checksum beside each file, and takes far longer than the small files need."""
+    plans.read_observations(spark, sf001, str(tmp_path))
+    assert list(tmp_path.rglob("part-*")) and not list(tmp_path.rglob("*.crc"))
