@@ -6,9 +6,11 @@ import datetime as dt
 import re
 import math
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 
+from stationseries.functions.expressions import exact_sum
 from stationseries.functions.vocab import WIND_SUFFIXES
 from stationseries.operators import history as ops
 from stationseries.plans import collection, history, raw, uploads
@@ -161,6 +163,25 @@ def test_regional_climate(spark, sf001, table, rows):
         assert (r.min_temp, r.max_temp) == (min(temps, default=None), max(temps, default=None))
 
 
+def test_regional_days_are_added_up_by_station_first(spark, sf001, table):
+    plan = ops.regional_climate(table, read_table(spark, sf001, "weather_stations"))._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[station#\d+, first#\d+\]", plan[plan.index("Join "):])
+
+
+def test_each_text_of_a_collected_row_travels_once(spark, sf001):
+    plan = history.collected_table(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    choice = next(line for line in plan.splitlines() if "Aggregate [date#" in line)
+    assert "min(struct(" in choice and "min_by(" not in choice
+
+
+def test_exact_sum_takes_readings_of_any_length(spark):
+    values = [0.1, 0.2, -0.3, 1 / 3, 1e-7, None, -0.0, 799.999]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    want = sum(Decimal(repr(v)) for v in values if v is not None)
+    assert df.agg(exact_sum("v")).first()[0] == want
+    assert df.limit(0).agg(exact_sum("v")).first()[0] == 0
+
+
 def test_estimates_from_neighbours(spark):
     # Made up: B and C lie near A, D is on the other side of the globe.
     stations = spark.createDataFrame([("A", 50.0, 30.0), ("B", 50.5, 30.0), ("C", 50.0, 31.0), ("D", -50.0, -150.0)],
