@@ -3,6 +3,8 @@ each collection run went."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,23 +20,18 @@ def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     with the span they cover together and the days inside it that no source
     holds.
 
-    Each source is reduced to distinct (station, day) pairs before the union,
-    so repeated exports and fetches cost nothing downstream.
+    Days are marked with the sources that hold them in one grouping, which each task
+    begins before the shuffle, so repeated exports and fetches cost nothing downstream.
     """
     ship_package(spark)
-    exports = (read_table(spark, data_dir, "raw_observations").select("station", parse_ymd("obs_date").alias("date"))
-               .where(F.col("date").isNotNull()).distinct().withColumn("src", F.lit("export")))
-    pages = col.page_raw_rows(col.extract_latest(read_table(spark, data_dir, "diary_pages")))
-    pages = (pages.select("station", parse_ymd("obs_date").alias("date")).where(F.col("date").isNotNull())
-             .distinct().withColumn("src", F.lit("page")))
-    uploads = (read_table(spark, data_dir, "weekly_uploads").select("station", parse_ymd("obs_date").alias("date"))
-               .where(F.col("date").isNotNull()).distinct().withColumn("src", F.lit("upload")))
-    days = exports.unionByName(pages).unionByName(uploads)
-    per_day = days.groupBy("station", "date").agg(F.collect_set("src").alias("_srcs"))
+    sources = {"export": read_table(spark, data_dir, "raw_observations"),
+               "page": col.page_raw_rows(col.extract_latest(read_table(spark, data_dir, "diary_pages"))),
+               "upload": read_table(spark, data_dir, "weekly_uploads")}
+    days = reduce(DataFrame.unionByName, [rows.select("station", parse_ymd("obs_date").alias("date"), F.lit(src).alias("src"))
+                                          for src, rows in sources.items()]).where(F.col("date").isNotNull())
+    per_day = days.groupBy("station", "date").agg(*[F.max(F.col("src") == src).alias(src) for src in sources])
     counts = per_day.groupBy("station").agg(
-        F.count_if(F.array_contains("_srcs", "export")).alias("export_days"),
-        F.count_if(F.array_contains("_srcs", "page")).alias("page_days"),
-        F.count_if(F.array_contains("_srcs", "upload")).alias("upload_days"),
+        *[F.count_if(src).alias(f"{src}_days") for src in sources],
         F.count(F.lit(1)).alias("days_any"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
     stations = read_table(spark, data_dir, "weather_stations").select(
         "station", F.initcap(F.lower(F.trim("name"))).alias("name"), "region")

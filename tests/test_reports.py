@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from stationseries.plans import collection, reports
 
 
@@ -24,6 +26,11 @@ def test_station_coverage_counts(spark, sf001, duck):
     assert len(got) == stations
 
 
+def test_station_coverage_groups_days_once(spark, sf001):
+    plan = reports.station_coverage(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Aggregate \[station#\d+, date#\d+", plan)) == 1
+
+
 def test_run_report_counts(spark, sf001, duck):
     got = {r.run_id: r for r in reports.run_report(spark, sf001).collect()}
     assert len(got) == duck.execute("SELECT count(*) FROM collection_runs").fetchall()[0][0]
