@@ -104,6 +104,13 @@ def test_forecasts_from_reloaded_models_equal_fresh_ones(spark, sf001, tmp_path)
     assert report.count() == series.series_moments(spark, sf001).count()
 
 
+def test_write_results_fits_each_order_once(spark, sf001, monkeypatch):
+    fitted, fit = [], fc.fit_models
+    monkeypatch.setattr(fc, "fit_models", lambda rows, orders: fitted.extend(orders) or fit(rows, orders))
+    forecasting.write_results(spark, sf001)
+    assert sorted(fitted) == sorted(fc.IN_SAMPLE_CANDIDATES)
+
+
 def test_backtest_takes_target_share_and_order(spark, sf001):
     got = {r.station: r for r in forecasting.backtest(spark, sf001, "temp_evening", 0.1, (1, 0, 0, 0, 0, 0, 7)).collect()}
     days = series.densify_daily(spark, sf001).groupBy("station").count().collect()
